@@ -26,7 +26,14 @@ LOAD_WEEK = 45
 SITE_BASE = "https://books.example"
 
 # The day of fetched pages the collection job reads by default.
-COLLECT_DAY = date(2026, 11, 2)
+COLLECT_DAY = date(2026, 12, 14)
 
 # Runs dated before this day are removed by the retention job.
 DELETE_BEFORE = date(2025, 1, 1)
+
+# The folder (year=, week=) read by the single-folder Bronze scan by default.
+SCAN_YEAR = 2025
+SCAN_WEEK = 9
+
+# Share of window appearances a book must hold to count as a heavy hitter.
+HEAVY_HITTER_SHARE = 0.01
