@@ -151,71 +151,105 @@ def top_authors(appearances: DataFrame, book_data: DataFrame, as_of: date,
 
 
 # ---------------------------------------------------------------------------
-# Rankings as of many Mondays in one job.
+# Rankings for many windows in one job.
 
 
-def _monday_ordinal(d: date) -> int:
-    monday = d - timedelta(days=d.weekday())
-    return (monday - date(1970, 1, 5)).days // 7
+def mondays(first: date, last: date) -> list[date]:
+    """Every Monday from the week of ``first`` to the week of ``last``."""
+    start = wk.parse_date(first)
+    start = start - timedelta(days=start.weekday())
+    end = wk.parse_date(last)
+    out = []
+    while start <= end:
+        out.append(start)
+        start += timedelta(days=7)
+    return out
 
 
-def appearances_by_as_of(appearances: DataFrame, first: date, last: date,
-                         weeks: int = 5) -> DataFrame:
-    """Each valid appearance row once for every as-of Monday whose window holds it.
+def weekly_counts(appearances: DataFrame) -> DataFrame:
+    """Rows per (stored year, stored week, id), NULL ids left out.
 
-    A row in ISO week with ordinal ``o`` belongs to the windows of Mondays with
-    ordinal ``o .. o + weeks - 1``; ``explode(sequence(...))`` emits exactly
-    those, clipped to the requested range, so each row fans out at most
-    ``weeks`` times. Stored weeks that do not exist in their ISO year are in
-    no window.
+    Summing here, before any window fan-out, means a book listed on every list
+    of a week reaches the window join as one row per week.
     """
-    lo, hi = _monday_ordinal(wk.parse_date(first)), _monday_ordinal(wk.parse_date(last))
-    first_year = wk.parse_date(first).year - 1 - weeks // 52
-    last_year = wk.parse_date(last).year + 1
-    weeks_in_year = wk.iso_week(F.make_date(F.col("year"), F.lit(12), F.lit(28)))
-    rows = (appearances
-            .where(F.col("id").isNotNull()
-                   & F.col("year").between(first_year, last_year)
-                   & (F.col("week") >= 1) & (F.col("week") <= weeks_in_year))
-            .withColumn("_o", wk.week_ordinal("year", "week"))
-            .where(F.col("_o").between(lo - weeks + 1, hi)))
-    start = F.greatest(F.col("_o"), F.lit(lo))
-    stop = F.least(F.col("_o") + (weeks - 1), F.lit(hi))
-    origin = date(1970, 1, 5)
-    return (rows.select("id", "list_id", F.explode(F.sequence(start, stop)).alias("_m"))
-            .select(F.date_add(F.lit(origin), (F.col("_m") * 7).cast("int")).alias("as_of"),
-                    "id", "list_id"))
+    return (appearances.where(F.col("id").isNotNull())
+            .groupBy("year", "week", "id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def window_weeks_for(spark, as_ofs: list[date], weeks: int) -> DataFrame:
+    """The ``(as_of, year, week)`` table of each as-of date's trailing weeks."""
+    rows = [(d, y, w) for d in as_ofs for (y, w) in wk.trailing_weeks(d, weeks)]
+    return spark.createDataFrame(rows, "as_of date, year int, week int")
+
+
+def window_weeks_of_runs(runs: DataFrame) -> DataFrame:
+    """The ``(run_id, year, week)`` table of each run's trailing weeks.
+
+    A run's window is its ``weeks`` ISO weeks ending with the week of its
+    ``run_date``; the Mondays are generated per run with ``sequence``.
+    """
+    monday = wk.monday_of("run_date")
+    back = F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)).alias("_back")
+    per_week = runs.where(F.col("weeks") >= 1).select("run_id", monday.alias("_m"), back)
+    start = F.date_sub(F.col("_m"), (F.col("_back") * 7).cast("int"))
+    return per_week.select("run_id", wk.iso_year(start).alias("year"),
+                           wk.iso_week(start).alias("week"))
+
+
+def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
+                         key: str, k: int, windows_bound: int | None = None) -> DataFrame:
+    """:func:`top_books` for every window of ``window_weeks`` (``key, year, week``).
+
+    Columns: ``key, rank, id, title, appearances``. Weekly counts are joined to
+    the window weeks (each week fans out to the windows that hold it), summed
+    per (window, id), and the top k per window is a ``row_number`` with a
+    window group limit. ``windows_bound``, when given, bounds the number of
+    windows and allows the small sides to be broadcast.
+    """
+    ww = window_weeks if windows_bound is None else bounded_broadcast(
+        window_weeks, windows_bound * 53)
+    per_window = (weekly_counts(appearances).join(ww, ["year", "week"], "inner")
+                  .groupBy(key, "id").agg(F.sum("n").cast("long").alias("appearances")))
+    order = Window.partitionBy(key).orderBy(F.desc("appearances"), F.asc("id"))
+    top = (per_window.withColumn("rank", F.row_number().over(order).cast("int"))
+           .where(F.col("rank") <= k))
+    top_ids = top.select("id").distinct()
+    if windows_bound is not None:
+        top_ids = bounded_broadcast(top_ids, k * windows_bound)
+    titles = max_title_per_book(book_data.join(top_ids, "id", "left_semi"))
+    return top.join(titles, "id", "inner").select(key, "rank", "id", "title", "appearances")
+
+
+def top_genres_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
+                          key: str, k: int, windows_bound: int | None = None) -> DataFrame:
+    """:func:`top_genres` for every window: ``key, rank, genre, books``."""
+    ww = window_weeks if windows_bound is None else bounded_broadcast(
+        window_weeks, windows_bound * 53)
+    ids = (weekly_counts(appearances).join(ww, ["year", "week"], "inner")
+           .select(key, "id").distinct())
+    counts = (ids.join(book_genres(book_data), "id", "inner")
+              .groupBy(key, "genre").agg(F.count(F.lit(1)).alias("books")))
+    order = Window.partitionBy(key).orderBy(F.desc("books"), F.asc("genre"))
+    return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
+            .where(F.col("rank") <= k).select(key, "rank", "genre", "books"))
 
 
 def ranking_history(appearances: DataFrame, book_data: DataFrame, first: date, last: date,
                     weeks: int = 5, k_books: int = 10, k_genres: int = 20) -> DataFrame:
     """Book and genre rankings as of every Monday from ``first`` to ``last``.
 
-    One job instead of one run per week: rows fan out to the windows that hold
-    them, counts are grouped by ``(as_of, id)`` and ``(as_of, genre)``, and
-    the top k per Monday is a windowed ``row_number`` with a group limit.
+    One job instead of one run per week. The as-of table is built from the
+    parameters (Mondays times weeks rows), so its size is known and it is
+    broadcast; Mondays whose window holds nothing give no rows.
     """
-    lo, hi = _monday_ordinal(wk.parse_date(first)), _monday_ordinal(wk.parse_date(last))
-    n_mondays = max(hi - lo + 1, 0)
-    by_as_of = appearances_by_as_of(appearances, first, last, weeks)
-
-    book_counts = by_as_of.groupBy("as_of", "id").agg(F.count(F.lit(1)).alias("count"))
-    book_order = Window.partitionBy("as_of").orderBy(F.desc("count"), F.asc("id"))
-    top_ids = (book_counts.withColumn("rank", F.row_number().over(book_order).cast("int"))
-               .where(F.col("rank") <= k_books))
-    ranked_ids = bounded_broadcast(top_ids.select("id").distinct(), k_books * n_mondays)
-    titles = max_title_per_book(book_data.join(ranked_ids, "id", "left_semi"))
-    books = (top_ids.join(titles, "id", "inner")
-             .select("as_of", F.lit("book").alias("kind"), "rank", "id", "title",
-                     F.lit(None).cast("string").alias("genre"), "count"))
-
-    ids = by_as_of.select("as_of", "id").distinct()
-    genre_counts = (ids.join(book_genres(book_data), "id", "inner")
-                    .groupBy("as_of", "genre").agg(F.count(F.lit(1)).alias("count")))
-    genre_order = Window.partitionBy("as_of").orderBy(F.desc("count"), F.asc("genre"))
-    genres = (genre_counts.withColumn("rank", F.row_number().over(genre_order).cast("int"))
-              .where(F.col("rank") <= k_genres)
-              .select("as_of", F.lit("genre").alias("kind"), "rank",
-                      F.lit(None).cast("long").alias("id"),
-                      F.lit(None).cast("string").alias("title"), "genre", "count"))
-    return books.unionByName(genres)
+    as_ofs = mondays(first, last)
+    ww = window_weeks_for(appearances.sparkSession, as_ofs, weeks)
+    books = top_books_per_window(appearances, book_data, ww, "as_of", k_books, len(as_ofs))
+    genres = top_genres_per_window(appearances, book_data, ww, "as_of", k_genres, len(as_ofs))
+    return (books.select("as_of", F.lit("book").alias("kind"), "rank", "id", "title",
+                         F.lit(None).cast("string").alias("genre"),
+                         F.col("appearances").alias("count"))
+            .unionByName(genres.select(
+                "as_of", F.lit("genre").alias("kind"), "rank",
+                F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
+                "genre", F.col("books").alias("count"))))
