@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwatch import schemas
 from shelfwatch.functions import keys
@@ -86,6 +87,28 @@ def write_snapshots(elements: DataFrame, root: str) -> None:
      .json(root))
 
 
+def read_landed_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots written by :func:`write_snapshots`, as landed elements.
+
+    Columns match a landed-elements table: ``file_key`` (the snapshot's key in
+    the original layout, rebuilt from its folders), ``list_id``, ``landed_at``
+    (the file's modification time), ``book`` and ``reviews``.
+    """
+    schema = T.StructType(list(schemas.SNAPSHOT_ELEMENT.fields) + [
+        T.StructField("list", T.LongType()), T.StructField("year", T.IntegerType()),
+        T.StructField("week", T.IntegerType()), T.StructField("run", T.DateType())])
+    df = (spark.read.schema(schema)
+          .option("mode", "PERMISSIVE")
+          .option("allowUnquotedControlChars", True)
+          .json(root))
+    return df.select(
+        F.format_string(keys.SNAPSHOT_KEY_FORMAT, F.col("list"), F.col("year"), F.col("week"),
+                        F.date_format("run", "yyyy-MM-dd")).alias("file_key"),
+        F.col("list").alias("list_id"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "book", "reviews")
+
+
 def snapshot_key(list_id, run_date):
     """The key of a stored snapshot, filed the way the original layout files it."""
     return F.format_string(keys.SNAPSHOT_KEY_FORMAT, F.col(list_id) if isinstance(list_id, str)
