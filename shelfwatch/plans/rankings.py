@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import rankings as ops
 from shelfwatch.operators import windows
+from shelfwatch.operators.trends import emerging_trends
 from shelfwatch.plans import params as P
 from shelfwatch.plans.sql import window_rows_cte
 from shelfwatch.sources.tables import read_table
@@ -225,3 +226,62 @@ def _ranking_history_sql(first: date, last: date, weeks: int, kb: int, kg: int)
 
 RANKING_HISTORY_SQL = _ranking_history_sql(P.HISTORY_FIRST, P.HISTORY_LAST, P.DEFAULT_WEEKS,
                                            P.TOP_BOOKS, P.TOP_GENRES)
+
+
+# --- emerging_trend_detection -------------------------------------------------
+
+TREND_RECENT_WEEKS = 4
+TREND_BASELINE_WEEKS = 8
+TREND_RATIO = 1.5
+TREND_MIN_RECENT = 3
+
+
+def emerging_trend_detection(spark: SparkSession, tables_dir: str,
+                             as_of: date = P.DEFAULT_AS_OF) -> DataFrame:
+    """Books and genres whose demand is rising but who are not yet at the top."""
+    appearances, books = _silver(spark, tables_dir)
+    return emerging_trends(appearances, books, as_of, TREND_RECENT_WEEKS, TREND_BASELINE_WEEKS,
+                           TREND_RATIO, TREND_MIN_RECENT, P.TOP_BOOKS, P.TOP_GENRES)
+
+
+def _trends_sql(as_of: date, recent: int, baseline: int, ratio: float, min_recent: int,
+                kb: int, kg: int) -> str:
+    d = as_of.isoformat()
+    weeks = (
+        "wk AS (SELECT DISTINCT CAST(isoyear(m) AS INTEGER) AS y, CAST(week(m) AS INTEGER) AS w, "
+        f"i < {recent} AS recent FROM (SELECT CAST(DATE '{d}' - CAST(isodow(DATE '{d}') - 1 "
+        f"AS INTEGER) - 7 * CAST(i AS INTEGER) AS DATE) AS m, i FROM range({recent + baseline}) "
+        "t(i)))")
+    growth = (f"((recent_units / {float(recent)}) + 1.0) / "
+              f"((baseline_units / {float(baseline)}) + 1.0)")
+    return (
+        "WITH " + weeks + ", rows AS (SELECT a.id, a.year, a.week, wk.recent FROM "
+        "book_appearances a JOIN wk ON a.year = wk.y AND a.week = wk.w WHERE a.id IS NOT NULL), "
+        "bu AS (SELECT id, COUNT(*) FILTER (WHERE recent) AS recent_units, "
+        "COUNT(*) FILTER (WHERE NOT recent) AS baseline_units FROM rows GROUP BY id), "
+        "btop AS (SELECT id FROM bu ORDER BY recent_units DESC, id ASC LIMIT " + str(kb) + "), "
+        "pairs AS (SELECT DISTINCT b.id, g.genre FROM book_data b, UNNEST(b.genres) AS g(genre) "
+        "WHERE b.id IS NOT NULL AND g.genre IS NOT NULL), "
+        "gw AS (SELECT p.genre, r.year, r.week, r.recent, COUNT(*) AS n FROM "
+        "(SELECT DISTINCT year, week, recent, id FROM rows) r JOIN pairs p ON r.id = p.id "
+        "GROUP BY 1, 2, 3, 4), "
+        "gu AS (SELECT genre, SUM(CASE WHEN recent THEN n ELSE 0 END) AS recent_units, "
+        "SUM(CASE WHEN recent THEN 0 ELSE n END) AS baseline_units FROM gw GROUP BY genre), "
+        "gb AS (SELECT p.genre, COUNT(*) AS books FROM (SELECT DISTINCT id FROM rows WHERE recent) "
+        "r JOIN pairs p ON r.id = p.id GROUP BY p.genre), "
+        "gtop AS (SELECT genre FROM gb ORDER BY books DESC, genre ASC LIMIT " + str(kg) + "), "
+        "t AS (SELECT id, MAX(title) AS title FROM book_data WHERE id IS NOT NULL GROUP BY id) "
+        "SELECT 'book' AS kind, bu.id, t.title, CAST(NULL AS VARCHAR) AS genre, "
+        "CAST(recent_units AS BIGINT) AS recent_units, CAST(baseline_units AS BIGINT) AS "
+        f"baseline_units, {growth} AS growth FROM bu LEFT JOIN t ON bu.id = t.id "
+        f"WHERE {growth} >= {ratio} AND recent_units >= {min_recent} "
+        "AND bu.id NOT IN (SELECT id FROM btop) "
+        "UNION ALL SELECT 'genre', CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), genre, "
+        "CAST(recent_units AS BIGINT), CAST(baseline_units AS BIGINT), "
+        f"{growth} FROM gu WHERE {growth} >= {ratio} AND recent_units >= {min_recent} "
+        "AND genre NOT IN (SELECT genre FROM gtop)")
+
+
+EMERGING_TREND_DETECTION_SQL = _trends_sql(P.DEFAULT_AS_OF, TREND_RECENT_WEEKS,
+                                           TREND_BASELINE_WEEKS, TREND_RATIO, TREND_MIN_RECENT,
+                                           P.TOP_BOOKS, P.TOP_GENRES)

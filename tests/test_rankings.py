@@ -23,6 +23,7 @@ CASES = [
     (jobs.top_books_per_list, jobs.TOP_BOOKS_PER_LIST_SQL),
     (jobs.top_authors, jobs.TOP_AUTHORS_SQL),
     (jobs.ranking_history, jobs.RANKING_HISTORY_SQL),
+    (jobs.emerging_trend_detection, jobs.EMERGING_TREND_DETECTION_SQL),
 ]
 
 
