@@ -42,24 +42,25 @@ def ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def attach_titles(top: DataFrame, book_data: DataFrame, k: int) -> DataFrame:
-    """Join ranked ids to their greatest title; a ranked id without dimension
-    rows is dropped and the ranks are not renumbered.
+def attach_titles(top: DataFrame, book_data: DataFrame, bound: int | None) -> DataFrame:
+    """Add each ranked id's greatest title; an id without dimension rows is dropped
+    and the ranks are not renumbered.
 
-    Only the k ranked ids are looked up: the dimension is semi-joined to them
-    (a broadcast of at most k rows) before the title aggregate.
+    The ranked rows are joined straight to the dimension's ``(id, title)``
+    (broadcast when ``bound`` proves they are few), and the title maximum is
+    taken over the handful of matching rows, so the ranking is computed once.
     """
-    ids = bounded_broadcast(top.select("id"), k)
-    titles = max_title_per_book(book_data.join(ids, "id", "left_semi"))
-    return top.join(titles, "id", "inner")
+    keys = top.columns
+    side = top if bound is None else bounded_broadcast(top, bound)
+    matches = book_data.where(F.col("id").isNotNull()).select("id", "title").join(side, "id")
+    return matches.groupBy(*keys).agg(F.max("title").alias("title"))
 
 
 def top_books_from_window(window: DataFrame, book_data: DataFrame, k: int = 10) -> DataFrame:
     """Rank ids of a window by appearances (desc) then id (asc) and add titles."""
     counts = count_appearances(window)
     top = ranked(counts, [F.desc("appearances"), F.asc("id")], k)
-    return (attach_titles(top, book_data, k)
-            .select("rank", "id", "title", "appearances"))
+    return attach_titles(top, book_data, k).select("rank", "id", "title", "appearances")
 
 
 def top_books(appearances: DataFrame, book_data: DataFrame, as_of: date,
@@ -166,20 +167,28 @@ def mondays(first: date, last: date) -> list[date]:
     return out
 
 
-def weekly_counts(appearances: DataFrame) -> DataFrame:
+def weekly_counts(appearances: DataFrame,
+                  week_pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """Rows per (stored year, stored week, id), NULL ids left out.
 
     Summing here, before any window fan-out, means a book listed on every list
-    of a week reaches the window join as one row per week.
+    of a week reaches the window join as one row per week. ``week_pairs``,
+    when known from the parameters, restricts the scan to those weeks.
     """
-    return (appearances.where(F.col("id").isNotNull())
-            .groupBy("year", "week", "id").agg(F.count(F.lit(1)).alias("n")))
+    rows = appearances.where(F.col("id").isNotNull())
+    if week_pairs is not None:
+        rows = rows.where(wk.in_weeks("year", "week", week_pairs))
+    return rows.groupBy("year", "week", "id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def window_week_rows(as_ofs: list[date], weeks: int) -> list[tuple[date, int, int]]:
+    """``(as_of, year, week)`` for each as-of date's trailing weeks."""
+    return [(d, y, w) for d in as_ofs for (y, w) in wk.trailing_weeks(d, weeks)]
 
 
 def window_weeks_for(spark, as_ofs: list[date], weeks: int) -> DataFrame:
     """The ``(as_of, year, week)`` table of each as-of date's trailing weeks."""
-    rows = [(d, y, w) for d in as_ofs for (y, w) in wk.trailing_weeks(d, weeks)]
-    return spark.createDataFrame(rows, "as_of date, year int, week int")
+    return spark.createDataFrame(window_week_rows(as_ofs, weeks), "as_of date, year int, week int")
 
 
 def window_weeks_of_runs(runs: DataFrame) -> DataFrame:
@@ -197,7 +206,8 @@ def window_weeks_of_runs(runs: DataFrame) -> DataFrame:
 
 
 def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
-                         key: str, k: int, windows_bound: int | None = None) -> DataFrame:
+                         key: str, k: int, windows_bound: int | None = None,
+                         week_pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """:func:`top_books` for every window of ``window_weeks`` (``key, year, week``).
 
     Columns: ``key, rank, id, title, appearances``. Weekly counts are joined to
@@ -208,24 +218,22 @@ def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_we
     """
     ww = window_weeks if windows_bound is None else bounded_broadcast(
         window_weeks, windows_bound * 53)
-    per_window = (weekly_counts(appearances).join(ww, ["year", "week"], "inner")
+    per_window = (weekly_counts(appearances, week_pairs).join(ww, ["year", "week"], "inner")
                   .groupBy(key, "id").agg(F.sum("n").cast("long").alias("appearances")))
     order = Window.partitionBy(key).orderBy(F.desc("appearances"), F.asc("id"))
     top = (per_window.withColumn("rank", F.row_number().over(order).cast("int"))
            .where(F.col("rank") <= k))
-    top_ids = top.select("id").distinct()
-    if windows_bound is not None:
-        top_ids = bounded_broadcast(top_ids, k * windows_bound)
-    titles = max_title_per_book(book_data.join(top_ids, "id", "left_semi"))
-    return top.join(titles, "id", "inner").select(key, "rank", "id", "title", "appearances")
+    bound = None if windows_bound is None else k * windows_bound
+    return attach_titles(top, book_data, bound).select(key, "rank", "id", "title", "appearances")
 
 
 def top_genres_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
-                          key: str, k: int, windows_bound: int | None = None) -> DataFrame:
+                          key: str, k: int, windows_bound: int | None = None,
+                          week_pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """:func:`top_genres` for every window: ``key, rank, genre, books``."""
     ww = window_weeks if windows_bound is None else bounded_broadcast(
         window_weeks, windows_bound * 53)
-    ids = (weekly_counts(appearances).join(ww, ["year", "week"], "inner")
+    ids = (weekly_counts(appearances, week_pairs).join(ww, ["year", "week"], "inner")
            .select(key, "id").distinct())
     counts = (ids.join(book_genres(book_data), "id", "inner")
               .groupBy(key, "genre").agg(F.count(F.lit(1)).alias("books")))
@@ -243,9 +251,13 @@ def ranking_history(appearances: DataFrame, book_data: DataFrame, first: date, l
     broadcast; Mondays whose window holds nothing give no rows.
     """
     as_ofs = mondays(first, last)
-    ww = window_weeks_for(appearances.sparkSession, as_ofs, weeks)
-    books = top_books_per_window(appearances, book_data, ww, "as_of", k_books, len(as_ofs))
-    genres = top_genres_per_window(appearances, book_data, ww, "as_of", k_genres, len(as_ofs))
+    rows = window_week_rows(as_ofs, weeks)
+    ww = appearances.sparkSession.createDataFrame(rows, "as_of date, year int, week int")
+    pairs = sorted({(y, w) for _, y, w in rows})
+    books = top_books_per_window(appearances, book_data, ww, "as_of", k_books, len(as_ofs),
+                                 pairs)
+    genres = top_genres_per_window(appearances, book_data, ww, "as_of", k_genres, len(as_ofs),
+                                   pairs)
     return (books.select("as_of", F.lit("book").alias("kind"), "rank", "id", "title",
                          F.lit(None).cast("string").alias("genre"),
                          F.col("appearances").alias("count"))
