@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import weeks as wk
@@ -209,16 +209,22 @@ def enrichment_redo_candidates(book_data: DataFrame, records: DataFrame) -> Data
 # ---------------------------------------------------------------------------
 # Cheap estimates.
 
-# Relative standard deviation of the HyperLogLog++ sketches. At 0.5% the 3%
-# bound is six standard deviations away.
-SKETCH_RSD = 0.005
+# Size of the HyperLogLog sketches, as log2 of the number of buckets. With
+# 2^16 buckets the relative standard error is about 0.4%, so the 3% bound is
+# about seven standard errors away. Small groups stay in the sketch's exact
+# sparse mode, so most groups cost far less than the full array.
+SKETCH_LG_K = 16
+
+
+def distinct_estimate(col: str) -> Column:
+    """Aggregate: estimated number of distinct values, from a HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
 
 def approx_distinct_books_per_week(appearances: DataFrame) -> DataFrame:
-    """Estimated distinct ids per stored week, from a HyperLogLog++ sketch per week."""
+    """Estimated distinct ids per stored week, from a HyperLogLog sketch per week."""
     return (_ids(appearances).groupBy("year", "week")
-            .agg(F.approx_count_distinct("id", SKETCH_RSD).cast("double")
-                 .alias("books_estimate")))
+            .agg(distinct_estimate("id").alias("books_estimate")))
 
 
 def approx_books_per_genre(appearances: DataFrame, book_data: DataFrame, as_of: date,
@@ -232,9 +238,7 @@ def approx_books_per_genre(appearances: DataFrame, book_data: DataFrame, as_of:
     labels = (_ids(book_data).select("id", F.explode("genres").alias("genre"))
               .where(F.col("genre").isNotNull())
               .join(window_ids, "id", "left_semi"))
-    return (labels.groupBy("genre")
-            .agg(F.approx_count_distinct("id", SKETCH_RSD).cast("double")
-                 .alias("books_estimate")))
+    return labels.groupBy("genre").agg(distinct_estimate("id").alias("books_estimate"))
 
 
 def approx_top_books(appearances: DataFrame, as_of: date, weeks: int = 5,
