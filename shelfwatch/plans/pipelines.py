@@ -24,7 +24,7 @@ from shelfwatch.plans.gold import publish_rankings
 from shelfwatch.session import scratch_path
 from shelfwatch.sources import bronze
 from shelfwatch.sources.gold_store import GoldStore
-from shelfwatch.sources.silver_store import REDO, REJECTS, SilverStore
+from shelfwatch.sources.silver_store import REDO, REJECTS, SilverStore, by_week
 from shelfwatch.sources.tables import read_table, read_table_or_empty
 
 
@@ -53,7 +53,7 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
     in_weeks = week_elements(elements, weeks)
     rejects = snap.rejected_elements(in_weeks).select(
         "file_key", "list_id", "landed_at", "book", "reviews", "reason", "year", "week")
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_week(rejects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "week").parquet(store.path(REJECTS)))
 
     stage = scratch_path(spark, "enriched")

@@ -43,7 +43,7 @@ class GoldStore:
     def write_rankings(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions of the runs present in ``rows``."""
         cols = [f.name for f in schemas.TABLES[name].fields]
-        (rows.select(*cols).write.mode("overwrite")
+        (rows.select(*cols).repartition("run_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.path(name)))
 
@@ -60,7 +60,8 @@ class GoldStore:
         runs, books, genres = (df.checkpoint(eager=True) for df in (runs, books, genres))
         for name, df in [(BOOKS, books), (GENRES, genres)]:
             cols = [f.name for f in schemas.TABLES[name].fields]
-            df.select(*cols).write.mode("overwrite").partitionBy("run_id").parquet(self.path(name))
+            (df.select(*cols).repartition("run_id").write.mode("overwrite")
+             .partitionBy("run_id").parquet(self.path(name)))
         runs.select("run_id", "run_date", "weeks").write.mode("overwrite").parquet(self.path(RUNS))
 
 

@@ -19,6 +19,11 @@ REJECTS = "rejected_elements"
 REDO = "enrichment_errors"
 
 
+def by_week(df: DataFrame) -> DataFrame:
+    """Co-locate each (year, week) in one task before a write partitioned by week."""
+    return df.repartition("year", "week")
+
+
 class SilverStore:
     """The Silver tables below one folder."""
 
@@ -40,8 +45,12 @@ class SilverStore:
         rows.select(*cols).write.mode("append").parquet(self.path(DIMENSION))
 
     def replace_weeks(self, facts: DataFrame) -> None:
-        """Replace the ``year=/week=`` partitions present in ``facts``; others stay."""
-        (facts.select("id", "list_id", "year", "week").write.mode("overwrite")
+        """Replace the ``year=/week=`` partitions present in ``facts``; others stay.
+
+        Rows are hash-partitioned by week first, so each week folder gets one
+        file per write instead of one per input task.
+        """
+        (by_week(facts.select("id", "list_id", "year", "week")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "week").parquet(self.path(FACTS)))
 
@@ -49,7 +58,7 @@ class SilverStore:
         """Rewrite both tables (a rebuild)."""
         cols = [f.name for f in schemas.BOOK_DATA.fields]
         dimension.select(*cols).write.mode("overwrite").parquet(self.path(DIMENSION))
-        (facts.select("id", "list_id", "year", "week").write.mode("overwrite")
+        (by_week(facts.select("id", "list_id", "year", "week")).write.mode("overwrite")
          .partitionBy("year", "week").parquet(self.path(FACTS)))
 
     def append_side(self, name: str, rows: DataFrame) -> None:
