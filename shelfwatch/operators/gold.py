@@ -164,8 +164,13 @@ def audit_gold_runs(runs: DataFrame, book_rankings: DataFrame, appearances: Data
     When a rank was stored more than once, the row with the smallest id is
     taken, and among equal ids the smallest count.
     """
-    ww = rankings.window_weeks_of_runs(runs)
-    recomputed = rankings.top_books_per_window(appearances, book_data, ww, "run_id", k).select(
+    ww = rankings.window_weeks_of_runs(runs).checkpoint(eager=True)
+    # The run-week table has one row per run and week of its window; its
+    # size is measured before it is offered for broadcast.
+    n_weeks = ww.count()
+    n_runs = ww.select("run_id").distinct().count()
+    recomputed = rankings.top_books_per_window(appearances, book_data, ww, "run_id", k,
+                                               n_runs, None, n_weeks).select(
         "run_id", "rank", F.col("id").alias("recomputed_id"),
         F.col("appearances").alias("recomputed_appearances"))
     stored = (rows_of_runs(book_rankings, runs)

@@ -94,10 +94,11 @@ def books_per_genre(window: DataFrame, book_data: DataFrame) -> DataFrame:
     """Distinct window ids per genre label: ``(genre, books)``.
 
     Window ids are deduplicated first, so a book listed in several weeks or on
-    several lists reaches the join once; labels of all its dimension rows count.
+    several lists counts once; the dimension is semi-joined to them before its
+    labels are exploded, so only the window's books are expanded.
     """
     ids = window.select("id").distinct()
-    pairs = ids.join(book_genres(book_data), "id", "inner")
+    pairs = book_genres(book_data.join(ids, "id", "left_semi"))
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("books"))
 
 
@@ -143,7 +144,8 @@ def top_authors(appearances: DataFrame, book_data: DataFrame, as_of: date,
     """The k authors whose books have the most window rows, with their book counts."""
     window = windows.window_appearances(appearances, as_of, weeks)
     per_book = count_appearances(window)
-    per_author = (per_book.join(book_authors(book_data), "id", "inner")
+    authors = book_authors(book_data.join(per_book.select("id"), "id", "left_semi"))
+    per_author = (per_book.join(authors, "id", "inner")
                   .groupBy("author")
                   .agg(F.sum("appearances").cast("long").alias("appearances"),
                        F.count(F.lit(1)).alias("books")))
@@ -205,9 +207,18 @@ def window_weeks_of_runs(runs: DataFrame) -> DataFrame:
                            wk.iso_week(start).alias("week"))
 
 
+def _bounded_window_weeks(window_weeks: DataFrame, windows_bound: int | None,
+                          window_rows_bound: int | None) -> DataFrame:
+    rows = window_rows_bound
+    if rows is None and windows_bound is not None:
+        rows = windows_bound * 53
+    return window_weeks if rows is None else bounded_broadcast(window_weeks, rows)
+
+
 def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
                          key: str, k: int, windows_bound: int | None = None,
-                         week_pairs: list[tuple[int, int]] | None = None) -> DataFrame:
+                         week_pairs: list[tuple[int, int]] | None = None,
+                         window_rows_bound: int | None = None) -> DataFrame:
     """:func:`top_books` for every window of ``window_weeks`` (``key, year, week``).
 
     Columns: ``key, rank, id, title, appearances``. Weekly counts are joined to
@@ -216,8 +227,7 @@ def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_we
     window group limit. ``windows_bound``, when given, bounds the number of
     windows and allows the small sides to be broadcast.
     """
-    ww = window_weeks if windows_bound is None else bounded_broadcast(
-        window_weeks, windows_bound * 53)
+    ww = _bounded_window_weeks(window_weeks, windows_bound, window_rows_bound)
     per_window = (weekly_counts(appearances, week_pairs).join(ww, ["year", "week"], "inner")
                   .groupBy(key, "id").agg(F.sum("n").cast("long").alias("appearances")))
     order = Window.partitionBy(key).orderBy(F.desc("appearances"), F.asc("id"))
@@ -229,13 +239,14 @@ def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_we
 
 def top_genres_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
                           key: str, k: int, windows_bound: int | None = None,
-                          week_pairs: list[tuple[int, int]] | None = None) -> DataFrame:
+                          week_pairs: list[tuple[int, int]] | None = None,
+                          window_rows_bound: int | None = None) -> DataFrame:
     """:func:`top_genres` for every window: ``key, rank, genre, books``."""
-    ww = window_weeks if windows_bound is None else bounded_broadcast(
-        window_weeks, windows_bound * 53)
+    ww = _bounded_window_weeks(window_weeks, windows_bound, window_rows_bound)
     ids = (weekly_counts(appearances, week_pairs).join(ww, ["year", "week"], "inner")
            .select(key, "id").distinct())
-    counts = (ids.join(book_genres(book_data), "id", "inner")
+    labels = book_genres(book_data.join(ids.select("id").distinct(), "id", "left_semi"))
+    counts = (ids.join(labels, "id", "inner")
               .groupBy(key, "genre").agg(F.count(F.lit(1)).alias("books")))
     order = Window.partitionBy(key).orderBy(F.desc("books"), F.asc("genre"))
     return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
