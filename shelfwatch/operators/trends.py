@@ -65,14 +65,16 @@ def rising_genres(appearances: DataFrame, book_data: DataFrame, as_of: date, rec
                   k: int = 20) -> DataFrame:
     """Genres whose weekly count of distinct listed books rose, outside the recent top k."""
     rows = _labelled(appearances, as_of, recent, baseline)
+    ids = rows.select("id").distinct()
+    labels = rankings.book_genres(book_data.join(ids, "id", "left_semi"))
     per_week = (rows.select("year", "week", "recent", "id").distinct()
-                .join(rankings.book_genres(book_data), "id", "inner")
+                .join(labels, "id", "inner")
                 .groupBy("genre", "year", "week", "recent").agg(F.count(F.lit(1)).alias("n")))
     units = per_week.groupBy("genre").agg(
         F.sum(F.when(F.col("recent"), F.col("n")).otherwise(0)).alias("recent_units"),
         F.sum(F.when(~F.col("recent"), F.col("n")).otherwise(0)).alias("baseline_units"))
     recent_books = (rows.where("recent").select("id").distinct()
-                    .join(rankings.book_genres(book_data), "id", "inner")
+                    .join(labels, "id", "inner")
                     .groupBy("genre").agg(F.count(F.lit(1)).alias("books")))
     top = rankings.ranked(recent_books, [F.desc("books"), F.asc("genre")], k).select(
         "genre", F.lit(True).alias("_top"))

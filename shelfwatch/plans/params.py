@@ -26,7 +26,7 @@ LOAD_WEEK = 45
 SITE_BASE = "https://books.example"
 
 # The day of fetched pages the collection job reads by default.
-COLLECT_DAY = date(2026, 12, 14)
+COLLECT_DAY = date(2026, 12, 21)
 
 # Runs dated before this day are removed by the retention job.
 DELETE_BEFORE = date(2025, 1, 1)
