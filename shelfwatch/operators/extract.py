@@ -76,14 +76,21 @@ def chosen_bodies(pages: DataFrame) -> DataFrame:
             .agg(F.max_by("digest", F.struct("_full", "digest")).alias("digest")))
 
 
-def chosen_pages(pages: DataFrame) -> DataFrame:
-    """``pages`` restricted to the chosen body per (url, day), identical repeats once."""
-    return pages.join(chosen_bodies(pages), PAGE_KEY, "left_semi")
+def chosen_keys(pages: DataFrame) -> DataFrame:
+    """The page keys of the chosen bodies; a narrow table, no HTML in it."""
+    return chosen_bodies(pages).select(*PAGE_KEY)
 
 
 def _elements_of(pages: DataFrame, keep) -> DataFrame:
-    """Element rows of ``pages`` matching ``keep``, each (page key, idx) once."""
-    return elements(pages, PAGE_KEY).where(keep).dropDuplicates([*PAGE_KEY, "idx"])
+    """Element rows of the chosen bodies of ``pages`` matching ``keep``, each once.
+
+    Pages are parsed in the task that read them; only the matching element
+    rows are shuffled (to drop identical repeats and unchosen bodies), never
+    the page bodies themselves.
+    """
+    return (elements(pages, PAGE_KEY).where(keep)
+            .join(chosen_keys(pages), PAGE_KEY, "left_semi")
+            .dropDuplicates([*PAGE_KEY, "idx"]))
 
 
 # --- links ----------------------------------------------------------------
@@ -95,7 +102,7 @@ def listing_links(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES,
     ``page_url, fetched_on, pos, url``: pos is 1-based, links repeated on a
     page are all kept, and url is the site base followed by the href as written.
     """
-    pages = chosen_pages(ok_pages(crawl_pages, kinds, day))
+    pages = ok_pages(crawl_pages, kinds, day)
     links = _elements_of(pages, rules.link.element() & F.col("href").isNotNull())
     order = Window.partitionBy(*PAGE_KEY).orderBy("idx")
     return links.select(
@@ -141,9 +148,9 @@ def crawl_status_report(crawl_pages: DataFrame) -> DataFrame:
 
 def book_pages(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES,
                day: date | None = None) -> DataFrame:
-    """Chosen 200 fetches of valid book URLs, with their page key."""
-    pages = ok_pages(crawl_pages, ("book",), day).where(urls.is_book_url("url", rules.base))
-    return chosen_pages(pages)
+    """200 fetches of valid book URLs, with their page key (all bodies; the
+    extraction steps keep the chosen body per URL and day)."""
+    return ok_pages(crawl_pages, ("book",), day).where(urls.is_book_url("url", rules.base))
 
 
 def _book_element_filter(rules: PageRules):
@@ -171,7 +178,7 @@ def fields_from_elements(pages: DataFrame, els: DataFrame,
         all_texts(descendant(rules.genres_box, rules.genre)).alias("_genres"),
         first_text(rules.rating.element()).alias("_rating"),
         first_text(rules.published.element()).alias("_published"))
-    keys = pages.select(*PAGE_KEY, urls.book_id("url", rules.base).alias("id"))
+    keys = chosen_keys(pages).select(*PAGE_KEY, urls.book_id("url", rules.base).alias("id"))
     g = F.coalesce(F.col("_genres"), F.array().cast("array<string>"))
     genres = F.when(F.size(g) > 1, F.slice(g, 1, F.size(g) - 1)).otherwise(g)
     return keys.join(per_page, PAGE_KEY, "left").select(
