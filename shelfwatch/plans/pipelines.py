@@ -24,7 +24,7 @@ from shelfwatch.plans.gold import publish_rankings
 from shelfwatch.session import scratch_path
 from shelfwatch.sources import bronze
 from shelfwatch.sources.gold_store import GoldStore
-from shelfwatch.sources.silver_store import REDO, REJECTS, SilverStore, by_week
+from shelfwatch.sources.silver_store import REJECTS, SilverStore, by_week
 from shelfwatch.sources.tables import read_table, read_table_or_empty
 
 
@@ -45,10 +45,12 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
     """Load whole ISO weeks of snapshot elements into the Silver ``store``.
 
     Rejects (NULL book or id) replace the weeks' quarantine partitions; new ids
-    (absent from the dimension) are enriched once, staged, and appended as one
-    dimension row each, with failed model calls listed in a side table; the
-    weeks' facts, one row per distinct (id, list_id), replace their partitions.
-    Returns the staging location of the enriched rows.
+    (absent from the dimension) are enriched once into a new batch of the
+    store's enrichment log, and appended from there as one dimension row each
+    (failed model calls stay findable in the log, see
+    :meth:`SilverStore.enrichment_errors`); the weeks' facts, one row per
+    distinct (id, list_id), replace their partitions. Returns the location of
+    the enrichment batch.
     """
     in_weeks = week_elements(elements, weeks)
     rejects = snap.rejected_elements(in_weeks).select(
@@ -56,15 +58,10 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
     (by_week(rejects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "week").parquet(store.path(REJECTS)))
 
-    stage = scratch_path(spark, "enriched")
+    stage = store.new_enrichment_batch()
     fresh = enrich.new_books_of(in_weeks, store.dimension())
     enrich.enrich_books(fresh, model, max_words, model_partitions).write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    store.append_dimension(enrich.dimension_rows(staged))
-    failed = staged.where((F.col("summary_status") == enrich.STATUS_ERROR)
-                          | (F.col("description_status") == enrich.STATUS_ERROR))
-    store.append_side(REDO, failed.select("id", "first_seen", "summary_status",
-                                          "description_status"))
+    store.append_dimension(enrich.dimension_rows(spark.read.parquet(stage)))
 
     facts = (in_weeks.where(snap.is_good())
              .select(F.col("book.id").alias("id"), "list_id", "year", "week").distinct())

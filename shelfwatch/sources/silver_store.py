@@ -8,7 +8,10 @@ them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.sources.tables import read_table_or_empty
@@ -16,7 +19,7 @@ from shelfwatch.sources.tables import read_table_or_empty
 DIMENSION = "book_data"
 FACTS = "book_appearances"
 REJECTS = "rejected_elements"
-REDO = "enrichment_errors"
+ENRICHMENT_LOG = "enrichment_log"
 
 
 def by_week(df: DataFrame) -> DataFrame:
@@ -61,8 +64,20 @@ class SilverStore:
         (by_week(facts.select("id", "list_id", "year", "week")).write.mode("overwrite")
          .partitionBy("year", "week").parquet(self.path(FACTS)))
 
-    def append_side(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
+    def new_enrichment_batch(self) -> str:
+        """A fresh folder of the enrichment log for one load's model replies."""
+        return f"{self.path(ENRICHMENT_LOG)}/batch={uuid.uuid4().hex}"
+
+    def enrichment_log(self) -> DataFrame:
+        """Every enriched row of every load, with its model statuses."""
+        return self.spark.read.parquet(self.path(ENRICHMENT_LOG))
+
+    def enrichment_errors(self) -> DataFrame:
+        """Ids whose model call failed, with the load batch: the redo list."""
+        log = self.enrichment_log()
+        failed = (F.col("summary_status") == "error") | (F.col("description_status") == "error")
+        return log.where(failed).select("id", "first_seen", "summary_status",
+                                        "description_status", "batch")
 
     def side(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -11,7 +11,7 @@ from conftest import assert_same_rows
 from shelfwatch import schemas
 from shelfwatch.operators import enrich
 from shelfwatch.plans import pipelines as jobs
-from shelfwatch.sources.silver_store import REDO, SilverStore
+from shelfwatch.sources.silver_store import SilverStore
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -99,7 +99,7 @@ def test_failed_call_gives_fallback_for_that_row_only(spark, tmp_path):
     assert dim[4].ai_reviews_summary == enrich.FALLBACK_SUMMARY
     assert dim[4].ai_description == "resumen"
     assert dim[1].ai_reviews_summary == "resumen"
-    redo = store.side(REDO).collect()
+    redo = store.enrichment_errors().collect()
     assert [(r.id, r.summary_status, r.description_status) for r in redo] == [(4, "error", "ok")]
 
 
