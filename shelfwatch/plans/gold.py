@@ -67,7 +67,7 @@ def check_gold_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_ops.check_gold_constraints(*_gold(spark, tables_dir))
 
 
-def _checks_sql() -> str:
+def _gold_rules_sql() -> str:
     def dup(table: str, keys: str) -> str:
         nn = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
         return (f"(SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM {table} "
@@ -102,7 +102,7 @@ def _checks_sql() -> str:
         for t, r, q in rows)
 
 
-CHECK_GOLD_CONSTRAINTS_SQL = _checks_sql()
+CHECK_GOLD_CONSTRAINTS_SQL = _gold_rules_sql()
 
 
 # --- delete_runs ------------------------------------------------------------

@@ -144,3 +144,24 @@ def test_rebuild_keeps_first_appearance(spark, tmp_path):
     assert got[1].title == "First" and got[1].first_seen == date(2026, 11, 2)
     assert store.dimension().count() == 3
     assert store.facts().count() == 4
+
+
+def test_week_by_week_loads_equal_a_rebuild(spark, sf001, tmp_path):
+    from shelfwatch.sources.tables import read_table
+    from shelfwatch.operators.snapshots import with_run_week
+    weeks = [(2026, w) for w in range(40, 46)]
+    elements = (with_run_week(read_table(spark, sf001, "snapshot_records"))
+                .where(F.col("year") == 2026).where(F.col("week").between(40, 45))
+                .drop("run_date", "year", "week"))
+    loaded = SilverStore(spark, str(tmp_path / "loaded"))
+    for y, w in reversed(weeks[3:]):
+        jobs.load_weeks(spark, elements, loaded, [(y, w)], enrich.offline_digest_model)
+    for y, w in weeks[:3]:
+        jobs.load_weeks(spark, elements, loaded, [(y, w)], enrich.offline_digest_model)
+    rebuilt = SilverStore(spark, str(tmp_path / "rebuilt"))
+    jobs.rebuild(spark, elements, rebuilt, enrich.offline_digest_model)
+    facts = sorted(map(tuple, loaded.facts().collect()))
+    assert facts == sorted(map(tuple, rebuilt.facts().collect()))
+    assert loaded.dimension().count() == rebuilt.dimension().count()
+    assert (sorted(r.id for r in loaded.dimension().collect())
+            == sorted(r.id for r in rebuilt.dimension().collect()))
