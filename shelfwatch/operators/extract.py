@@ -153,18 +153,25 @@ def book_pages(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES,
     return ok_pages(crawl_pages, ("book",), day).where(urls.is_book_url("url", rules.base))
 
 
-def _book_element_filter(rules: PageRules):
+def _book_text_targets(rules: PageRules):
+    """Elements whose text a book field or a review needs."""
     return (rules.title.element() | rules.author.element()
             | descendant(rules.description_box, rules.description)
             | descendant(rules.genres_box, rules.genre)
             | rules.rating.element() | rules.published.element()
-            | rules.card.element() | rules.card_text.element()
-            | rules.card_footer.element() | rules.footer_label.element())
+            | rules.card_text.element() | rules.footer_label.element())
 
 
 def book_elements(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """The element rows any book-page field or review needs, parsed once."""
-    return _elements_of(pages, _book_element_filter(rules))
+    """The element rows any book-page field or review needs, parsed once.
+
+    Review cards need no rows of their own (inner elements name their card
+    among their ancestors); card footers are kept for their position only, so
+    their text, which repeats the labels, is dropped before the shuffle.
+    """
+    targets = _book_text_targets(rules)
+    kept = _elements_of(pages, targets | rules.card_footer.element())
+    return kept.withColumn("text", F.when(targets, F.col("text")))
 
 
 def fields_from_elements(pages: DataFrame, els: DataFrame,

@@ -166,7 +166,20 @@ def elements(pages: DataFrame, key_cols: list[str]) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return pages.select(*key_cols, "html").mapInArrow(parse, out_schema)
+    return spread_for_parsing(pages.select(*key_cols, "html")).mapInArrow(parse, out_schema)
+
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    Parsing is CPU-bound Python, so a page table read as fewer partitions than
+    the session's parallelism (a few small files) is spread round-robin first.
+    A large table already arrives in many splits and is parsed where it is read.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
 
 
 def _to_arrow(schema: T.StructType) -> pa.Schema:
