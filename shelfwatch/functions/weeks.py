@@ -99,18 +99,33 @@ def trailing_weeks(as_of: date, weeks: int) -> list[tuple[int, int]]:
     return out
 
 
+_OR_FORM_LIMIT = 16
+
+
 def in_weeks(year, week, pairs: list[tuple[int, int]]) -> Column:
     """True when (year, week) is one of ``pairs``.
 
-    Written as an OR of equalities on the plain columns so Parquet can push it
-    down and a table partitioned by year and week is pruned to those folders.
+    A few weeks (a ranking window) are written as an OR of equalities on the
+    plain columns, so Parquet can push it down and a table partitioned by year
+    and week is pruned to exactly those folders. Longer lists (a history, or
+    every week a batch touched) become ``year IN (...)`` for the scan and
+    pruning plus one hash-set lookup of ``year * 100 + week``: an OR of
+    hundreds of terms would repeat the column expressions in every term and
+    outgrow generated code.
     """
     year, week = _col(year), _col(week)
+    pairs = sorted(set(pairs))
+    if not pairs:
+        return F.lit(False)
+    if len(pairs) > _OR_FORM_LIMIT:
+        years = sorted({y for y, _ in pairs})
+        keys = [y * 100 + w for y, w in pairs]
+        return year.isin(years) & week_key(year, week).isin(keys)
     cond = None
     for y, w in pairs:
         term = (year == F.lit(y)) & (week == F.lit(w))
         cond = term if cond is None else (cond | term)
-    return cond if cond is not None else F.lit(False)
+    return cond
 
 
 def as_coded_weeks(as_of: date, weeks: int) -> tuple[int, int, int]:

@@ -1,7 +1,7 @@
 """Continuous loading of landing snapshot files into Silver.
 
 Every micro-batch first stores its elements in a Bronze table (partitioned by
-``batch_id``, so a replayed batch replaces its own rows), then reloads each
+run week and ``batch_id``, so a replayed batch replaces its own rows), then reloads each
 ISO week it touched from *all* elements of that week landed so far. A late
 file for an old week therefore adds its facts without dropping the week's
 earlier ones, and a replay finds its new ids already in the dimension.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions import weeks as wk
 from shelfwatch.operators import enrich
 from shelfwatch.operators import snapshots as snap
 from shelfwatch.plans.pipelines import load_weeks
@@ -32,20 +33,24 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, work_dir: str,
     touched_path = f"{root}/touched_weeks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_state(batch, bronze_path, batch_id)
-        weeks = (snap.with_run_week(spark.read.parquet(bronze_path)
-                                    .where(F.col("batch_id") == batch_id))
-                 .where(F.col("year").isNotNull())
+        # Landed elements are kept by run week, so reloading a week reads
+        # that week's folders only, not everything landed so far.
+        write_batch_state(snap.with_run_week(batch).drop("run_date"), bronze_path, batch_id,
+                          ("year", "week"))
+        weeks = (spark.read.parquet(bronze_path)
+                 .where((F.col("batch_id") == batch_id) & F.col("year").isNotNull())
                  .select("year", "week").distinct())
         write_batch_state(weeks, touched_path, batch_id)
         # The weeks one batch touches are few (bounded by the span of run
         # dates in its files), so they are listed on the driver.
-        touched = [(r.year, r.week) for r in
-                   spark.read.parquet(touched_path).where(F.col("batch_id") == batch_id)
-                   .collect()]
+        touched = sorted((r.year, r.week) for r in
+                         spark.read.parquet(touched_path).where(F.col("batch_id") == batch_id)
+                         .collect())
         if touched:
-            landed = spark.read.parquet(bronze_path).drop("batch_id")
-            load_weeks(spark, landed, store, sorted(touched), model)
+            landed = (spark.read.parquet(bronze_path)
+                      .where(wk.in_weeks("year", "week", touched))
+                      .drop("batch_id", "year", "week"))
+            load_weeks(spark, landed, store, touched, model)
 
     run_available(landing_stream(spark, landing_dir, max_files_per_trigger), f"{root}/checkpoint",
                   handle, "incremental_ingest")

@@ -31,11 +31,16 @@ def landing_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def write_batch_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store a batch's partial result under ``batch_id=<id>``, replacing a replay's."""
+def write_batch_state(df: DataFrame, path: str, batch_id: int,
+                      partition_by: tuple[str, ...] = ()) -> None:
+    """Store a batch's partial result under ``batch_id=<id>``, replacing a replay's.
+
+    ``partition_by`` names columns to partition by ahead of the batch id, so
+    later reads of some of their values open only those folders.
+    """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:

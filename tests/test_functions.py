@@ -92,3 +92,17 @@ def test_snapshot_key_parts(spark):
     assert got[1].c == "1bronze/list=7/year=2026/week=53/2027-01-02.json"
     assert got[2].c == "1bronze/list=9/year=2025/week=05/2025-01-28.json"
     assert got[3].d is None
+
+
+def test_week_membership_is_exact_for_short_and_long_lists(spark):
+    rng = random.Random(7)
+    grid = [(y, w) for y in (2024, 2025, 2026) for w in range(1, 54)] + [(None, 3), (2025, None)]
+    rows = spark.createDataFrame(grid, "year int, week int")
+    for size in (0, 1, 5, 16, 17, 120):
+        chosen = rng.sample([p for p in grid if None not in p], size)
+        got = sorted((r.year, r.week) for r in
+                     rows.where(wk.in_weeks("year", "week", chosen)).collect())
+        assert got == sorted(chosen)
+    plan = rows.where(wk.in_weeks("year", "week", grid[:120]))._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert " OR " not in plan.upper()
