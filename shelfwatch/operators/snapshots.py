@@ -30,11 +30,19 @@ def reject_reason() -> Column:
             .when(F.col("book.id").isNull(), F.lit(REASON_NO_ID)))
 
 
-def with_run_week(records: DataFrame) -> DataFrame:
-    """Add ``run_date`` and its ISO ``year`` and ``week``."""
+def with_run_week(records: DataFrame, year_basis: str = "iso") -> DataFrame:
+    """Add ``run_date`` and its ISO ``year`` and ``week``.
+
+    ``year_basis="calendar"`` pairs the ISO week with the calendar year of the
+    run date instead, the key snapshot folders are filed under (so Monday
+    2025-12-29 is 2025 week 1, not 2026 week 1).
+    """
+    if year_basis not in ("iso", "calendar"):
+        raise ValueError("year_basis must be 'iso' or 'calendar'")
     run_date = wk.run_date_from_key("file_key")
+    year = wk.iso_year("run_date") if year_basis == "iso" else wk.calendar_year("run_date")
     return (records.withColumn("run_date", run_date)
-            .withColumn("year", wk.iso_year("run_date"))
+            .withColumn("year", year)
             .withColumn("week", wk.iso_week("run_date")))
 
 
@@ -147,16 +155,21 @@ def late_snapshots(records: DataFrame, grace_days: int = 7) -> DataFrame:
                     F.floor(seconds / 86400).cast("int").alias("days_late")))
 
 
-def render_reviews(reviews) -> Column:
+def render_reviews(reviews, missing_likes: int | None = None) -> Column:
     """Reviews as one text: ``(N likes) TEXT`` joined with `` | `` in array order.
 
-    Reviews with NULL text or NULL likes are left out; a NULL, empty or
+    Reviews with NULL text are left out, and so are reviews with NULL likes
+    unless ``missing_likes`` gives the count to show for them. A NULL, empty or
     unusable array gives the empty string, never NULL.
     """
     reviews = F.col(reviews) if isinstance(reviews, str) else reviews
-    usable = F.filter(reviews, lambda r: r["text"].isNotNull() & r["likes"].isNotNull())
+
+    def likes(r):
+        return r["likes"] if missing_likes is None else F.coalesce(
+            r["likes"], F.lit(missing_likes).cast("long"))
+    usable = F.filter(reviews, lambda r: r["text"].isNotNull() & likes(r).isNotNull())
     rendered = F.transform(usable, lambda r: F.concat(
-        F.lit("("), r["likes"].cast("string"), F.lit(" likes) "), r["text"]))
+        F.lit("("), likes(r).cast("string"), F.lit(" likes) "), r["text"]))
     return F.coalesce(F.concat_ws(" | ", rendered), F.lit(""))
 
 

@@ -41,7 +41,8 @@ def week_elements(elements: DataFrame, weeks: list[tuple[int, int]]) -> DataFram
 
 def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
                weeks: list[tuple[int, int]], model: enrich.Model,
-               max_words: int | None = None, model_partitions: int | None = None) -> dict:
+               max_words: int | None = None, model_partitions: int | None = None,
+               skip_known: bool = True) -> dict:
     """Load whole ISO weeks of snapshot elements into the Silver ``store``.
 
     Rejects (NULL book or id) replace the weeks' quarantine partitions; new ids
@@ -51,6 +52,10 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
     :meth:`SilverStore.enrichment_errors`); the weeks' facts, one row per
     distinct (id, list_id), replace their partitions. Returns the location of
     the enrichment batch.
+
+    ``skip_known=False`` enriches and appends every book of the weeks again,
+    known or not (the dimension then holds one row per load of a book, which
+    the rankings accept).
     """
     in_weeks = week_elements(elements, weeks)
     rejects = snap.rejected_elements(in_weeks).select(
@@ -59,7 +64,8 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
      .partitionBy("year", "week").parquet(store.path(REJECTS)))
 
     stage = store.new_enrichment_batch()
-    fresh = enrich.new_books_of(in_weeks, store.dimension())
+    fresh = (enrich.new_books_of(in_weeks, store.dimension()) if skip_known
+             else enrich.representative_elements(in_weeks))
     enrich.enrich_books(fresh, model, max_words, model_partitions).write.parquet(stage)
     store.append_dimension(enrich.dimension_rows(spark.read.parquet(stage)))
 

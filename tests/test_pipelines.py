@@ -165,3 +165,33 @@ def test_week_by_week_loads_equal_a_rebuild(spark, sf001, tmp_path):
     assert loaded.dimension().count() == rebuilt.dimension().count()
     assert (sorted(r.id for r in loaded.dimension().collect())
             == sorted(r.id for r in rebuilt.dimension().collect()))
+
+
+def test_reviews_without_likes_can_be_shown_with_a_given_count(spark):
+    df = spark.createDataFrame([([("a", 3), ("b", None), (None, 1)],)],
+                               "reviews array<struct<text:string,likes:bigint>>")
+    from shelfwatch.operators.snapshots import render_reviews
+    got = df.select(render_reviews("reviews", missing_likes=0).alias("t")).first().t
+    assert got == "(3 likes) a | (0 likes) b"
+
+
+def test_loading_known_books_again_appends_them_again(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path / "silver"))
+    elements = sample(spark)
+    jobs.load_weeks(spark, elements, store, [(2026, 45)], enrich.offline_digest_model)
+    jobs.load_weeks(spark, elements, store, [(2026, 45)], enrich.offline_digest_model,
+                    skip_known=False)
+    ids = sorted(r.id for r in store.dimension().collect())
+    assert ids == [1, 1, 2, 2]
+    assert sorted(r.week for r in store.facts().collect()) == [45, 45]
+
+
+def test_calendar_year_basis_files_the_new_year_week_under_the_old_year(spark):
+    from shelfwatch.operators.snapshots import with_run_week
+    df = spark.createDataFrame([("1bronze/year=2025/week=01/2025-12-29.json",),
+                                ("1bronze/year=2026/week=02/2026-01-05.json",)], "file_key string")
+    iso = [(r.year, r.week) for r in with_run_week(df).orderBy("file_key").collect()]
+    cal = [(r.year, r.week) for r in
+           with_run_week(df, year_basis="calendar").orderBy("file_key").collect()]
+    assert iso == [(2026, 1), (2026, 2)]
+    assert cal == [(2025, 1), (2026, 2)]
