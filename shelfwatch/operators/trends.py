@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import weeks as wk
 from shelfwatch.operators import rankings
+from shelfwatch.operators.joins import bounded_broadcast
 
 
 def _labelled(appearances: DataFrame, as_of: date, recent: int, baseline: int) -> DataFrame:
@@ -49,7 +50,7 @@ def rising_books(appearances: DataFrame, book_data: DataFrame, as_of: date, rece
         F.count_if(~F.col("recent")).alias("baseline_units"))
     order = [F.desc("recent_units"), F.asc("id")]
     top = rankings.ranked(units, order, k).select("id", F.lit(True).alias("_top"))
-    scored = _score(units.join(F.broadcast(top), "id", "left"), recent, baseline, ratio,
+    scored = _score(units.join(bounded_broadcast(top, k), "id", "left"), recent, baseline, ratio,
                     min_recent)
     flagged = scored.where(F.col("rising") & F.col("_top").isNull())
     titles = rankings.max_title_per_book(book_data.join(flagged.select("id"), "id", "left_semi"))
@@ -78,7 +79,7 @@ def rising_genres(appearances: DataFrame, book_data: DataFrame, as_of: date, rec
                     .groupBy("genre").agg(F.count(F.lit(1)).alias("books")))
     top = rankings.ranked(recent_books, [F.desc("books"), F.asc("genre")], k).select(
         "genre", F.lit(True).alias("_top"))
-    scored = _score(units.join(F.broadcast(top), "genre", "left"), recent, baseline, ratio,
+    scored = _score(units.join(bounded_broadcast(top, k), "genre", "left"), recent, baseline, ratio,
                     min_recent)
     return (scored.where(F.col("rising") & F.col("_top").isNull())
             .select(F.lit("genre").alias("kind"), F.lit(None).cast("long").alias("id"),
