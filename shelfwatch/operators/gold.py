@@ -117,21 +117,26 @@ def _run_order(runs: DataFrame) -> DataFrame:
             .withColumn("seq", F.row_number().over(Window.orderBy("run_id"))))
 
 
-def rank_movement(runs: DataFrame, book_rankings: DataFrame) -> DataFrame:
-    """How each ranked book moved since the run immediately before, in run order."""
+def rank_movement(runs: DataFrame, rankings_df: DataFrame, key: str = "id") -> DataFrame:
+    """How each ranked entry moved since the run immediately before, in run order.
+
+    ``key`` names the ranked entry: ``id`` for the book ranking, ``genre``
+    for the genre ranking. An entry stored twice in one run counts at its
+    best rank.
+    """
     order = _run_order(runs)
     prev_of = order.select("run_id", F.lag("run_id").over(Window.orderBy("seq"))
                            .alias("prev_run_id"))
-    best = (book_rankings.where(F.col("id").isNotNull())
+    best = (rankings_df.where(F.col(key).isNotNull())
             .join(order.select("run_id"), "run_id", "left_semi")
-            .groupBy("run_id", "id").agg(F.min("rank").alias("rank")))
-    prev = best.select(F.col("run_id").alias("prev_run_id"), "id",
+            .groupBy("run_id", key).agg(F.min("rank").alias("rank")))
+    prev = best.select(F.col("run_id").alias("prev_run_id"), key,
                        F.col("rank").alias("prev_rank"))
     moved = (best.join(prev_of, "run_id", "inner")
-             .join(prev, ["prev_run_id", "id"], "left"))
+             .join(prev, ["prev_run_id", key], "left"))
     change = F.col("prev_rank") - F.col("rank")
     return moved.select(
-        "run_id", "id", F.col("rank").cast("int").alias("rank"),
+        "run_id", key, F.col("rank").cast("int").alias("rank"),
         F.col("prev_rank").cast("int").alias("prev_rank"), change.cast("int").alias("change"),
         F.when(F.col("prev_rank").isNull(), "new").when(change > 0, "up")
         .when(change < 0, "down").otherwise("same").alias("movement"))

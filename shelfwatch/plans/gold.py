@@ -138,16 +138,30 @@ def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, BOOKS))
 
 
-RANK_MOVEMENT_SQL = (
-    "WITH o AS (SELECT run_id, LAG(run_id) OVER (ORDER BY run_id) AS prev_run_id "
-    "FROM (SELECT DISTINCT run_id FROM ranking_runs WHERE run_id IS NOT NULL)), "
-    "b AS (SELECT run_id, id, MIN(rank) AS rank FROM book_rankings WHERE id IS NOT NULL "
-    "AND run_id IN (SELECT run_id FROM o) GROUP BY run_id, id) "
-    "SELECT b.run_id, b.id, CAST(b.rank AS INTEGER) AS rank, CAST(p.rank AS INTEGER) AS prev_rank, "
-    "CAST(p.rank - b.rank AS INTEGER) AS change, CASE WHEN p.rank IS NULL THEN 'new' "
-    "WHEN p.rank - b.rank > 0 THEN 'up' WHEN p.rank - b.rank < 0 THEN 'down' ELSE 'same' END "
-    "AS movement FROM b JOIN o ON b.run_id = o.run_id LEFT JOIN b p "
-    "ON p.run_id = o.prev_run_id AND p.id = b.id")
+def _rank_movement_sql(table: str, key: str) -> str:
+    return (
+        "WITH o AS (SELECT run_id, LAG(run_id) OVER (ORDER BY run_id) AS prev_run_id "
+        "FROM (SELECT DISTINCT run_id FROM ranking_runs WHERE run_id IS NOT NULL)), "
+        f"b AS (SELECT run_id, {key}, MIN(rank) AS rank FROM {table} WHERE {key} IS NOT NULL "
+        f"AND run_id IN (SELECT run_id FROM o) GROUP BY run_id, {key}) "
+        f"SELECT b.run_id, b.{key}, CAST(b.rank AS INTEGER) AS rank, "
+        "CAST(p.rank AS INTEGER) AS prev_rank, "
+        "CAST(p.rank - b.rank AS INTEGER) AS change, CASE WHEN p.rank IS NULL THEN 'new' "
+        "WHEN p.rank - b.rank > 0 THEN 'up' WHEN p.rank - b.rank < 0 THEN 'down' ELSE 'same' END "
+        "AS movement FROM b JOIN o ON b.run_id = o.run_id LEFT JOIN b p "
+        f"ON p.run_id = o.prev_run_id AND p.{key} = b.{key}")
+
+
+RANK_MOVEMENT_SQL = _rank_movement_sql(BOOKS, "id")
+
+
+def genre_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each ranked genre moved between consecutive runs."""
+    return gold_ops.rank_movement(read_table(spark, tables_dir, RUNS),
+                                  read_table(spark, tables_dir, GENRES), key="genre")
+
+
+GENRE_RANK_MOVEMENT_SQL = _rank_movement_sql(GENRES, "genre")
 
 
 def ranking_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ CASES = [
     (jobs.check_gold_constraints, jobs.CHECK_GOLD_CONSTRAINTS_SQL),
     (jobs.delete_runs, jobs.DELETE_RUNS_SQL),
     (jobs.rank_movement, jobs.RANK_MOVEMENT_SQL),
+    (jobs.genre_rank_movement, jobs.GENRE_RANK_MOVEMENT_SQL),
     (jobs.ranking_persistence, jobs.RANKING_PERSISTENCE_SQL),
     (jobs.audit_gold_runs, jobs.AUDIT_GOLD_RUNS_SQL),
     (jobs.export_gold_csv, jobs.EXPORT_GOLD_CSV_SQL),
@@ -91,3 +92,17 @@ def test_constraints_count_code_points(spark):
     assert got[("book_rankings", "title_length")] == 1
     assert got[("book_rankings", "run_exists")] == 1
     assert got[("book_rankings", "title_not_null")] == 1
+
+
+def test_genre_movement_counts_best_rank_and_compares_with_the_run_before(spark):
+    runs = spark.createDataFrame([(1, date(2026, 1, 5), 5), (2, date(2026, 1, 12), 5),
+                                  (3, date(2026, 1, 19), 5)], "run_id long, run_date date, weeks int")
+    # Run 1 stores Fantasy twice; a NULL genre and a row of an unknown run are ignored.
+    genres = spark.createDataFrame(
+        [(1, 1, "Fantasy", 9), (1, 3, "Fantasy", 5), (1, 2, "Horror", 7), (1, 4, None, 1),
+         (2, 1, "Horror", 8), (2, 2, "Fantasy", 6), (3, 1, "Poetry", 4), (9, 1, "Fantasy", 1)],
+        "run_id long, rank int, genre string, books long")
+    got = sorted(map(tuple, gold_ops.rank_movement(runs, genres, key="genre").collect()))
+    assert got == [(1, "Fantasy", 1, None, None, "new"), (1, "Horror", 2, None, None, "new"),
+                   (2, "Fantasy", 2, 1, -1, "down"), (2, "Horror", 1, 2, 1, "up"),
+                   (3, "Poetry", 1, None, None, "new")]
