@@ -142,22 +142,27 @@ def rank_movement(runs: DataFrame, rankings_df: DataFrame, key: str = "id") -> D
         .when(change < 0, "down").otherwise("same").alias("movement"))
 
 
-def ranking_persistence(runs: DataFrame, book_rankings: DataFrame) -> DataFrame:
-    """Per ranked book: runs listing it, best rank, first and last run date and
-    its longest streak of consecutive runs (in run_id order over all runs)."""
+def ranking_persistence(runs: DataFrame, rankings_df: DataFrame, key: str = "id") -> DataFrame:
+    """Per ranked entry (``key``: ``id`` for books, ``genre`` for genres): runs
+    listing it, best rank, first and last run date and its longest streak of
+    consecutive runs (in run_id order over all runs).
+
+    An entry is listed at most once per run, so the per-entry window below
+    holds at most one row per run, however often it was ranked.
+    """
     order = _run_order(runs)
-    listed = (book_rankings.where(F.col("id").isNotNull())
+    listed = (rankings_df.where(F.col(key).isNotNull())
               .join(order, "run_id", "inner")
-              .groupBy("id", "run_id", "seq", "run_date").agg(F.min("rank").alias("rank")))
+              .groupBy(key, "run_id", "seq", "run_date").agg(F.min("rank").alias("rank")))
     islands = listed.withColumn(
-        "_g", F.col("seq") - F.row_number().over(Window.partitionBy("id").orderBy("seq")))
-    streaks = islands.groupBy("id", "_g").agg(F.count(F.lit(1)).alias("_len"))
-    per_id = listed.groupBy("id").agg(
+        "_g", F.col("seq") - F.row_number().over(Window.partitionBy(key).orderBy("seq")))
+    streaks = islands.groupBy(key, "_g").agg(F.count(F.lit(1)).alias("_len"))
+    per_key = listed.groupBy(key).agg(
         F.count(F.lit(1)).alias("runs"), F.min("rank").cast("int").alias("best_rank"),
         F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"))
-    longest = streaks.groupBy("id").agg(F.max("_len").cast("long").alias("longest_streak"))
-    return per_id.join(longest, "id", "inner").select(
-        "id", "runs", "best_rank", "first_run_date", "last_run_date", "longest_streak")
+    longest = streaks.groupBy(key).agg(F.max("_len").cast("long").alias("longest_streak"))
+    return per_key.join(longest, key, "inner").select(
+        key, "runs", "best_rank", "first_run_date", "last_run_date", "longest_streak")
 
 
 def audit_gold_runs(runs: DataFrame, book_rankings: DataFrame, appearances: DataFrame,

@@ -170,17 +170,32 @@ def ranking_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         read_table(spark, tables_dir, BOOKS))
 
 
-RANKING_PERSISTENCE_SQL = (
-    "WITH o AS (SELECT run_id, run_date, ROW_NUMBER() OVER (ORDER BY run_id) AS seq "
-    "FROM (SELECT DISTINCT run_id, run_date FROM ranking_runs WHERE run_id IS NOT NULL)), "
-    "l AS (SELECT b.id, o.run_id, o.seq, o.run_date, MIN(b.rank) AS rank FROM book_rankings b "
-    "JOIN o ON b.run_id = o.run_id WHERE b.id IS NOT NULL GROUP BY 1, 2, 3, 4), "
-    "g AS (SELECT id, seq - ROW_NUMBER() OVER (PARTITION BY id ORDER BY seq) AS grp FROM l), "
-    "s AS (SELECT id, MAX(n) AS longest FROM (SELECT id, grp, COUNT(*) AS n FROM g "
-    "GROUP BY id, grp) GROUP BY id) "
-    "SELECT l.id, COUNT(*) AS runs, CAST(MIN(l.rank) AS INTEGER) AS best_rank, "
-    "MIN(l.run_date) AS first_run_date, MAX(l.run_date) AS last_run_date, "
-    "CAST(MAX(s.longest) AS BIGINT) AS longest_streak FROM l JOIN s ON l.id = s.id GROUP BY l.id")
+def _persistence_sql(table: str, key: str) -> str:
+    return (
+        "WITH o AS (SELECT run_id, run_date, ROW_NUMBER() OVER (ORDER BY run_id) AS seq "
+        "FROM (SELECT DISTINCT run_id, run_date FROM ranking_runs WHERE run_id IS NOT NULL)), "
+        f"l AS (SELECT b.{key}, o.run_id, o.seq, o.run_date, MIN(b.rank) AS rank FROM {table} b "
+        f"JOIN o ON b.run_id = o.run_id WHERE b.{key} IS NOT NULL GROUP BY 1, 2, 3, 4), "
+        f"g AS (SELECT {key}, seq - ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY seq) AS grp "
+        "FROM l), "
+        f"s AS (SELECT {key}, MAX(n) AS longest FROM (SELECT {key}, grp, COUNT(*) AS n FROM g "
+        f"GROUP BY {key}, grp) GROUP BY {key}) "
+        f"SELECT l.{key}, COUNT(*) AS runs, CAST(MIN(l.rank) AS INTEGER) AS best_rank, "
+        "MIN(l.run_date) AS first_run_date, MAX(l.run_date) AS last_run_date, "
+        f"CAST(MAX(s.longest) AS BIGINT) AS longest_streak FROM l JOIN s ON l.{key} = s.{key} "
+        f"GROUP BY l.{key}")
+
+
+RANKING_PERSISTENCE_SQL = _persistence_sql(BOOKS, "id")
+
+
+def genre_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ranked genre: how often, how well and how long it stayed ranked."""
+    return gold_ops.ranking_persistence(read_table(spark, tables_dir, RUNS),
+                                        read_table(spark, tables_dir, GENRES), key="genre")
+
+
+GENRE_PERSISTENCE_SQL = _persistence_sql(GENRES, "genre")
 
 
 # --- audit_gold_runs --------------------------------------------------------

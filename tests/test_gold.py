@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -19,6 +19,7 @@ CASES = [
     (jobs.rank_movement, jobs.RANK_MOVEMENT_SQL),
     (jobs.genre_rank_movement, jobs.GENRE_RANK_MOVEMENT_SQL),
     (jobs.ranking_persistence, jobs.RANKING_PERSISTENCE_SQL),
+    (jobs.genre_persistence, jobs.GENRE_PERSISTENCE_SQL),
     (jobs.audit_gold_runs, jobs.AUDIT_GOLD_RUNS_SQL),
     (jobs.export_gold_csv, jobs.EXPORT_GOLD_CSV_SQL),
     (jobs.register_catalog, jobs.REGISTER_CATALOG_SQL),
@@ -106,3 +107,17 @@ def test_genre_movement_counts_best_rank_and_compares_with_the_run_before(spark)
     assert got == [(1, "Fantasy", 1, None, None, "new"), (1, "Horror", 2, None, None, "new"),
                    (2, "Fantasy", 2, 1, -1, "down"), (2, "Horror", 1, 2, 1, "up"),
                    (3, "Poetry", 1, None, None, "new")]
+
+
+def test_genre_persistence_finds_the_longest_run_of_consecutive_runs(spark):
+    runs = spark.createDataFrame([(r, date(2026, 1, 5) + timedelta(days=7 * (r - 1)), 5)
+                                  for r in range(1, 6)],
+                                 "run_id long, run_date date, weeks int")
+    # Fantasy: runs 1, 2, 4, 5 (twice in run 4); Horror: run 3 only; a NULL genre is ignored.
+    genres = spark.createDataFrame(
+        [(1, 2, "Fantasy", 9), (2, 1, "Fantasy", 9), (4, 3, "Fantasy", 5), (4, 5, "Fantasy", 2),
+         (5, 4, "Fantasy", 4), (3, 1, "Horror", 7), (3, 2, None, 1)],
+        "run_id long, rank int, genre string, books long")
+    got = sorted(map(tuple, gold_ops.ranking_persistence(runs, genres, key="genre").collect()))
+    assert got == [("Fantasy", 4, 1, date(2026, 1, 5), date(2026, 2, 2), 2),
+                   ("Horror", 1, 1, date(2026, 1, 19), date(2026, 1, 19), 1)]
