@@ -33,7 +33,7 @@ from shelfwatch.sources.tables import table_path
 SHAPES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4),
           (1, 2, 3, 4), (1, 2, 3, 5), (1, 2, 4, 5), (1, 3, 4, 5), (2, 3, 4, 5)]
 DECAY = 0.7
-BITS = 17
+BITS = 16
 BUCKETS = 1 << BITS
 CACHED_WORDS = 400_000
 SPELLED = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
@@ -81,10 +81,12 @@ class ToxicityModel:
     curve: np.ndarray
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        word, bucket, weight = patterns(words)
-        return np.bincount(word, weight * self.weights[bucket], minlength=len(words))
+        scores = [np.zeros(0)]
+        for i in range(0, len(words), 10_000):
+            part = words[i:i + 10_000]
+            word, bucket, weight = patterns(part)
+            scores.append(np.bincount(word, weight * self.weights[bucket], minlength=len(part)))
+        return np.concatenate(scores)
 
     def probability(self, highest: np.ndarray) -> np.ndarray:
         """From rows of three word scores, highest first."""
@@ -180,8 +182,8 @@ def fit(bags: list[tuple[set[str], int]], landmarks: int = 200, rounds: int = 3,
 
     def mapped(words: list[str]) -> np.ndarray:
         out = []
-        for i in range(0, len(words), 2000):
-            part = words[i:i + 2000]
+        for i in range(0, len(words), 500):
+            part = words[i:i + 500]
             word, bucket, weight = patterns(part)
             order = np.argsort(word, kind="stable")
             starts = np.searchsorted(word[order], np.arange(len(part)))
@@ -214,8 +216,8 @@ def fit(bags: list[tuple[set[str], int]], landmarks: int = 200, rounds: int = 3,
     return model
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame, toxic: int = 2000, clean: int = 5000,
-                   ) -> list[tuple[set[str], int]]:
+def labelled_words(docs: DataFrame, labels: DataFrame, toxic: int = 1200,
+                   clean: int = 2500) -> list[tuple[set[str], int]]:
     """The distinct words of at most ``toxic`` and ``clean`` labelled texts, chosen by a hash of their id.
 
     The bound keeps the driver's memory apart from the size of the tables.
@@ -233,7 +235,9 @@ def labelled_words(docs: DataFrame, labels: DataFrame, toxic: int = 2000, clean:
 
     rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
             .mapInArrow(bag, "words string, toxic long").collect())
-    return sorted(((set(r.words.split()), r.toxic) for r in rows), key=lambda x: (x[1], min(x[0], default=""), len(x[0])))
+    one: dict[str, str] = {}  # equal words share one string
+    bags = [({one.setdefault(w, w) for w in r.words.split()}, r.toxic) for r in rows]
+    return sorted(bags, key=lambda x: (x[1], min(x[0], default=""), len(x[0])))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -252,8 +256,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -
             if len(known) > CACHED_WORDS:
                 known.clear()
             new = list(set().union(*bags).difference(known))
-            for i in range(0, len(new), 20_000):
-                known.update(zip(new[i:i + 20_000], model.word_scores(new[i:i + 20_000]).tolist()))
+            known.update(zip(new, model.word_scores(new).tolist()))
             top = np.array([three_highest(nlargest(3, map(known.__getitem__, words))) for words in bags])
             p = model.probability(top)
             yield pa.record_batch([*batch.columns, pa.array(p), pa.array((p >= threshold).astype(np.int32))],
