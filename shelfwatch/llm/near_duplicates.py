@@ -53,10 +53,10 @@ def _label_repeats(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(hashes + earlier * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches_of(texts: pa.Array, size: int, count: int) -> list[np.ndarray | None]:
-    """``count`` order-sensitive sketches per text; None for texts without words."""
+def sketches_of(texts: pa.Array, size: int, count: int) -> list[np.ndarray]:
+    """``count`` order-sensitive sketches per text; none for texts without words."""
     row, hashes = _shingles(texts, size)
-    out: list[np.ndarray | None] = [None] * len(texts)
+    out = [np.zeros(0, dtype=np.int64)] * len(texts)
     if not len(row):
         return out
     hashes = _label_repeats(row, hashes)
@@ -155,8 +155,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
 
     Two documents are linked if at least ``least`` of their ``size``-word n-grams
     align in order; words are compared in lower case. Equal texts are joined
-    first and compared once. A text without words (null, empty, blank) is a
-    class of its own. Rows that repeat a ``doc_id`` count once; rows without
+    first and compared once; texts without words (null, empty, blank) count as
+    equal. Rows that repeat a ``doc_id`` count once; rows without
     ``doc_id`` are left out. Other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -168,14 +168,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
                                             pa.list_(pa.int64()))],
                                   names=["doc_id", "copy_a", "copy_b", "sketches"])
 
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("copy_a"),
-                         F.xxhash64(F.lit(1), "text").alias("copy_b"))
+    bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    marked = docs.select("doc_id", "text", F.xxhash64(bare).alias("copy_a"),
+                         F.xxhash64(F.lit(1), bare).alias("copy_b"))
     sketched = staged(marked.mapInArrow(
         sketch, "doc_id long, copy_a long, copy_b long, sketches array<long>"), "sketches")
-    worded = sketched.where("sketches IS NOT NULL")
-    texts = staged(worded.groupBy("copy_a", "copy_b").agg(
+    texts = staged(sketched.groupBy("copy_a", "copy_b").agg(
         F.min("doc_id").alias("id"), F.first("sketches").alias("sketches")), "distinct-texts")
-    copies = (worded.join(texts.select("copy_a", "copy_b", "id"), ["copy_a", "copy_b"])
+    copies = (sketched.join(texts.select("copy_a", "copy_b", "id"), ["copy_a", "copy_b"])
               .where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
 
     # pivots of each sketch, and of each sketch with the next one, which parts crowded sketches
