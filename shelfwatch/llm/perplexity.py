@@ -56,7 +56,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     """``(lang, gram, slot, n)`` over all texts; each task sends every n-gram once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             langs = pc.fill_null(batch.column("lang"), "")
             for lang in pc.unique(langs).to_pylist():
                 part = batch.filter(pc.equal(langs, lang))
@@ -139,7 +139,7 @@ def base_counts(texts: pa.Array) -> dict[str, np.ndarray]:
             "n_repeat_words": np.bincount(words.row[np.cumsum(cover[:-1]) > 0], minlength=len(texts))}
 
 
-def judge(docs: DataFrame, width: float = 6.0, most_repeated: int = 20, fewest_words: int = 10) -> DataFrame:
+def judge(docs: DataFrame, width: float = 8.0, most_repeated: int = 20, fewest_words: int = 10) -> DataFrame:
     """One row per document with its counts, ``log_perplexity``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``fewest_words`` words, or over ``most_repeated``
@@ -159,7 +159,7 @@ def judge(docs: DataFrame, width: float = 6.0, most_repeated: int = 20, fewest_w
         table = np.zeros(1 << HASH_BITS, dtype=np.float32)
         slots, logp = shared.value
         table[slots] = logp
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             _, slots, begin, end = _grams(batch.column("text"), batch.column("lang"))
             sums = np.concatenate([[0.0], np.cumsum(table[slots], dtype=np.float64)])
             mean = -(sums[end] - sums[begin]) / np.maximum(end - begin, 1)

@@ -251,7 +251,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
-        for batch in pieces(batches, "text", 8 << 20):
+        for batch in pieces(batches, "text", 4 << 20):
             bags = [fragments(x) for x in batch.column("text").to_pylist()]
             if len(known) > CACHED_WORDS:
                 known.clear()

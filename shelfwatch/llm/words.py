@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str,
-           size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of ``column``.
 
     A longer text comes alone; texts are never cut.
