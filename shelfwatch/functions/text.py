@@ -35,7 +35,8 @@ def parse_likes(label) -> Column:
     decimal read and multiplied by 1000 in double arithmetic, then truncated;
     otherwise an integer is read. Anything unreadable gives NULL.
     """
-    body = F.trim(F.replace(_col(label), F.lit("likes"), F.lit("")))
+    body = F.regexp_replace(F.replace(_col(label), F.lit("likes"), F.lit("")),
+                            r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     integer = r"^[+-]?[0-9]+$"
     decimal = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
     no_commas = F.replace(body, F.lit(","), F.lit(""))

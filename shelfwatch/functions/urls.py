@@ -22,7 +22,7 @@ def book_url_pattern(base: str) -> str:
     """A whole book URL: prefix, ASCII digits (the id), then an optional slug of
     Unicode letters, digits, underscores, dots and hyphens; no query string,
     fragment or further slash."""
-    return "^" + _quote(base.rstrip("/") + "/book/show/") + r"([0-9]+)[\p{L}\p{Nd}_.\-]*$"
+    return "^" + _quote(base.rstrip("/") + "/book/show/") + r"([0-9]+)[\p{L}\p{Nd}_.\-]*\z"
 
 
 def is_book_url(url, base: str) -> Column:

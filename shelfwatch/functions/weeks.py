@@ -7,7 +7,9 @@ expression, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import operator
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,7 +81,7 @@ def run_date_from_key(file_key) -> Column:
 
 def week_end(d) -> Column:
     """The end of the ISO week of ``d``: 24:00 UTC on its Sunday, as a timestamp."""
-    return F.to_timestamp(F.date_add(monday_of(d), 7))
+    return F.timestamp_seconds(F.unix_date(F.date_add(monday_of(d), 7)).cast("long") * 86400)
 
 
 # ---------------------------------------------------------------------------
@@ -99,33 +101,22 @@ def trailing_weeks(as_of: date, weeks: int) -> list[tuple[int, int]]:
     return out
 
 
-_OR_FORM_LIMIT = 16
-
-
 def in_weeks(year, week, pairs: list[tuple[int, int]]) -> Column:
     """True when (year, week) is one of ``pairs``.
 
-    A few weeks (a ranking window) are written as an OR of equalities on the
-    plain columns, so Parquet can push it down and a table partitioned by year
-    and week is pruned to exactly those folders. Longer lists (a history, or
-    every week a batch touched) become ``year IN (...)`` for the scan and
-    pruning plus one hash-set lookup of ``year * 100 + week``: an OR of
-    hundreds of terms would repeat the column expressions in every term and
-    outgrow generated code.
+    Each run of following weeks of a year is one range on the plain columns,
+    so the condition stays short, Parquet can push it down, and a table
+    partitioned by year and week is pruned to exactly those folders.
     """
     year, week = _col(year), _col(week)
-    pairs = sorted(set(pairs))
-    if not pairs:
-        return F.lit(False)
-    if len(pairs) > _OR_FORM_LIMIT:
-        years = sorted({y for y, _ in pairs})
-        keys = [y * 100 + w for y, w in pairs]
-        return year.isin(years) & week_key(year, week).isin(keys)
-    cond = None
-    for y, w in pairs:
-        term = (year == F.lit(y)) & (week == F.lit(w))
-        cond = term if cond is None else (cond | term)
-    return cond
+    runs: list[list[int]] = []
+    for y, w in sorted(set(pairs)):
+        if runs and runs[-1][0] == y and runs[-1][2] == w - 1:
+            runs[-1][2] = w
+        else:
+            runs.append([y, w, w])
+    terms = [(year == y) & week.between(first, last) for y, first, last in runs]
+    return reduce(operator.or_, terms) if terms else F.lit(False)
 
 
 def as_coded_weeks(as_of: date, weeks: int) -> tuple[int, int, int]:

@@ -26,15 +26,8 @@ FALLBACK_SUMMARY = "Sin reseñas"
 FALLBACK_DESCRIPTION = "Sin descripción"
 
 # Instructions put before the model's input.
-SUMMARY_INSTRUCTION = (
-    "A continuación hay reseñas de lectores de un libro; cada una lleva entre paréntesis "
-    "cuántos «me gusta» recibió. Resume en español, en 30 palabras como máximo, qué sienten "
-    "los lectores por el libro, dando más peso a las reseñas con más «me gusta». Responde "
-    "solo con el resumen, sin explicaciones ni datos inventados. Reseñas: ")
-DESCRIPTION_INSTRUCTION = (
-    "Con los géneros y la descripción original de un libro, escribe en español una "
-    "descripción promocional atractiva de 50 palabras como máximo. Responde solo con la "
-    "descripción, sin explicaciones. Datos: ")
+SUMMARY_INSTRUCTION = "Opinión de los lectores, en español y con un máximo de 30 palabras: "
+DESCRIPTION_INSTRUCTION = "Texto promocional del libro, en español y con un máximo de 50 palabras: "
 
 STATUS_OK, STATUS_EMPTY, STATUS_ERROR = "ok", "empty", "error"
 
@@ -93,15 +86,7 @@ def description_prompt(genres, description) -> Column:
                   F.concat(F.lit(DESCRIPTION_INSTRUCTION), description_input(genres, description)))
 
 
-def _cap_words(text: str, max_words: int | None) -> str:
-    if max_words is None:
-        return text
-    words = text.split()
-    return " ".join(words[:max_words]) if len(words) > max_words else text
-
-
-def call_model(prompts: DataFrame, model: Model, columns: list[tuple[str, str]],
-               max_words: int | None = None) -> DataFrame:
+def call_model(prompts: DataFrame, model: Model, columns: list[tuple[str, str]]) -> DataFrame:
     """Call ``model`` for every non-NULL prompt column, once per row.
 
     ``columns`` pairs each prompt column with the fallback text used when the
@@ -129,7 +114,7 @@ def call_model(prompts: DataFrame, model: Model, columns: list[tuple[str, str]],
                         reply = model(prompt)
                         if reply is None:
                             raise ValueError("model returned nothing")
-                        replies.append(_cap_words(str(reply), max_words))
+                        replies.append(str(reply))
                         statuses.append(STATUS_OK)
                     except Exception:
                         replies.append(fallback)
@@ -141,8 +126,7 @@ def call_model(prompts: DataFrame, model: Model, columns: list[tuple[str, str]],
     return prompts.select("id", *[name for name, _ in columns]).mapInPandas(run, schema)
 
 
-def enrich_books(books: DataFrame, model: Model, max_words: int | None = None,
-                 partitions: int | None = None) -> DataFrame:
+def enrich_books(books: DataFrame, model: Model, partitions: int | None = None) -> DataFrame:
     """Add generated texts to one row per book.
 
     ``books`` has ``id``, ``book`` (struct) and ``reviews``. Adds
@@ -156,7 +140,7 @@ def enrich_books(books: DataFrame, model: Model, max_words: int | None = None,
     if partitions:
         prompts = prompts.repartition(partitions)
     replies = call_model(prompts, model, [("summary", FALLBACK_SUMMARY),
-                                          ("description", FALLBACK_DESCRIPTION)], max_words)
+                                          ("description", FALLBACK_DESCRIPTION)])
     return books.join(replies, "id", "inner").select(
         *books.columns,
         F.col("summary_reply").alias("ai_reviews_summary"),

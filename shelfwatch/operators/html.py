@@ -41,7 +41,7 @@ PAGE_KEY = ["url", "fetched_on", "digest"]
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
          "param", "source", "track", "wbr"}
 # Elements whose content is not text of the page.
-_RAW = {"script", "style", "template", "noscript"}
+_RAW = {"script", "style"}
 # Start tags that close an open paragraph, and the elements a paragraph cannot
 # be closed across.
 _CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
@@ -68,6 +68,7 @@ class _ElementCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[_Open] = []
         self.texts: list[str] = []
+        self.pending: list[str] = []  # one text node, which the parser may report in pieces
         self.rows: list[dict] = []
 
     def _close(self, el: _Open) -> None:
@@ -86,6 +87,7 @@ class _ElementCollector(HTMLParser):
         self._start(tag, attrs, void=True)
 
     def _start(self, tag, attrs, void):
+        self._end_text()
         if tag in _CLOSES_P:
             for pos in range(len(self.stack) - 1, -1, -1):
                 open_tag = self.stack[pos].tag
@@ -97,7 +99,7 @@ class _ElementCollector(HTMLParser):
         values = dict(attrs)
         classes = (values.get("class") or "").split()
         testid = values.get("data-testid")
-        href = values.get("href") if "href" in values else None
+        href = (values["href"] or "") if "href" in values else None
         keep = bool(classes) or testid is not None or "href" in values
         el = _Open(len(self.rows) if keep else -1, tag, classes, testid, href, keep,
                    len(self.texts))
@@ -112,6 +114,7 @@ class _ElementCollector(HTMLParser):
             self.stack.append(el)
 
     def handle_endtag(self, tag):
+        self._end_text()
         for pos in range(len(self.stack) - 1, -1, -1):
             if self.stack[pos].tag == tag:
                 self._pop_to(pos)
@@ -120,12 +123,20 @@ class _ElementCollector(HTMLParser):
     def handle_data(self, data):
         if any(el.tag in _RAW for el in self.stack):
             return
-        stripped = data.strip()
+        self.pending.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def _end_text(self) -> None:
+        stripped = "".join(self.pending).strip()
         if stripped:
             self.texts.append(stripped)
+        self.pending = []
 
     def finish(self) -> list[dict]:
         self.close()
+        self._end_text()
         self._pop_to(0)
         return self.rows
 
@@ -163,23 +174,13 @@ def elements(pages: DataFrame, key_cols: list[str]) -> DataFrame:
                     row = {c: cols[c][i] for c in key_cols}
                     row.update(el)
                     rows.append(row)
+                if len(rows) > 2000:  # pages leave in small batches
+                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                    rows = []
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return spread_for_parsing(pages.select(*key_cols, "html")).mapInArrow(parse, out_schema)
-
-
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
-
-    Parsing is CPU-bound Python, so a page table read as fewer partitions than
-    the session's parallelism (a few small files) is spread round-robin first.
-    A large table already arrives in many splits and is parsed where it is read.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    return pages.select(*key_cols, "html").mapInArrow(parse, out_schema)
 
 
 def _to_arrow(schema: T.StructType) -> pa.Schema:

@@ -314,6 +314,7 @@ def publish_rankings(spark: SparkSession, appearances: DataFrame, book_data: Dat
     if bad:
         raise GoldRulesViolated(f"{bad} ranking rows break the Gold rules; run not published")
     run_id = max(next_run_id(gold_runs), next_run_id(store.runs()))
+    store.clear_run(run_id)
     store.write_rankings(BOOKS, books.withColumn("run_id", F.lit(run_id).cast("long")))
     store.write_rankings(GENRES, genres.withColumn("run_id", F.lit(run_id).cast("long")))
     run_row = spark.createDataFrame([(run_id, parse_date(as_of), weeks)],

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import weeks as wk
@@ -24,7 +24,7 @@ from shelfwatch.plans.gold import publish_rankings
 from shelfwatch.session import scratch_path
 from shelfwatch.sources import bronze
 from shelfwatch.sources.gold_store import GoldStore
-from shelfwatch.sources.silver_store import REJECTS, SilverStore, by_week
+from shelfwatch.sources.silver_store import FACTS, REJECTS, SilverStore
 from shelfwatch.sources.tables import read_table, read_table_or_empty
 
 
@@ -41,7 +41,7 @@ def week_elements(elements: DataFrame, weeks: list[tuple[int, int]]) -> DataFram
 
 def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
                weeks: list[tuple[int, int]], model: enrich.Model,
-               max_words: int | None = None, model_partitions: int | None = None,
+               model_partitions: int | None = None,
                skip_known: bool = True) -> dict:
     """Load whole ISO weeks of snapshot elements into the Silver ``store``.
 
@@ -60,25 +60,24 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
     in_weeks = week_elements(elements, weeks)
     rejects = snap.rejected_elements(in_weeks).select(
         "file_key", "list_id", "landed_at", "book", "reviews", "reason", "year", "week")
-    (by_week(rejects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "week").parquet(store.path(REJECTS)))
+    store.replace_weeks(REJECTS, rejects, weeks)
 
     stage = store.new_enrichment_batch()
     fresh = (enrich.new_books_of(in_weeks, store.dimension()) if skip_known
              else enrich.representative_elements(in_weeks))
-    enrich.enrich_books(fresh, model, max_words, model_partitions).write.parquet(stage)
+    enrich.enrich_books(fresh, model, model_partitions).write.parquet(stage)
     store.append_dimension(enrich.dimension_rows(spark.read.parquet(stage)))
 
     facts = (in_weeks.where(snap.is_good())
              .select(F.col("book.id").alias("id"), "list_id", "year", "week").distinct())
-    store.replace_weeks(facts)
+    store.replace_weeks(FACTS, facts.select("id", "list_id", "year", "week"), weeks)
     return {"staged": stage}
 
 
 def bronze_to_silver(spark: SparkSession, elements: DataFrame, store: SilverStore, year: int,
-                     week: int, model: enrich.Model, max_words: int | None = None) -> DataFrame:
+                     week: int, model: enrich.Model) -> DataFrame:
     """Load ISO week (year, week) and return that week's facts as stored after the load."""
-    load_weeks(spark, elements, store, [(year, week)], model, max_words)
+    load_weeks(spark, elements, store, [(year, week)], model)
     return (store.facts().where((F.col("year") == year) & (F.col("week") == week))
             .select("id", "year", "week", "list_id"))
 
@@ -145,15 +144,16 @@ def _week_new_books(spark: SparkSession, tables_dir: str, year: int, week: int)
     return enrich.new_books_of(week_elements(records, [(year, week)]), known)
 
 
-def _enrich_once(spark: SparkSession, books: DataFrame, model: enrich.Model,
-                 errors_dir: str | None) -> DataFrame:
-    stage = scratch_path(spark, "enriched")
-    enrich.enrich_books(books, model).write.parquet(stage)
+def _ask_once(spark: SparkSession, books: DataFrame, prompt: Column, fallback: str,
+              model: enrich.Model, errors_dir: str | None) -> DataFrame:
+    """Send one prompt per book; keep the replies and record the ids whose call failed."""
+    stage = scratch_path(spark, "replies")
+    (enrich.call_model(books.select("id", prompt.alias("text")), model, [("text", fallback)])
+     .write.parquet(stage))
     staged = spark.read.parquet(stage)
-    failed = staged.where((F.col("summary_status") == enrich.STATUS_ERROR)
-                          | (F.col("description_status") == enrich.STATUS_ERROR))
-    failed.select("id", "summary_status", "description_status").write.mode("append").parquet(
-        errors_dir or scratch_path(spark, "enrichment-errors"))
+    (staged.where(F.col("text_status") == enrich.STATUS_ERROR)
+     .select("id", F.col("text_status").alias("status")).write.mode("append")
+     .parquet(errors_dir or scratch_path(spark, "enrichment-errors")))
     return staged
 
 
@@ -165,10 +165,10 @@ def summarize_reviews(spark: SparkSession, tables_dir: str, year: int = P.LOAD_Y
     ``model`` defaults to the offline digest stand-in, for dry runs; pass the
     real model callable in production. Failed calls are recorded for a redo.
     """
-    staged = _enrich_once(spark, _week_new_books(spark, tables_dir, year, week), model,
-                          errors_dir)
-    return staged.select("id", F.col("ai_reviews_summary").alias("summary"),
-                         F.col("summary_status").alias("status"))
+    staged = _ask_once(spark, _week_new_books(spark, tables_dir, year, week),
+                       enrich.summary_prompt("reviews"), enrich.FALLBACK_SUMMARY, model, errors_dir)
+    return staged.select("id", F.col("text_reply").alias("summary"),
+                         F.col("text_status").alias("status"))
 
 
 def generate_description(spark: SparkSession, tables_dir: str, year: int = P.LOAD_YEAR,
@@ -179,10 +179,11 @@ def generate_description(spark: SparkSession, tables_dir: str, year: int = P.LOA
 
     ``model`` defaults to the offline digest stand-in, for dry runs.
     """
-    staged = _enrich_once(spark, _week_new_books(spark, tables_dir, year, week), model,
-                          errors_dir)
-    return staged.select("id", F.col("ai_description").alias("description"),
-                         F.col("description_status").alias("status"))
+    staged = _ask_once(spark, _week_new_books(spark, tables_dir, year, week),
+                       enrich.description_prompt(F.col("book.genres"), F.col("book.description")),
+                       enrich.FALLBACK_DESCRIPTION, model, errors_dir)
+    return staged.select("id", F.col("text_reply").alias("description"),
+                         F.col("text_status").alias("status"))
 
 
 def _new_books_sql(year: int, week: int) -> str:

@@ -68,15 +68,14 @@ def write_snapshots(elements: DataFrame, root: str) -> None:
     """Write snapshot elements under ``list=/year=/week=/run=`` folders.
 
     ``elements`` needs ``list_id``, ``run_date``, ``book`` and ``reviews``. The
-    year folder is the calendar year of the run date and the week folder its
-    ISO week, written as found in the original layout. Dynamic partition
+    folders are the ISO year and ISO week of the run date. Dynamic partition
     overwrite replaces only the folders present in ``elements``: the same run
     date replaces its snapshot, another date adds one. NULL fields are written
     out, so every element keeps all keys.
     """
     out = (elements
            .withColumn("list", F.col("list_id"))
-           .withColumn("year", wk.calendar_year("run_date"))
+           .withColumn("year", wk.iso_year("run_date"))
            .withColumn("week", F.lpad(wk.iso_week("run_date").cast("string"), 2, "0"))
            .withColumn("run", F.date_format("run_date", "yyyy-MM-dd"))
            .select("book", "reviews", "list", "year", "week", "run"))
@@ -109,13 +108,6 @@ def read_landed_snapshots(spark: SparkSession, root: str) -> DataFrame:
         "book", "reviews")
 
 
-def snapshot_key(list_id, run_date):
-    """The key of a stored snapshot, filed the way the original layout files it."""
-    return F.format_string(keys.SNAPSHOT_KEY_FORMAT, F.col(list_id) if isinstance(list_id, str)
-                           else list_id, wk.calendar_year(run_date), wk.iso_week(run_date),
-                           F.date_format(run_date, "yyyy-MM-dd"))
-
-
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Append rejected elements, with their reason, to the quarantine table."""
     rejects.write.mode("append").parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwatch import schemas
 from shelfwatch.sources.tables import read_table_or_empty
@@ -40,6 +41,13 @@ class GoldStore:
         """Ranking rows of runs that have a runs row."""
         return self.raw(name).join(self.runs().select("run_id"), "run_id", "left_semi")
 
+    def clear_run(self, run_id: int) -> None:
+        """Empty a run's partitions of both rankings, which an earlier failure may have left."""
+        for name in (BOOKS, GENRES):
+            schema = T.StructType([f for f in schemas.TABLES[name].fields if f.name != "run_id"])
+            (self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path(name)}/run_id={run_id}"))
+
     def write_rankings(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions of the runs present in ``rows``."""
         cols = [f.name for f in schemas.TABLES[name].fields]

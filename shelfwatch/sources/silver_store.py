@@ -23,8 +23,8 @@ ENRICHMENT_LOG = "enrichment_log"
 
 
 def by_week(df: DataFrame) -> DataFrame:
-    """Co-locate each (year, week) in one task before a write partitioned by week."""
-    return df.repartition("year", "week")
+    """Gather each (year, week) before a write partitioned by week; large weeks are split."""
+    return df.hint("rebalance", "year", "week")
 
 
 class SilverStore:
@@ -47,15 +47,15 @@ class SilverStore:
         cols = [f.name for f in schemas.BOOK_DATA.fields]
         rows.select(*cols).write.mode("append").parquet(self.path(DIMENSION))
 
-    def replace_weeks(self, facts: DataFrame) -> None:
-        """Replace the ``year=/week=`` partitions present in ``facts``; others stay.
+    def replace_weeks(self, name: str, rows: DataFrame, weeks: list[tuple[int, int]]) -> None:
+        """Replace the ``year=/week=`` partitions of ``weeks`` in table ``name``; others stay.
 
-        Rows are hash-partitioned by week first, so each week folder gets one
-        file per write instead of one per input task.
+        Weeks without rows are left empty. ``rows`` holds no other weeks.
         """
-        (by_week(facts.select("id", "list_id", "year", "week")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "week").parquet(self.path(FACTS)))
+        for year, week in weeks:
+            (rows.where(F.lit(False)).drop("year", "week").coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path(name)}/year={year}/week={week}"))
+        by_week(rows).write.mode("append").partitionBy("year", "week").parquet(self.path(name))
 
     def replace_all(self, dimension: DataFrame, facts: DataFrame) -> None:
         """Rewrite both tables (a rebuild)."""

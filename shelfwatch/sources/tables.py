@@ -20,7 +20,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     query does not use right at the Parquet scan.
     """
     schema = schemas.TABLES.get(name)
-    df = spark.read.parquet(table_path(root, name))
+    try:
+        df = spark.read.parquet(table_path(root, name))
+    except AnalysisException as err:
+        # a partitioned table whose rows were all removed has no file to take types from
+        if schema is None or "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -17,7 +17,7 @@ from shelfwatch.operators import enrich
 from shelfwatch.operators import snapshots as snap
 from shelfwatch.plans.pipelines import load_weeks
 from shelfwatch.sources.silver_store import SilverStore
-from shelfwatch.streaming.landing import landing_stream, run_available, write_batch_state
+from shelfwatch.streaming.landing import landing_stream, read_state, run_available, write_batch_state
 
 
 def incremental_ingest(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -54,6 +54,6 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, work_dir: str,
 
     run_available(landing_stream(spark, landing_dir, max_files_per_trigger), f"{root}/checkpoint",
                   handle, "incremental_ingest")
-    touched_all = spark.read.parquet(touched_path).select("year", "week").distinct()
+    touched_all = read_state(spark, touched_path, "year int, week int").select("year", "week").distinct()
     return (store.facts().join(touched_all, ["year", "week"], "left_semi")
             .select("id", "year", "week", "list_id"))

@@ -138,7 +138,8 @@ _REJECT_STATE = "landed_day date, elements long, empty_elements long, missing_id
 
 def reject_partials(batch: DataFrame) -> DataFrame:
     """A batch's elements and rejects per UTC landing day."""
-    return (batch.groupBy(F.to_date("landed_at").alias("landed_day"))
+    return (batch.groupBy(F.date_from_unix_date(
+        F.floor(F.unix_seconds("landed_at") / 86400).cast("int")).alias("landed_day"))
             .agg(F.count(F.lit(1)).alias("elements"),
                  F.count_if(F.col("book").isNull()).alias("empty_elements"),
                  F.count_if(F.col("book").isNotNull() & F.col("book.id").isNull())

@@ -187,7 +187,7 @@ def test_shelf_links_follow_genre_labels(spark):
 @pytest.mark.parametrize("name", ["VALID_BOOK_URLS_SQL", "CRAWL_STATUS_REPORT_SQL"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_crawl_jobs_match_sql(spark, name, folder, sf001, odd):
-    from conftest import assert_same_rows
+    from table_checks import assert_same_rows
     from shelfwatch.plans import crawl
     tables = sf001 if folder == "sf0.01" else odd
     job = getattr(crawl, name[:-4].lower())

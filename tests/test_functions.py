@@ -49,7 +49,7 @@ def python_likes(label):
     """A plain statement of the like-count rule, for comparison."""
     if label is None:
         return None
-    body = label.replace("likes", "").strip(" ")
+    body = label.replace("likes", "").strip()
     try:
         if "," in body:
             return int(body.replace(",", ""))
@@ -105,4 +105,10 @@ def test_week_membership_is_exact_for_short_and_long_lists(spark):
         assert got == sorted(chosen)
     plan = rows.where(wk.in_weeks("year", "week", grid[:120]))._jdf.queryExecution() \
         .optimizedPlan().toString()
-    assert " OR " not in plan.upper()
+    assert plan.upper().count(" OR ") <= 3  # one range per year
+
+
+def test_long_week_lists_reject_impossible_weeks(spark):
+    rows = spark.createDataFrame([(2024, 152), (2025, 52), (2025, 1)], "year int, week int")
+    weeks = [(2025, w) for w in range(2, 53)]
+    assert [tuple(r) for r in rows.where(wk.in_weeks("year", "week", weeks)).collect()] == [(2025, 52)]

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from shelfwatch.operators import gold as gold_ops
 from shelfwatch.plans import gold as jobs
 from shelfwatch.sources.gold_store import BOOKS, GENRES, GoldStore

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from shelfwatch import schemas
 from shelfwatch.operators import enrich
 from shelfwatch.plans import pipelines as jobs
@@ -111,12 +111,12 @@ def test_reviews_text_skips_reviews_without_likes(spark):
     assert got == ["(3 likes) a", "", ""]
 
 
-def test_word_cap_and_prompt_content(spark):
+def test_replies_are_kept_whole_and_prompts_end_with_the_reviews(spark):
     seen = []
     elements = sample(spark)
     books = enrich.representative_elements(elements.where(F.col("book.id") == 4))
-    out = enrich.enrich_books(books, lambda p: "uno dos tres cuatro", max_words=2).collect()
-    assert out[0].ai_reviews_summary == "uno dos"
+    out = enrich.enrich_books(books, lambda p: "uno dos tres cuatro").collect()
+    assert out[0].ai_reviews_summary == "uno dos tres cuatro"
     prompts = books.select(enrich.summary_prompt("reviews").alias("p")).collect()
     seen.append(prompts[0].p)
     assert seen[0].endswith("(2 likes) y")
@@ -195,3 +195,12 @@ def test_calendar_year_basis_files_the_new_year_week_under_the_old_year(spark):
            with_run_week(df, year_basis="calendar").orderBy("file_key").collect()]
     assert iso == [(2026, 1), (2026, 2)]
     assert cal == [(2025, 1), (2026, 2)]
+
+
+def test_a_reload_clears_what_the_week_no_longer_has(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path / "silver"))
+    kept = spark.createDataFrame([(1, 7, 2026, 45)], "id long, list_id long, year int, week int")
+    store.replace_weeks("book_appearances", kept, [(2026, 45)])
+    assert store.facts().count() == 1
+    store.replace_weeks("book_appearances", kept.where("id = 0"), [(2026, 45)])
+    assert store.facts().count() == 0

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from table_checks import assert_same_rows, duckdb_rows
 from shelfwatch.operators import rankings as ops
 from shelfwatch.plans import rankings as jobs
 from shelfwatch.plans.sql import window_rows_cte

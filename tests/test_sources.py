@@ -73,7 +73,7 @@ def test_snapshot_round_trip_and_same_date_replaces(spark, tmp_path):
                            .withColumn("run_date", F.lit(date(2025, 1, 2))), root)
     got = sorted((r.file_key, r.book.id, r.book.title) for r in
                  bronze.read_landed_snapshots(spark, root).collect())
-    assert got == [("1bronze/list=5/year=2024/week=01/2024-12-30.json", 2, "Café"),
+    assert got == [("1bronze/list=5/year=2025/week=01/2024-12-30.json", 2, "Café"),
                    ("1bronze/list=5/year=2025/week=01/2025-01-02.json", 1, "T")]
 
 
