@@ -52,10 +52,12 @@ class SilverStore:
 
         Weeks without rows are left empty. ``rows`` holds no other weeks.
         """
-        for year, week in weeks:
+        filled = {(r.year, r.week) for r in rows.select("year", "week").distinct().collect()}
+        for year, week in sorted(set(weeks) - filled):
             (rows.where(F.lit(False)).drop("year", "week").coalesce(1).write.mode("overwrite")
              .parquet(f"{self.path(name)}/year={year}/week={week}"))
-        by_week(rows).write.mode("append").partitionBy("year", "week").parquet(self.path(name))
+        (by_week(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "week").parquet(self.path(name)))
 
     def replace_all(self, dimension: DataFrame, facts: DataFrame) -> None:
         """Rewrite both tables (a rebuild)."""
