@@ -24,7 +24,7 @@ from shelfwatch.plans.gold import publish_rankings
 from shelfwatch.session import scratch_path
 from shelfwatch.sources import bronze
 from shelfwatch.sources.gold_store import GoldStore
-from shelfwatch.sources.silver_store import FACTS, REJECTS, SilverStore
+from shelfwatch.sources.silver_store import FACTS, REJECTS, SilverStore, by_week
 from shelfwatch.sources.tables import read_table, read_table_or_empty
 
 
@@ -82,11 +82,24 @@ def bronze_to_silver(spark: SparkSession, elements: DataFrame, store: SilverStor
             .select("id", "year", "week", "list_id"))
 
 
+def load_snapshot_files(spark: SparkSession, root: str, store: SilverStore, year: int,
+                        week: int, model: enrich.Model) -> DataFrame:
+    """Load ISO week (year, week) from snapshot files in their original layout.
+
+    ``root`` holds ``list=/year=/week=`` folders with one indented JSON array
+    per file. Returns that week's facts as stored after the load.
+    """
+    elements = bronze.read_original_week(spark, root, year, week)
+    return bronze_to_silver(spark, elements, store, year, week, model)
+
+
 def backfill(spark: SparkSession, elements: DataFrame, store: SilverStore,
              first: tuple[int, int], last: tuple[int, int], model: enrich.Model) -> DataFrame:
     """Load every ISO week from ``first`` to ``last`` in order, one load per week.
 
-    Returns one row per week of the range, weeks without elements included:
+    The range is read from ``elements`` once and kept by run week, so each load
+    opens only its own week. Returns one row per week of the range, weeks
+    without elements included:
     elements, rejects, distinct (id, list_id) facts, and new books, that is
     ids first seen in the range that week and unknown to the dimension before
     the backfill started.
@@ -94,9 +107,13 @@ def backfill(spark: SparkSession, elements: DataFrame, store: SilverStore,
     weeks = iso_weeks_between(first, last)
     known_before = store.dimension().where(F.col("id").isNotNull()).select("id").distinct()
     known_before = known_before.checkpoint(eager=True)
+    in_range, stage = week_elements(elements, weeks), scratch_path(spark, "backfill")
+    by_week(in_range).write.partitionBy("year", "week").parquet(stage)
+    kept = spark.read.schema(in_range.schema).parquet(stage)
     for y, w in weeks:
-        load_weeks(spark, elements, store, [(y, w)], model)
-    return backfill_report(spark, elements, known_before, weeks)
+        load_weeks(spark, kept.where((F.col("year") == y) & (F.col("week") == w)), store,
+                   [(y, w)], model)
+    return backfill_report(spark, kept, known_before, weeks)
 
 
 def backfill_report(spark: SparkSession, elements: DataFrame, known_before: DataFrame,

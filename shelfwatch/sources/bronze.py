@@ -37,7 +37,7 @@ def read_snapshot_files(spark: SparkSession, path: str, multi_line: bool = False
     NULL book or id, not by a corrupt-record column. Folder names become
     ``list``, ``year`` and ``week`` columns through partition discovery, which
     reads ``week=05`` and ``week=5`` alike as 5; ``file_key`` is the path
-    relative to ``path``.
+    relative to ``path`` and ``landed_at`` the file's modification time.
     """
     df = (spark.read.schema(schemas.SNAPSHOT_ELEMENT)
           .option("multiLine", multi_line)
@@ -46,7 +46,9 @@ def read_snapshot_files(spark: SparkSession, path: str, multi_line: bool = False
           .option("recursiveFileLookup", False)
           .json(path))
     root = path.rstrip("/") + "/"
-    return df.withColumn("file_key", F.replace(F.input_file_name(), F.lit(_uri(root)), F.lit("")))
+    return df.select(
+        "*", F.replace(F.col("_metadata.file_path"), F.lit(_uri(root)), F.lit("")).alias("file_key"),
+        F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
 def _uri(path: str) -> str:
@@ -64,6 +66,20 @@ def scan_week(spark: SparkSession, root: str, year: int, week: int,
     return df.where((F.col("year") == year) & (F.col("week") == week))
 
 
+def read_original_week(spark: SparkSession, root: str, year: int, week: int) -> DataFrame:
+    """Landed elements of the original files that can belong to ISO week (year, week).
+
+    Original files hold one indented JSON array each, and around New Year their
+    ``year=`` folder may be the calendar year. So the neighbouring years'
+    folders of the same week number are read too; the run date in ``file_key``
+    tells which elements belong to the week.
+    """
+    files = read_snapshot_files(spark, root, multi_line=True)
+    return (files.where((F.col("week") == week) & F.col("year").between(year - 1, year + 1))
+            .select("file_key", F.col("list").cast("long").alias("list_id"), "landed_at",
+                    "book", "reviews"))
+
+
 def write_snapshots(elements: DataFrame, root: str) -> None:
     """Write snapshot elements under ``list=/year=/week=/run=`` folders.
 

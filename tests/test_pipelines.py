@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -137,6 +138,28 @@ def test_backfill_reports_each_week(spark, tmp_path):
     assert store.dimension().count() == 3
 
 
+def test_original_snapshot_files_load_into_silver(spark, tmp_path):
+    # Made-up files of one indented array each; the last two are filed under their calendar year.
+    def element(i):
+        return {"book": book(i, f"T{i}"), "reviews": [{"text": "good", "likes": 3}]}
+    files = {"list=7/year=2026/week=45/2026-11-02.json": [element(1), {}],
+             "list=8/year=2026/week=45/2026-11-04.json": [element(1), element(2)],
+             "list=7/year=2025/week=01/2025-12-29.json": [element(3)],
+             "list=7/year=2024/week=1/2024-12-30.json": [element(4)]}
+    for name, content in files.items():
+        path = tmp_path / "bronze" / name
+        path.parent.mkdir(parents=True)
+        path.write_text(json.dumps(content, indent=2), encoding="utf-8")
+    store, root = SilverStore(spark, str(tmp_path / "silver")), str(tmp_path / "bronze")
+    model = enrich.offline_digest_model
+    facts = jobs.load_snapshot_files(spark, root, store, 2026, 45, model)
+    assert sorted((r.id, r.list_id) for r in facts.collect()) == [(1, 7), (1, 8), (2, 8)]
+    assert sorted((r.id, r.title) for r in store.dimension().collect()) == [(1, "T1"), (2, "T2")]
+    assert [r.reason for r in store.side("rejected_elements").collect()] == ["empty_element"]
+    facts = jobs.load_snapshot_files(spark, root, store, 2026, 1, model)
+    assert [(r.id, r.list_id) for r in facts.collect()] == [(3, 7)]
+
+
 def test_rebuild_keeps_first_appearance(spark, tmp_path):
     store = SilverStore(spark, str(tmp_path / "silver"))
     got = {r.id: r for r in jobs.rebuild(spark, sample(spark), store,
