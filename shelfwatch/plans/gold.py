@@ -337,6 +337,17 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, as_of: date = P.DEFAULT
                             read_table(spark, tables_dir, RUNS), store, as_of, weeks)
 
 
+def catalog_to_gold(spark: SparkSession, database: str, target_dir: str,
+                    as_of: date = P.DEFAULT_AS_OF, weeks: int = P.DEFAULT_WEEKS) -> DataFrame:
+    """Rank the Silver tables registered under ``database`` and publish a new Gold run.
+
+    Run ids continue after the largest one in ``target_dir``.
+    """
+    store = GoldStore(spark, target_dir)
+    return publish_rankings(spark, spark.table(f"{database}.book_appearances"),
+                            spark.table(f"{database}.book_data"), store.runs(), store, as_of, weeks)
+
+
 SILVER_TO_GOLD_SQL = (
     f"WITH b AS ({TOP_BOOKS_SQL}), g AS ({TOP_GENRES_SQL}) "
     "SELECT (SELECT COALESCE(MAX(run_id), 0) + 1 FROM ranking_runs) AS run_id, "

@@ -61,6 +61,17 @@ def test_publish_appends_run_and_hides_unfinished_runs(spark, sf001, tmp_path):
     assert store.published(GENRES).count() == 40
 
 
+def test_ranking_registered_tables_equals_ranking_their_folder(spark, sf0001, tmp_path):
+    jobs.register_catalog(spark, sf0001, "ranked_silver", str(tmp_path / "catalog"))
+    by_name = jobs.catalog_to_gold(spark, "ranked_silver", str(tmp_path / "by-name")).first()
+    jobs.silver_to_gold(spark, sf0001, target_dir=str(tmp_path / "by-path"))
+    assert by_name.run_id == 1 and by_name.books > 0
+    one, two = ([tuple(r) for r in GoldStore(spark, str(tmp_path / x)).published(BOOKS)
+                 .select("rank", "id", "title", "appearances").orderBy("rank").collect()]
+                for x in ("by-name", "by-path"))
+    assert one == two
+
+
 def test_empty_window_publishes_nothing(spark, sf001, tmp_path):
     target = str(tmp_path / "gold")
     assert jobs.silver_to_gold(spark, sf001, date(2019, 1, 7), 5, target).count() == 0
