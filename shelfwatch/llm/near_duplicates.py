@@ -178,12 +178,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
     copies = (sketched.join(texts.select("copy_a", "copy_b", "id"), ["copy_a", "copy_b"])
               .where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
 
-    # pivots of each sketch, and of each sketch with the next one, which parts crowded sketches
-    spots = (texts.select("id", "sketches", F.posexplode("sketches").alias("k", "value"))
-             .withColumn("more", F.get("sketches", (F.col("k") + 1) % count))
-             .select("id", F.explode(F.array(
-                 F.struct("k", "value", F.lit(0).cast("long").alias("more")),
-                 F.struct((F.col("k") + count).alias("k"), "value", "more"))).alias("spot")))
+    # a spot is a sketch, or a sketch with the next one, which parts crowded sketches; 64 bits each
+    spots = texts.select("id", F.explode(F.flatten(F.transform("sketches", lambda value, k: F.array(
+        value, F.xxhash64(value, F.get("sketches", (k + 1) % count)))))).alias("spot"))
     pivots = (spots.groupBy("spot").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
               .where("pivot < last").drop("last"))
     pairs = staged(spots.join(pivots, "spot").where("id <> pivot").select("id", "pivot").distinct(), "pairs")
