@@ -348,6 +348,24 @@ def catalog_to_gold(spark: SparkSession, database: str, target_dir: str,
                             spark.table(f"{database}.book_data"), store.runs(), store, as_of, weeks)
 
 
+def rank_catalog_tables(spark: SparkSession, database: str, store: GoldStore,
+                        as_of: date = P.DEFAULT_AS_OF, weeks: int = P.DEFAULT_WEEKS,
+                        k_books: int = P.TOP_BOOKS, k_genres: int = P.TOP_GENRES) -> DataFrame:
+    """Rank the Silver tables registered under ``database``, publish the run in
+    ``store`` and return its stored ranking rows (none if nothing was ranked)."""
+    run = publish_rankings(spark, spark.table(f"{database}.book_appearances"),
+                           spark.table(f"{database}.book_data"), store.runs(), store, as_of, weeks,
+                           k_books, k_genres).first()
+    new = F.col("run_id") == (run.run_id if run else None)
+    none = F.lit(None)
+    books = store.published(BOOKS).where(new).select(
+        "run_id", F.lit("book").alias("kind"), "rank", "id", "title",
+        none.cast("string").alias("genre"), F.col("appearances").alias("count"))
+    return books.unionByName(store.published(GENRES).where(new).select(
+        "run_id", F.lit("genre").alias("kind"), "rank", none.cast("long").alias("id"),
+        none.cast("string").alias("title"), "genre", F.col("books").alias("count")))
+
+
 SILVER_TO_GOLD_SQL = (
     f"WITH b AS ({TOP_BOOKS_SQL}), g AS ({TOP_GENRES_SQL}) "
     "SELECT (SELECT COALESCE(MAX(run_id), 0) + 1 FROM ranking_runs) AS run_id, "

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import weeks as wk
-from shelfwatch.operators import enrich
+from shelfwatch.operators import dimension, enrich
 from shelfwatch.operators import extract as ex
 from shelfwatch.operators import snapshots as snap
 from shelfwatch.plans import params as P
@@ -93,6 +93,23 @@ def load_snapshot_files(spark: SparkSession, root: str, store: SilverStore, year
     return bronze_to_silver(spark, elements, store, year, week, model)
 
 
+def load_snapshot_archive(spark: SparkSession, root: str, store: SilverStore,
+                          model: enrich.Model) -> DataFrame:
+    """Load every original snapshot file below ``root``, be it one week or many.
+
+    The file name's date tells a file's ISO week. Returns the loaded weeks'
+    facts as stored after the load.
+    """
+    stage = scratch_path(spark, "snapshot-files")
+    files = bronze.read_original_archive(spark, root)
+    files.write.parquet(stage)
+    elements = spark.read.schema(files.schema).parquet(stage)
+    weeks = [(r.year, r.week) for r in snap.with_run_week(elements).where("year IS NOT NULL")
+             .select("year", "week").distinct().collect()]
+    load_weeks(spark, elements, store, weeks, model)
+    return store.facts().where(wk.in_weeks("year", "week", weeks)).select("id", "year", "week", "list_id")
+
+
 def backfill(spark: SparkSession, elements: DataFrame, store: SilverStore,
              first: tuple[int, int], last: tuple[int, int], model: enrich.Model) -> DataFrame:
     """Load every ISO week from ``first`` to ``last`` in order, one load per week.
@@ -282,6 +299,46 @@ REBUILD_SILVER_SQL = (
     "b.date AS pub_date, b.genres AS genres FROM r")
 
 
+# --- repairs ----------------------------------------------------------------------
+
+def _copied(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written apart, so that the tables it was read from can be replaced."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def repair_silver(store: SilverStore) -> DataFrame:
+    """Replace both Silver tables by one row per book and per appearance.
+
+    Generated texts are kept, none is generated. Returns the repaired dimension.
+    """
+    facts = store.facts().where(F.col("id").isNotNull()).select("id", "list_id", "year", "week").distinct()
+    store.replace_all(_copied(dimension.merged_books(store.dimension()), "merged-books"),
+                      _copied(facts, "distinct-facts"))
+    return store.dimension()
+
+
+def redo_enrichment(store: SilverStore, records: DataFrame, model: enrich.Model) -> DataFrame:
+    """Generate the texts that stored books lack although ``records`` has material.
+
+    The model is called once per id and reason. A reply replaces the fallback
+    in all rows of its id; after a failed call the fallback stays for the next run.
+    """
+    prompts = _copied(dimension.redo_prompts(store.dimension(), records), "redo-prompts")
+    replies = None
+    for reason, (_, fallback) in dimension.REDO_TEXTS.items():
+        asked = prompts.where(F.col("reason") == reason)
+        called = enrich.call_model(asked.select("id", F.col("prompt").alias("text")), model,
+                                   [("text", fallback)])
+        part = called.select("id", F.lit(reason).alias("reason"), F.col("text_status").alias("status"),
+                             F.col("text_reply").alias("text"))
+        replies = part if replies is None else replies.unionByName(part)
+    replies = _copied(replies, "redo-replies")
+    store.replace_dimension(_copied(dimension.with_new_texts(store.dimension(), replies), "redone-books"))
+    return prompts.join(replies, ["id", "reason"]).select("id", "reason", "rows", "status", "text")
+
+
 # --- collection and the weekly run ------------------------------------------------
 
 def list_id_of(list_url) -> F.Column:

@@ -80,6 +80,21 @@ def read_original_week(spark: SparkSession, root: str, year: int, week: int) ->
                     "book", "reviews"))
 
 
+def read_original_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Landed elements of all original files below ``root``, however its folders are nested.
+
+    ``list_id`` comes from the path's ``list=`` folder. A broken file gives one
+    element without book.
+    """
+    df = (spark.read.schema(schemas.SNAPSHOT_ELEMENT).option("multiLine", True)
+          .option("mode", "PERMISSIVE").option("allowUnquotedControlChars", True)
+          .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").json(root))
+    path = F.col("_metadata.file_path")
+    return df.select(
+        path.alias("file_key"), F.regexp_extract(path, r"/list=(\d+)/", 1).try_cast("long").alias("list_id"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), "book", "reviews")
+
+
 def write_snapshots(elements: DataFrame, root: str) -> None:
     """Write snapshot elements under ``list=/year=/week=/run=`` folders.
 

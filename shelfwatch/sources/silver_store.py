@@ -61,11 +61,15 @@ class SilverStore:
 
     def replace_all(self, dimension: DataFrame, facts: DataFrame) -> None:
         """Rewrite both tables (a rebuild)."""
-        cols = [f.name for f in schemas.BOOK_DATA.fields]
-        dimension.select(*cols).write.mode("overwrite").parquet(self.path(DIMENSION))
+        self.replace_dimension(dimension)
         (by_week(facts.select("id", "list_id", "year", "week")).write.mode("overwrite")
          .partitionBy("year", "week").parquet(self.path(FACTS)))
 
+    def replace_dimension(self, dimension: DataFrame) -> None:
+        """Rewrite the dimension, from rows that are not read from it."""
+        cols = [f.name for f in schemas.BOOK_DATA.fields]
+        dimension.select(*cols).write.mode("overwrite").parquet(self.path(DIMENSION))
+
     def new_enrichment_batch(self) -> str:
         """A fresh folder of the enrichment log for one load's model replies."""
         return f"{self.path(ENRICHMENT_LOG)}/batch={uuid.uuid4().hex}"
