@@ -139,7 +139,7 @@ def _same_group(edges: DataFrame) -> DataFrame:
             out = out.unionByName(low.select("a", F.col("low").alias("b")))
         return out.where("a <> b").distinct()
 
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
