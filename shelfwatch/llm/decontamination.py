@@ -1,8 +1,11 @@
 """Find benchmark items in documents, also edited ones.
 
-Word triples of the items that are rare in the documents are the seeds that
-bring a document and an item together; a Smith-Waterman alignment of the item
-with the words around the seeds then decides. Items are handled in blocks of a
+Every word triple of an item is a seed that brings a document and the item
+together, so an edited copy is found by any three words in a row that it kept.
+A common phrase brings many together that have little else in common; those
+are told apart by counting shared words, which no copy can fail. A
+Smith-Waterman alignment of the item with the words around the seeds then
+decides. Items are handled in blocks of a
 bounded number of words, so what each task holds does not grow with the
 benchmark, and documents are read where they lie and never shuffled.
 """
@@ -23,13 +26,15 @@ from shelfwatch.sources.tables import table_path
 
 SEED_WORDS = 3
 FILTER_BITS = 22
+WORD_BITS = 16
 
 
 class Items(NamedTuple):
     """A block of items: their words, and their seeds in ascending order."""
 
     ids: list[int]
-    words: list[np.ndarray]
+    words: np.ndarray  # of all items, one after the other
+    bounds: np.ndarray  # where each item's words begin, and the end
     seeds: np.ndarray
     owners: np.ndarray  # index of the item of each seed
     filter: np.ndarray  # by the first bits of a seed: whether there may be one
@@ -39,17 +44,11 @@ def item_block(ids: list[int], texts: list[str]) -> Items:
     """Prepare items; those of fewer than ``SEED_WORDS`` words have no seeds and are never found."""
     words = find_words(pa.array(texts, pa.string()))
     seeds, first = windows(words.row, words.hash, SEED_WORDS)
-    owners = words.row[first]
-    return with_seeds(Items(ids, np.split(words.hash, np.searchsorted(words.row, np.arange(1, len(ids)))),
-                            seeds, owners, np.zeros(0)), np.ones(len(seeds), dtype=bool))
-
-
-def with_seeds(items: Items, keep: np.ndarray) -> Items:
-    seeds, owners = items.seeds[keep], items.owners[keep]
     order = np.argsort(seeds, kind="stable")
     table = np.zeros(1 << FILTER_BITS, dtype=bool)
     table[seeds >> np.uint64(64 - FILTER_BITS)] = True
-    return items._replace(seeds=seeds[order], owners=owners[order], filter=table)
+    return Items(ids, words.hash, np.searchsorted(words.row, np.arange(len(ids) + 1)),
+                 seeds[order], words.row[first][order], table)
 
 
 def seed_hits(items: Items, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,32 +75,53 @@ def local_alignment(item: np.ndarray, text: np.ndarray, miss: float = 0.5, gap:
     return best / len(item)
 
 
+def sharing(items: Items, owners: np.ndarray, text: np.ndarray, least: float) -> np.ndarray:
+    """Those of ``owners`` that have at least ``least`` of their words in ``text``, or seem to.
+
+    Words are compared by some bits of their hashes, so none is missed.
+    """
+    low, size = items.bounds[owners], np.diff(items.bounds)[owners]
+    ends = np.cumsum(size)
+    known = np.zeros(1 << WORD_BITS, dtype=bool)
+    known[text >> np.uint64(64 - WORD_BITS)] = True
+    at = np.arange(ends[-1]) + np.repeat(low - ends + size, size)
+    shared = np.add.reduceat(known[items.words[at] >> np.uint64(64 - WORD_BITS)], ends - size, dtype=np.int64)
+    return owners[shared >= least * size]
+
+
 def find_items(items: Items, texts: pa.Array, least: float) -> list[tuple[int, int, float]]:
     """All ``(row, item index, score)`` of at least ``least``, the best score of each pair."""
     words = find_words(texts)
     grams, first = windows(words.row, words.hash, SEED_WORDS)
-    hit, at = seed_hits(items, grams)
-    spots: dict[tuple[int, int], list[int]] = {}
-    for position, i in zip(first[hit].tolist(), at.tolist()):
-        seed = items.seeds[i]
-        while i < len(items.seeds) and items.seeds[i] == seed:
-            spots.setdefault((int(words.row[position]), int(items.owners[i])), []).append(position)
-            i += 1
-    out = []
+    hit, low = seed_hits(items, grams)
+    high = np.searchsorted(items.seeds, grams[hit], side="right")
+    position = first[hit]
     bounds = np.searchsorted(words.row, np.arange(len(texts) + 1))
-    for (row, owner), positions in spots.items():
-        item, best, done = items.words[owner], 0.0, -1
-        reach = math.ceil(len(item) * (1 + 2 * (1 - least)))
-        for position in positions:
-            if position < done:
-                continue
-            low, high = max(position - reach, bounds[row]), min(position + 2 * reach, bounds[row + 1])
-            done = position + reach
-            text = words.hash[low:high]
-            if np.isin(item, text).sum() >= least * len(item):
-                best = max(best, local_alignment(item, text))
-        if best >= least:
-            out.append((row, owner, best))
+    of_row = np.searchsorted(position, bounds)
+    out = []
+    for row in np.flatnonzero(np.diff(of_row)).tolist():
+        part = slice(of_row[row], of_row[row + 1])
+        spots: dict[tuple[int, int], list[int]] = {}  # by seed, which may have many owners
+        for seed, where in zip(zip(low[part].tolist(), high[part].tolist()), position[part].tolist()):
+            spots.setdefault(seed, []).append(where)
+        owners = np.unique(np.concatenate([items.owners[i:j] for i, j in spots]))
+        owners = sharing(items, owners, words.hash[bounds[row]:bounds[row + 1]], least)
+        near: dict[int, set[int]] = {owner: set() for owner in owners.tolist()}
+        for (i, j), where in spots.items():
+            for owner in items.owners[i:j][np.isin(items.owners[i:j], owners)].tolist():
+                near[owner].update(where)
+        for owner, positions in near.items():
+            item, best, done = items.words[items.bounds[owner]:items.bounds[owner + 1]], 0.0, -1
+            reach = math.ceil(len(item) * (1 + 2 * (1 - least)))
+            for spot in sorted(positions):
+                if spot < done:
+                    continue
+                done = spot + reach
+                text = words.hash[max(spot - reach, bounds[row]):min(spot + 2 * reach, bounds[row + 1])]
+                if np.isin(item, text).sum() >= least * len(item):
+                    best = max(best, local_alignment(item, text))
+            if best >= least:
+                out.append((row, owner, best))
     return out
 
 
@@ -110,10 +130,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
     """``(doc_id, item_id, score)`` of every document that holds a benchmark item.
 
     ``score`` is 1 for a whole copy and falls with each exchanged, missing or
-    added word. An item's seeds are the rarer half of its word triples, as
-    counted over all documents, so common phrases bring nothing together while
-    an item that was copied very often keeps its seeds. Null texts hold nothing;
-    items of fewer than three words are never found. Equal items are all
+    added word. A copy edited so densely that no three words in a row are left
+    is not found. Null texts hold nothing; items of fewer than three words are
+    never found. Equal items are all
     reported. Extra columns are ignored. An empty table on either side gives an
     empty result.
     """
@@ -126,34 +145,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         block = item_block([r.item_id for r in rows], [r.text for r in rows])
-        every = spark.sparkContext.broadcast(block)  # bounded by block_words
+        shared = spark.sparkContext.broadcast(block)  # bounded by block_words
 
-        def count(batches: Iterator[pa.RecordBatch], every=every) -> Iterator[pa.RecordBatch]:
-            seen = np.zeros(len(every.value.seeds), dtype=np.int64)
-            for batch in pieces(batches, "text"):
-                words = find_words(batch.column("text"))
-                _, at = seed_hits(every.value, windows(words.row, words.hash, SEED_WORDS)[0])
-                np.add.at(seen, at, 1)
-            used = np.flatnonzero(seen)
-            yield pa.record_batch([pa.array(used), pa.array(seen[used])], names=["seed", "n"])
-
-        counts = np.zeros(len(block.seeds), dtype=np.int64)
-        for r in (docs.select("text").mapInArrow(count, "seed long, n long")
-                  .groupBy("seed").agg(F.sum("n").alias("n")).collect()):
-            counts[r.seed] = r.n
-        counts = counts[np.searchsorted(block.seeds, block.seeds)]  # equal seeds share the first one's count
-        rare = np.zeros(len(counts), dtype=bool)
-        for owner in range(len(block.ids)):
-            own = np.flatnonzero(block.owners == owner)
-            if len(own):
-                rare[own] = counts[own] <= np.median(counts[own])
-        seeded = spark.sparkContext.broadcast(with_seeds(block, rare))
-
-        def search(batches: Iterator[pa.RecordBatch], seeded=seeded) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text"):
-                found = find_items(seeded.value, batch.column("text"), least)
+                found = find_items(shared.value, batch.column("text"), least)
                 yield pa.record_batch([batch.column("doc_id").take(pa.array([r for r, _, _ in found], pa.int64())),
-                                       pa.array([seeded.value.ids[i] for _, i, _ in found], pa.int64()),
+                                       pa.array([shared.value.ids[i] for _, i, _ in found], pa.int64()),
                                        pa.array([s for _, _, s in found], pa.float64())],
                                       names=["doc_id", "item_id", "score"])
 

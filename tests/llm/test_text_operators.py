@@ -77,6 +77,16 @@ def test_items_are_found_whole_and_edited(spark):
     assert decontamination.find_leaks(docs, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("beside", [0, 1, 30])
+def test_densely_edited_items_are_found(spark, beside):
+    item = prose(21, 45).split()
+    edited = [(f"other{i}" if i % 5 == 4 else w) for i, w in enumerate(item)]
+    rows = [(1, prose(22, 60) + " " + " ".join(edited))] + [(2 + k, " ".join(item)) for k in range(beside)]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert set(got) == {d for d, _ in rows} and 0.65 < got[1] < 0.8
+
+
 def test_insults_with_other_endings_and_inserted_characters_score_high():
     rng = np.random.default_rng(3)
     bags = [(set(rng.choice(WORDS, 12)) | ({"grumblefink"} if k % 3 == 0 else set()), int(k % 3 == 0)) for k in range(300)]
