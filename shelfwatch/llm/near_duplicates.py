@@ -5,6 +5,11 @@ each labelled with how often it occurred before, and joins them in text order.
 Texts with equal sketches agree in words and in their order, so sketches
 collide by edit similarity. Documents that share a sketch are linked to one
 pivot of it, never to each other; alignment of the n-grams verifies each link.
+
+Where many texts share a long passage, a pivot is often unlike both texts of a
+real pair. Texts with such a pivot are also compared with each other, if their
+rarest n-grams meet: two texts with enough n-grams in common must share one
+that is among the rarest of both.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from shelfwatch.llm.words import find_words, mix, pieces, windows
 from shelfwatch.sources.tables import table_path
 
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
+COUNT_BITS = 20
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +130,75 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (len(a) + len(b) - common)
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def rarest(texts: pa.Array, size: int, least: float, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows, n-grams, ranks and text lengths of the n-grams that a partner of ``least`` can share first.
+
+    All texts rank their n-grams in one order, by ``counts`` and then by hash.
+    N-grams that share a count only rank less well; nothing is missed by it.
+    N-grams of a single text are left out, but keep their ranks.
+    """
+    row, grams = _shingles(texts, size)
+    if not len(row):
+        return row, grams, row, row
+    grams = _label_repeats(row, grams)
+    seen = counts[_slots(grams)]
+    order = np.lexsort((grams, seen, row))
+    lengths = np.bincount(row, minlength=len(texts))
+    rank = np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row]
+    use = (rank <= lengths[row] * (1 - least) + 1e-9) & (seen[order] > 1)
+    return row[use], grams[order][use], rank[use], lengths[row[use]]
+
+
+def _rare_pairs(texts: DataFrame, pairs: DataFrame, groups: DataFrame, size: int, least: float) -> DataFrame:
+    """``(id, pivot)`` of texts in different groups that may be alike though their pivots in ``pairs`` are not.
+
+    ``texts`` holds the text of every id in ``pairs``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in pieces(batches, "text"):
+            row, grams = _shingles(batch.column("text"), size)
+            if len(row):
+                seen += np.bincount(_slots(_label_repeats(row, grams)), minlength=len(seen))
+        used = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(used), pa.array(seen[used])], names=["slot", "n"])
+
+    named = pairs
+    for side in ("id", "pivot"):
+        named = (named.join(groups.select(F.col("doc_id").alias(side), F.col("class_id").alias(f"{side}_class")), side, "left")
+                 .withColumn(f"{side}_class", F.coalesce(f"{side}_class", side)))
+    apart = named.where("id_class <> pivot_class").select("pivot").distinct()
+    open_ids = staged(named.join(apart, "pivot", "left_semi").select(F.explode(F.array(
+        F.struct(F.col("id").alias("doc_id"), F.col("id_class").alias("class_id")),
+        F.struct(F.col("pivot").alias("doc_id"), F.col("pivot_class").alias("class_id")))).alias("x"))
+        .select("x.*").distinct(), "open-texts")
+    table = (texts.select("text").mapInArrow(count, "slot long, n long")
+             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())  # at most 2**COUNT_BITS rows
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[table.column("slot").to_numpy()] = table.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            row, grams, rank, length = rarest(batch.column("text"), size, least, shared.value)
+            at = pa.array(row)
+            yield pa.record_batch([batch.column("doc_id").take(at), batch.column("class_id").take(at),
+                                   pa.array(grams.view(np.int64)), pa.array(length - rank), pa.array(length)],
+                                  names=["doc_id", "class_id", "gram", "left", "length"])
+
+    rare = staged(texts.join(open_ids, "doc_id").select("doc_id", "class_id", "text").mapInArrow(
+        select, "doc_id long, class_id long, gram long, left long, length long"), "rare-grams")
+    # all that two texts share ranks no lower than the first n-gram they share
+    enough = F.least("a.left", "b.left") >= least / (1 + least) * (F.col("a.length") + F.col("b.length")) - 1e-6
+    return (rare.alias("a").join(rare.alias("b"), (F.col("a.gram") == F.col("b.gram"))
+                                 & (F.col("a.class_id") > F.col("b.class_id")) & enough)
+            .select(F.col("a.doc_id").alias("id"), F.col("b.doc_id").alias("pivot")).distinct())
+
+
 def _same_group(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges(a, b)`` as ``(doc_id, class_id)``, smallest id first.
 
@@ -196,11 +271,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
 
     wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("doc_id")).distinct()
     full = staged(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    verified = (pairs.join(full.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(full.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
                 .join(full.select(F.col("doc_id").alias("id"), "text"), "id")
                 .select(F.col("id").alias("a"), F.col("pivot").alias("b"), "text", "pivot_text")
                 .mapInArrow(verify, "a long, b long"))
-    groups = _same_group(copies.unionByName(verified))
+
+    groups = _same_group(copies.unionByName(verified(pairs)))
+    more = verified(_rare_pairs(full, pairs, groups, size, least))
+    groups = _same_group(groups.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).unionByName(more))
     return (sketched.select("doc_id").distinct().join(groups, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
 

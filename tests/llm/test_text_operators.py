@@ -40,6 +40,21 @@ def test_near_duplicates_join_copies_and_edited_texts(docs):
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_inside_a_large_group_of_one_template(spark):
+    rng = np.random.default_rng(8)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 100_000, n)]
+    template = word(240)
+    rows = [(i, template + word(60)) for i in range(160)]
+    for i in range(100, 160):
+        edited = list(rows[i][1])
+        for at in range(20, 300, 56):  # five words: 25 of 296 n-grams differ, similarity 0.84
+            edited[at] = "changed"
+        rows.append((i + 100, edited))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - 100 if i >= 200 else i for i, _ in rows}
+
+
 def test_banded_alignment_equals_the_full_table():
     rng = np.random.default_rng(5)
     for _ in range(200):
