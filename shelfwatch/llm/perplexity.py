@@ -1,6 +1,7 @@
 """Judge documents by simple counts and by their perplexity.
 
-Spark counts all runs of five UTF-8 bytes in all documents, by language, and
+Spark counts all runs of five UTF-8 bytes, by language, in all documents that
+pass the simple rules, and
 turns the counts into interpolated modified Kneser-Ney probabilities with
 DataFrame operations. The model is a pair of arrays sorted by n-gram hash. Its
 hash has a fixed number of bits, which bounds its size whatever the corpus.
@@ -52,11 +53,13 @@ def hash_name(lang: str) -> int:
     return int.from_bytes(lang.encode()[:8].ljust(8, b"\0"), "little") << 40 & (1 << 64) - 1
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``(lang, gram, slot, n)`` over all texts; each task sends every n-gram once."""
+def count_grams(docs: DataFrame, most_repeated: int, fewest_words: int) -> DataFrame:
+    """``(lang, gram, slot, n)`` over all texts that pass the base rules; each task sends every n-gram once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in pieces(batches, "text", 1 << 20):
+            counts = base_counts(batch.column("text"))
+            batch = batch.filter(pa.array(~fails_base(counts["n_words"], counts["n_repeat_words"], most_repeated, fewest_words)))
             langs = pc.fill_null(batch.column("lang"), "")
             for lang in pc.unique(langs).to_pylist():
                 part = batch.filter(pc.equal(langs, lang))
@@ -139,18 +142,26 @@ def base_counts(texts: pa.Array) -> dict[str, np.ndarray]:
             "n_repeat_words": np.bincount(words.row[np.cumsum(cover[:-1]) > 0], minlength=len(texts))}
 
 
-def judge(docs: DataFrame, width: float = 8.0, most_repeated: int = 20, fewest_words: int = 10) -> DataFrame:
+def fails_base(n_words, n_repeat_words, most_repeated: int, fewest_words: int):
+    """Whether texts have too few words or repeat too many; for arrays and for columns."""
+    return (n_words < fewest_words) | (100 * n_repeat_words > most_repeated * n_words)
+
+
+def judge(docs: DataFrame, width: float = 4.0, most_repeated: int = 20, fewest_words: int = 10,
+          fewest_texts: int = 10) -> DataFrame:
     """One row per document with its counts, ``log_perplexity``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``fewest_words`` words, or over ``most_repeated``
-    percent of them in a repeated window of five. The band of a language and
+    percent of them in a repeated window of five. Such texts don't count for the
+    model or the bands. The band of a language and
     length (by doubling) is the median of the logarithm of perplexity, plus and
     minus ``width`` times half the distance between its quartiles, and at least
-    0.1. A null or empty text has no words and fails. A null ``lang`` is a
+    0.1. Lengths with fewer than ``fewest_texts`` texts have the band of their
+    whole language, so a rare length doesn't set its own. A null or empty text has no words and fails. A null ``lang`` is a
     language of its own. Repeated rows are judged alike; extra columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    model = probabilities(staged(count_grams(docs), "byte-grams")).orderBy("slot").toArrow()  # at most 2**HASH_BITS rows
+    model = probabilities(staged(count_grams(docs, most_repeated, fewest_words), "byte-grams")).orderBy("slot").toArrow()  # at most 2**HASH_BITS rows
     arrays = (model.column("slot").to_numpy().astype(np.int32), model.column("logp").to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(arrays)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -172,15 +183,18 @@ def judge(docs: DataFrame, width: float = 8.0, most_repeated: int = 20, fewest_w
     scored = staged(docs.mapInArrow(score, "doc_id long, lang string, " + ", ".join(f"{x} long" for x in names)
                                     + ", log_perplexity double")
                     .withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
-                    .withColumn("base_failed", (F.col("n_words") < fewest_words)
-                                | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))), "scored")
+                    .withColumn("base_failed", fails_base(F.col("n_words"), F.col("n_repeat_words"), most_repeated, fewest_words)),
+                    "scored")
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000)
-    bands = (scored.where("NOT base_failed").groupBy("lang", "length").agg(quartiles.alias("q"))
-             .withColumn("reach", F.greatest(width * (F.col("q")[2] - F.col("q")[0]) / 2, F.lit(0.1)))
-             .select("lang", "length", (F.col("q")[1] - F.col("reach")).alias("lowest"),
-                     (F.col("q")[1] + F.col("reach")).alias("highest")))
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    return (scored.join(bands, ["lang", "length"], "left").withColumn("kept", ~F.col("base_failed") & inside)
+    passed = scored.where("NOT base_failed")
+    by_length = (passed.groupBy("lang", "length").agg(quartiles.alias("q"), F.count("*").alias("n"))
+                 .where(F.col("n") >= fewest_texts).drop("n"))
+    by_lang = passed.groupBy("lang").agg(quartiles.alias("q_lang"))
+    q = F.coalesce("q", "q_lang")
+    reach = F.greatest(width * (q[2] - q[0]) / 2, F.lit(0.1))
+    inside = F.coalesce(F.abs(F.col("log_perplexity") - q[1]) <= reach, F.lit(True))
+    return (scored.join(by_length, ["lang", "length"], "left").join(F.broadcast(by_lang), "lang", "left")
+            .withColumn("kept", ~F.col("base_failed") & inside)
             .select("doc_id", *names, "base_failed", "kept", "log_perplexity", "lang"))
 
 

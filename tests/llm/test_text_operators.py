@@ -158,6 +158,14 @@ def test_quality_of_empty_and_null_rows(spark, docs):
     assert len(got) == 10 and got[4].kept and got[5].base_failed and not got[6].kept
 
 
+def test_a_bad_text_of_a_rare_length_is_not_kept(spark):
+    # random letters, made up for the test; no other text is as long
+    letters = np.random.default_rng(6).choice(list("abcdefghijklmnopqrstuvwxyz"), (900, 6))
+    rows = [(i, prose(100 + i, 120), "en") for i in range(150)] + [(900, " ".join(map("".join, letters)), "en")]
+    got = {r.doc_id: r.kept for r in perplexity.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not got[900] and sum(got.values()) > 140
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     marked = ("<body><nav>menu</nav><article><header><h1>T &amp; t</h1></header><p>one<br>two<p class='ad'>buy<p>three"
               "<div class='comments'>me too</div></article><footer>end</footer>")
