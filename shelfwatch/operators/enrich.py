@@ -1,25 +1,23 @@
 """The model stage: Spanish review summaries and promotional descriptions.
 
 Spark chooses what to send (new books only, one element per book), builds the
-prompts with built-in expressions and skips empty inputs; the user's model is
-called inside ``mapInPandas``, once per non-empty prompt, with failures caught
-per row. The model is any callable ``prompt -> text`` that may raise.
-
-Model calls cost money and do not repeat, so jobs write the enriched rows once
-and derive everything else from that copy.
+prompts with built-in expressions and skips empty inputs. The model is any
+callable ``prompt -> text`` that may raise. Calls cost money, so replies go
+through a :class:`~shelfwatch.sources.reply_store.ReplyStore`, which never asks
+for a saved one again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import text as tx
 from shelfwatch.operators import snapshots as snap
+from shelfwatch.session import scratch_path, stored
+from shelfwatch.sources.reply_store import STATUS_OK, Model, ReplyStore
 
 # Texts stored when there is nothing to send or the call failed.
 FALLBACK_SUMMARY = "Sin reseñas"
@@ -29,9 +27,10 @@ FALLBACK_DESCRIPTION = "Sin descripción"
 SUMMARY_INSTRUCTION = "Opinión de los lectores, en español y con un máximo de 30 palabras: "
 DESCRIPTION_INSTRUCTION = "Texto promocional del libro, en español y con un máximo de 50 palabras: "
 
-STATUS_OK, STATUS_EMPTY, STATUS_ERROR = "ok", "empty", "error"
+FALLBACKS = {"summary": FALLBACK_SUMMARY, "description": FALLBACK_DESCRIPTION}
 
-Model = Callable[[str], str]
+# What stands before the genres and before the description in a prompt.
+GENRES_LABEL, DESCRIPTION_LABEL = "[géneros] ", " [descripción] "
 
 
 def offline_digest_model(prompt: str) -> str:
@@ -50,18 +49,13 @@ def representative_elements(elements: DataFrame) -> DataFrame:
     ``elements`` are snapshot records; the choice is an aggregate with partial
     aggregation, so a book present in every list keeps one candidate per task.
     """
-    good = snap.with_run_week(elements.where(snap.is_good())).select(
-        F.col("book.id").alias("id"), "run_date", "landed_at", "file_key", "book", "reviews")
-    # Elements still tied (a link listed twice in one file) are told apart by
-    # rating and title, so the choice does not depend on row order.
-    order = F.struct("run_date", "landed_at", "file_key",
-                     F.coalesce("book.rating", F.lit(-1.0)), F.coalesce("book.title", F.lit("")))
-    chosen = F.min_by(F.struct("run_date", "landed_at", "file_key", "book", "reviews"), order)
-    return (good.groupBy("id").agg(chosen.alias("_e"))
-            .select("id", F.col("_e.run_date").alias("first_seen"),
-                    F.col("_e.landed_at").alias("landed_at"),
-                    F.col("_e.file_key").alias("file_key"),
-                    F.col("_e.book").alias("book"), F.col("_e.reviews").alias("reviews")))
+    good = snap.with_run_week(elements.where(snap.is_good()))
+    first = F.min(F.struct("run_date", "landed_at", "file_key", "book.rating", "book.title", "book.author",
+                           "book.date", "book.genres", "book.description", "reviews"))
+    book = F.struct("id", *[f"first.{name}" for name in snap.BOOK_FIELDS if name != "id"])
+    return (good.groupBy(F.col("book.id").alias("id")).agg(first.alias("first"))
+            .select("id", F.col("first.run_date").alias("first_seen"), "first.landed_at", "first.file_key",
+                    book.alias("book"), "first.reviews"))
 
 
 def summary_prompt(reviews) -> Column:
@@ -72,7 +66,7 @@ def summary_prompt(reviews) -> Column:
 
 def description_input(genres, description) -> Column:
     """Labelled genres and description (a NULL description renders as empty)."""
-    return F.concat(F.lit("Géneros: "), tx.genres_text(genres), F.lit(" | Descripción: "),
+    return F.concat(F.lit(GENRES_LABEL), tx.genres_text(genres), F.lit(DESCRIPTION_LABEL),
                     F.coalesce(description if isinstance(description, Column)
                                else F.col(description), F.lit("")))
 
@@ -86,67 +80,46 @@ def description_prompt(genres, description) -> Column:
                   F.concat(F.lit(DESCRIPTION_INSTRUCTION), description_input(genres, description)))
 
 
-def call_model(prompts: DataFrame, model: Model, columns: list[tuple[str, str]]) -> DataFrame:
-    """Call ``model`` for every non-NULL prompt column, once per row.
+def text_requests(books: DataFrame) -> DataFrame:
+    """Both texts to ask for, ``(id, kind, prompt)``, for each row of ``books``."""
+    prompt = lambda kind, text: F.struct(F.lit(kind).alias("kind"), text.alias("prompt"))
+    both = F.array(prompt("summary", summary_prompt("reviews")),
+                   prompt("description", description_prompt(F.col("book.genres"), F.col("book.description"))))
+    return books.select("id", F.explode(both).alias("request")).select("id", "request.*")
 
-    ``columns`` pairs each prompt column with the fallback text used when the
-    prompt is NULL (status ``empty``) or the call fails (status ``error``).
-    Output: ``id`` plus ``<prompt>_reply`` and ``<prompt>_status`` per column.
-    The model object is shipped to each task once; nothing is batched across
-    rows, so one failure touches one row only.
-    """
-    out_fields = ["id long"]
-    for name, _ in columns:
-        out_fields += [f"{name}_reply string", f"{name}_status string"]
-    schema = ", ".join(out_fields)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"id": pdf["id"].tolist()}
-            for name, fallback in columns:
-                replies, statuses = [], []
-                for prompt in pdf[name].tolist():
-                    if prompt is None or (isinstance(prompt, float) and pd.isna(prompt)):
-                        replies.append(fallback)
-                        statuses.append(STATUS_EMPTY)
-                        continue
-                    try:
-                        reply = model(prompt)
-                        if reply is None:
-                            raise ValueError("model returned nothing")
-                        replies.append(str(reply))
-                        statuses.append(STATUS_OK)
-                    except Exception:
-                        replies.append(fallback)
-                        statuses.append(STATUS_ERROR)
-                out[f"{name}_reply"] = replies
-                out[f"{name}_status"] = statuses
-            yield pd.DataFrame(out)
-
-    return prompts.select("id", *[name for name, _ in columns]).mapInPandas(run, schema)
-
-
-def enrich_books(books: DataFrame, model: Model, partitions: int | None = None) -> DataFrame:
+
+def enrich_books(books: DataFrame, model: Model, replies: ReplyStore | None = None) -> DataFrame:
     """Add generated texts to one row per book.
 
     ``books`` has ``id``, ``book`` (struct) and ``reviews``. Adds
     ``ai_reviews_summary``, ``summary_status``, ``ai_description`` and
-    ``description_status``. ``partitions`` sets how many tasks call the model
-    at once.
+    ``description_status``. Replies are looked up in ``replies`` and added to
+    it; without one, nothing outlives this job.
+    """
+    books = stored(books, "books-to-enrich")
+    replies = replies or ReplyStore(books.sparkSession, scratch_path(books.sparkSession, "replies"))
+    texts = replies.answer(text_requests(books), model, FALLBACKS)
+    of = lambda kind, column: F.max(F.when(F.col("kind") == kind, F.col(column)))
+    return books.join(texts.groupBy("id").agg(
+        of("summary", "text").alias("ai_reviews_summary"), of("summary", "status").alias("summary_status"),
+        of("description", "text").alias("ai_description"),
+        of("description", "status").alias("description_status")), "id")
+
+
+def archive_requests(elements: DataFrame) -> DataFrame:
+    """Both texts to ask for, ``(id, kind, prompt)``, for every book of ``elements``.
+
+    Each prompt comes from one element that has material for it: reviews with
+    text and likes, or a description or genre label that isn't empty. Of
+    several, the greatest prompt counts, so row order doesn't matter.
     """
-    prompts = books.select(
-        "id", summary_prompt("reviews").alias("summary"),
-        description_prompt(F.col("book.genres"), F.col("book.description")).alias("description"))
-    if partitions:
-        prompts = prompts.repartition(partitions)
-    replies = call_model(prompts, model, [("summary", FALLBACK_SUMMARY),
-                                          ("description", FALLBACK_DESCRIPTION)])
-    return books.join(replies, "id", "inner").select(
-        *books.columns,
-        F.col("summary_reply").alias("ai_reviews_summary"),
-        F.col("summary_status").alias("summary_status"),
-        F.col("description_reply").alias("ai_description"),
-        F.col("description_status").alias("description_status"))
+    label = F.exists(F.coalesce("book.genres", F.array().cast("array<string>")),
+                     lambda g: F.coalesce(F.length(g) > 0, F.lit(False)))
+    material = label | F.coalesce(F.length("book.description") > 0, F.lit(False))
+    prompts = elements.where(snap.is_good()).groupBy(F.col("book.id").alias("id")).agg(
+        F.max(summary_prompt("reviews")).alias("summary"),
+        F.max(F.when(material, description_prompt(F.col("book.genres"), F.col("book.description")))).alias("description"))
+    return prompts.unpivot("id", ["summary", "description"], "kind", "prompt")
 
 
 def new_books_of(elements: DataFrame, known: DataFrame) -> DataFrame:

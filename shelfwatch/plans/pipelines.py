@@ -3,16 +3,15 @@ backfills and the whole weekly run.
 
 Loads are idempotent: a week's facts replace that week's partition, its
 rejects replace that week's quarantine partition, and only ids the dimension
-does not hold yet get a (single) dimension row. Enriched rows are written to a
-staging table once and appended from there, so each new book is sent to the
-model once per load, however many actions follow.
+does not hold yet get a (single) dimension row. Model replies are kept in the
+store as they come, so a load that runs again asks only for those still missing.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import weeks as wk
@@ -21,9 +20,10 @@ from shelfwatch.operators import extract as ex
 from shelfwatch.operators import snapshots as snap
 from shelfwatch.plans import params as P
 from shelfwatch.plans.gold import publish_rankings
-from shelfwatch.session import scratch_path
+from shelfwatch.session import scratch_path, stored
 from shelfwatch.sources import bronze
 from shelfwatch.sources.gold_store import GoldStore
+from shelfwatch.sources.reply_store import STATUS_ERROR, ReplyStore
 from shelfwatch.sources.silver_store import FACTS, REJECTS, SilverStore, by_week
 from shelfwatch.sources.tables import read_table, read_table_or_empty
 
@@ -41,7 +41,6 @@ def week_elements(elements: DataFrame, weeks: list[tuple[int, int]]) -> DataFram
 
 def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
                weeks: list[tuple[int, int]], model: enrich.Model,
-               model_partitions: int | None = None,
                skip_known: bool = True) -> dict:
     """Load whole ISO weeks of snapshot elements into the Silver ``store``.
 
@@ -65,7 +64,7 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
     stage = store.new_enrichment_batch()
     fresh = (enrich.new_books_of(in_weeks, store.dimension()) if skip_known
              else enrich.representative_elements(in_weeks))
-    enrich.enrich_books(fresh, model, model_partitions).write.parquet(stage)
+    enrich.enrich_books(fresh, model, store.replies()).write.parquet(stage)
     store.append_dimension(enrich.dimension_rows(spark.read.parquet(stage)))
 
     facts = (in_weeks.where(snap.is_good())
@@ -178,46 +177,62 @@ def _week_new_books(spark: SparkSession, tables_dir: str, year: int, week: int)
     return enrich.new_books_of(week_elements(records, [(year, week)]), known)
 
 
-def _ask_once(spark: SparkSession, books: DataFrame, prompt: Column, fallback: str,
-              model: enrich.Model, errors_dir: str | None) -> DataFrame:
-    """Send one prompt per book; keep the replies and record the ids whose call failed."""
-    stage = scratch_path(spark, "replies")
-    (enrich.call_model(books.select("id", prompt.alias("text")), model, [("text", fallback)])
-     .write.parquet(stage))
-    staged = spark.read.parquet(stage)
-    (staged.where(F.col("text_status") == enrich.STATUS_ERROR)
-     .select("id", F.col("text_status").alias("status")).write.mode("append")
-     .parquet(errors_dir or scratch_path(spark, "enrichment-errors")))
-    return staged
+def _week_texts(spark: SparkSession, tables_dir: str, week: tuple[int, int], kind: str,
+                model: enrich.Model, replies_dir: str | None, errors_dir: str | None) -> DataFrame:
+    """One generated text per new book of a week; failed ids are recorded apart."""
+    requests = enrich.text_requests(_week_new_books(spark, tables_dir, *week)).where(F.col("kind") == kind)
+    return _texts(requests, model, replies_dir, errors_dir)
+
+
+def _texts(requests: DataFrame, model: enrich.Model, replies_dir: str | None,
+           errors_dir: str | None) -> DataFrame:
+    spark = requests.sparkSession
+    replies = ReplyStore(spark, replies_dir or scratch_path(spark, "replies"))
+    texts = stored(replies.answer(stored(requests, "requests"), model, enrich.FALLBACKS), "texts")
+    (texts.where(F.col("status") == STATUS_ERROR).select("id", "kind", "status")
+     .write.mode("overwrite").parquet(errors_dir or scratch_path(spark, "enrichment-errors")))
+    return texts
 
 
 def summarize_reviews(spark: SparkSession, tables_dir: str, year: int = P.LOAD_YEAR,
                       week: int = P.LOAD_WEEK, model: enrich.Model = enrich.offline_digest_model,
-                      errors_dir: str | None = None) -> DataFrame:
+                      replies_dir: str | None = None, errors_dir: str | None = None) -> DataFrame:
     """A Spanish reader-sentiment summary for each new book of ISO week (year, week).
 
     ``model`` defaults to the offline digest stand-in, for dry runs; pass the
-    real model callable in production. Failed calls are recorded for a redo.
+    real model callable in production, and the folder that keeps its replies.
+    ``errors_dir`` gets the ids whose call failed in this run.
     """
-    staged = _ask_once(spark, _week_new_books(spark, tables_dir, year, week),
-                       enrich.summary_prompt("reviews"), enrich.FALLBACK_SUMMARY, model, errors_dir)
-    return staged.select("id", F.col("text_reply").alias("summary"),
-                         F.col("text_status").alias("status"))
+    texts = _week_texts(spark, tables_dir, (year, week), "summary", model, replies_dir, errors_dir)
+    return texts.select("id", F.col("text").alias("summary"), "status")
 
 
 def generate_description(spark: SparkSession, tables_dir: str, year: int = P.LOAD_YEAR,
-                         week: int = P.LOAD_WEEK,
-                         model: enrich.Model = enrich.offline_digest_model,
-                         errors_dir: str | None = None) -> DataFrame:
+                         week: int = P.LOAD_WEEK, model: enrich.Model = enrich.offline_digest_model,
+                         replies_dir: str | None = None, errors_dir: str | None = None) -> DataFrame:
     """A Spanish promotional description for each new book of ISO week (year, week).
 
-    ``model`` defaults to the offline digest stand-in, for dry runs.
+    The parameters are those of :func:`summarize_reviews`.
     """
-    staged = _ask_once(spark, _week_new_books(spark, tables_dir, year, week),
-                       enrich.description_prompt(F.col("book.genres"), F.col("book.description")),
-                       enrich.FALLBACK_DESCRIPTION, model, errors_dir)
-    return staged.select("id", F.col("text_reply").alias("description"),
-                         F.col("text_status").alias("status"))
+    texts = _week_texts(spark, tables_dir, (year, week), "description", model, replies_dir, errors_dir)
+    return texts.select("id", F.col("text").alias("description"), "status")
+
+
+def enrich_archive(spark: SparkSession, tables_dir: str, model: enrich.Model = enrich.offline_digest_model,
+                   replies_dir: str | None = None, errors_dir: str | None = None) -> DataFrame:
+    """Both generated texts for every book of the snapshot archive.
+
+    Replies are kept in ``replies_dir`` as they come, so the job can stop at any
+    point; run again with the same folder, it asks only for what is missing.
+    """
+    elements = read_table(spark, tables_dir, "snapshot_records")
+    return _texts(enrich.archive_requests(elements), model, replies_dir, errors_dir).select("id", "kind", "status", "text")
+
+
+# A book's first element; ties by its fields, NULL lowest.
+_FIRST_ELEMENT = ", ".join(f"{column} NULLS FIRST" for column in (
+    "run_date", "landed_at", "file_key", "book.rating", "book.title", "book.author", "book.date",
+    "book.genres", "book.description", "reviews"))
 
 
 def _new_books_sql(year: int, week: int) -> str:
@@ -227,8 +242,8 @@ def _new_books_sql(year: int, week: int) -> str:
         "FROM snapshot_records WHERE book IS NOT NULL AND book.id IS NOT NULL), "
         f"w AS (SELECT * FROM e WHERE isoyear(run_date) = {year} AND week(run_date) = {week} "
         "AND id NOT IN (SELECT id FROM book_data WHERE id IS NOT NULL)), "
-        "r AS (SELECT id, arg_min(book, (run_date, landed_at, file_key, COALESCE(book.rating, -1.0), COALESCE(book.title, ''))) AS book, "
-        "arg_min(reviews, (run_date, landed_at, file_key, COALESCE(book.rating, -1.0), COALESCE(book.title, ''))) AS reviews FROM w GROUP BY id), "
+        "r AS (SELECT id, book, reviews FROM w QUALIFY ROW_NUMBER() OVER (PARTITION BY id "
+        f"ORDER BY {_FIRST_ELEMENT}) = 1), "
         "p AS (SELECT id, COALESCE(array_to_string(list_transform(list_filter(COALESCE(reviews, "
         "[]), lambda x: x.text IS NOT NULL AND x.likes IS NOT NULL), lambda x: '(' || "
         "CAST(x.likes AS VARCHAR) || ' likes) ' || x.text), ' | '), '') AS rt, "
@@ -251,9 +266,25 @@ GENERATE_DESCRIPTION_SQL = (
     + " SELECT id, CASE WHEN gt = '' AND dt = '' THEN "
     + _sql_literal(enrich.FALLBACK_DESCRIPTION)
     + " ELSE md5(" + _sql_literal(enrich.DESCRIPTION_INSTRUCTION)
-    + " || 'Géneros: ' || gt || ' | Descripción: ' || dt) END AS description, "
+    + f" || {_sql_literal(enrich.GENRES_LABEL)} || gt || {_sql_literal(enrich.DESCRIPTION_LABEL)}"
+    " || dt) END AS description, "
     "CASE WHEN gt = '' AND dt = '' THEN 'empty' ELSE 'ok' END AS status FROM p")
 
+ENRICH_ARCHIVE_SQL = (
+    "WITH e AS (SELECT book.id AS id, array_to_string(list_transform(list_filter(COALESCE(reviews, []), "
+    "lambda x: x.text IS NOT NULL AND x.likes IS NOT NULL), lambda x: '(' || CAST(x.likes AS VARCHAR) "
+    "|| ' likes) ' || x.text), ' | ') AS rt, COALESCE(array_to_string(book.genres, ', '), '') AS gt, "
+    "COALESCE(book.description, '') AS dt, len(list_filter(COALESCE(book.genres, []), lambda g: g <> '')) > 0 "
+    "AS labelled FROM snapshot_records WHERE book IS NOT NULL AND book.id IS NOT NULL), "
+    "p AS (SELECT id, 'summary' AS kind, MAX(" + _sql_literal(enrich.SUMMARY_INSTRUCTION)
+    + " || rt) FILTER (WHERE rt <> '') AS prompt, " + _sql_literal(enrich.FALLBACK_SUMMARY)
+    + " AS fallback FROM e GROUP BY id UNION ALL SELECT id, 'description', MAX("
+    + _sql_literal(enrich.DESCRIPTION_INSTRUCTION) + " || " + _sql_literal(enrich.GENRES_LABEL) + " || gt || "
+    + _sql_literal(enrich.DESCRIPTION_LABEL) + " || dt) FILTER (WHERE labelled OR dt <> ''), "
+    + _sql_literal(enrich.FALLBACK_DESCRIPTION) + " FROM e GROUP BY id) "
+    "SELECT id, kind, CASE WHEN prompt IS NULL THEN 'empty' ELSE 'ok' END AS status, "
+    "COALESCE(md5(prompt), fallback) AS text FROM p")
+
 
 # --- rebuild ----------------------------------------------------------------------
 
@@ -268,7 +299,7 @@ def rebuild(spark: SparkSession, elements: DataFrame, store: SilverStore,
     """
     reps = enrich.representative_elements(elements)
     stage = scratch_path(spark, "rebuilt")
-    enrich.enrich_books(reps, model).write.parquet(stage)
+    enrich.enrich_books(reps, model, store.replies()).write.parquet(stage)
     staged = spark.read.parquet(stage)
     facts = snap.weekly_appearances(elements).select("id", "list_id", "year", "week")
     store.replace_all(enrich.dimension_rows(staged), facts)
@@ -291,51 +322,37 @@ def rebuild_silver(spark: SparkSession, tables_dir: str, target_dir: str | None
 
 REBUILD_SILVER_SQL = (
     "WITH e AS (SELECT book.id AS id, TRY_CAST(regexp_extract(file_key, "
-    "'(\\d{4}-\\d{2}-\\d{2})\\.json$', 1) AS DATE) AS run_date, landed_at, file_key, book "
+    "'(\\d{4}-\\d{2}-\\d{2})\\.json$', 1) AS DATE) AS run_date, landed_at, file_key, book, reviews "
     "FROM snapshot_records WHERE book IS NOT NULL AND book.id IS NOT NULL), "
-    "r AS (SELECT id, MIN(run_date) AS first_seen, arg_min(book, (run_date, landed_at, "
-    "file_key, COALESCE(book.rating, -1.0), COALESCE(book.title, ''))) AS b FROM e GROUP BY id) "
+    "r AS (SELECT id, run_date AS first_seen, book AS b FROM e "
+    f"QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY {_FIRST_ELEMENT}) = 1) "
     "SELECT id, first_seen, b.title AS title, b.author AS author, b.rating AS rating, "
     "b.date AS pub_date, b.genres AS genres FROM r")
 
 
 # --- repairs ----------------------------------------------------------------------
 
-def _copied(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written apart, so that the tables it was read from can be replaced."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def repair_silver(store: SilverStore) -> DataFrame:
     """Replace both Silver tables by one row per book and per appearance.
 
     Generated texts are kept, none is generated. Returns the repaired dimension.
     """
     facts = store.facts().where(F.col("id").isNotNull()).select("id", "list_id", "year", "week").distinct()
-    store.replace_all(_copied(dimension.merged_books(store.dimension()), "merged-books"),
-                      _copied(facts, "distinct-facts"))
+    store.replace_all(stored(dimension.merged_books(store.dimension()), "merged-books"),
+                      stored(facts, "distinct-facts"))
     return store.dimension()
 
 
 def redo_enrichment(store: SilverStore, records: DataFrame, model: enrich.Model) -> DataFrame:
     """Generate the texts that stored books lack although ``records`` has material.
 
-    The model is called once per id and reason. A reply replaces the fallback
+    The model is called once per prompt that has no saved reply. A reply replaces the fallback
     in all rows of its id; after a failed call the fallback stays for the next run.
     """
-    prompts = _copied(dimension.redo_prompts(store.dimension(), records), "redo-prompts")
-    replies = None
-    for reason, (_, fallback) in dimension.REDO_TEXTS.items():
-        asked = prompts.where(F.col("reason") == reason)
-        called = enrich.call_model(asked.select("id", F.col("prompt").alias("text")), model,
-                                   [("text", fallback)])
-        part = called.select("id", F.lit(reason).alias("reason"), F.col("text_status").alias("status"),
-                             F.col("text_reply").alias("text"))
-        replies = part if replies is None else replies.unionByName(part)
-    replies = _copied(replies, "redo-replies")
-    store.replace_dimension(_copied(dimension.with_new_texts(store.dimension(), replies), "redone-books"))
+    prompts = stored(dimension.redo_prompts(store.dimension(), records), "redo-prompts")
+    texts = store.replies().answer(prompts.select("id", F.col("reason").alias("kind"), "prompt"), model, enrich.FALLBACKS)
+    replies = stored(texts.withColumnRenamed("kind", "reason"), "redo-replies")
+    store.replace_dimension(stored(dimension.with_new_texts(store.dimension(), replies), "redone-books"))
     return prompts.join(replies, ["id", "reason"]).select("id", "reason", "rows", "status", "text")
 
 

@@ -82,6 +82,14 @@ GENRE_RANKINGS = T.StructType([
     T.StructField("books", T.LongType()),
 ])
 
+# Model calls by the SHA-256 of their prompt.
+MODEL_REPLIES = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("reply", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 TABLES = {
     "crawl_pages": CRAWL_PAGES,
     "snapshot_records": SNAPSHOT_RECORDS,
@@ -90,6 +98,7 @@ TABLES = {
     "ranking_runs": RANKING_RUNS,
     "book_rankings": BOOK_RANKINGS,
     "genre_rankings": GENRE_RANKINGS,
+    "model_replies": MODEL_REPLIES,
 }
 
 # Gold text limits, in characters (Unicode code points).

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.sources.reply_store import ReplyStore
 from shelfwatch.sources.tables import read_table_or_empty
 
 DIMENSION = "book_data"
@@ -43,6 +44,10 @@ class SilverStore:
     def facts(self) -> DataFrame:
         return read_table_or_empty(self.spark, self.root, FACTS)
 
+    def replies(self) -> ReplyStore:
+        """All replies of the model, kept beside the tables."""
+        return ReplyStore(self.spark, self.root)
+
     def append_dimension(self, rows: DataFrame) -> None:
         cols = [f.name for f in schemas.BOOK_DATA.fields]
         rows.select(*cols).write.mode("append").parquet(self.path(DIMENSION))

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from shelfwatch import schemas
-from shelfwatch.operators import demand, week_summaries
+from shelfwatch.operators import demand, enrich, week_summaries
 from shelfwatch.plans import demand as jobs
 from shelfwatch.plans import pipelines
 from shelfwatch.sources.silver_store import SilverStore
@@ -68,7 +68,7 @@ def test_repair_keeps_one_row_per_book_and_can_run_again(spark, appearances, boo
 
 def test_redo_replaces_only_fallbacks_whose_call_succeeds(spark, appearances, books, scratch):
     def model(prompt: str) -> str:
-        if "Géneros" in prompt:
+        if prompt.startswith(enrich.DESCRIPTION_INSTRUCTION):
             raise RuntimeError("no answer")
         return "New"
 
