@@ -39,6 +39,21 @@ def week_elements(elements: DataFrame, weeks: list[tuple[int, int]]) -> DataFram
     return snap.with_run_week(elements).where(wk.in_weeks("year", "week", weeks))
 
 
+def add_new_books(elements: DataFrame, store: SilverStore, model: enrich.Model,
+                  skip_known: bool = True) -> str:
+    """Append a dimension row for each book of ``elements`` that the store lacks.
+
+    With ``skip_known=False``, known books get one too. Returns the location of
+    the enriched rows in the store's log.
+    """
+    stage = store.new_enrichment_batch()
+    fresh = (enrich.new_books_of(elements, store.dimension()) if skip_known
+             else enrich.representative_elements(elements))
+    enrich.enrich_books(fresh, model, store.replies()).write.parquet(stage)
+    store.append_dimension(enrich.dimension_rows(elements.sparkSession.read.parquet(stage)))
+    return stage
+
+
 def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
                weeks: list[tuple[int, int]], model: enrich.Model,
                skip_known: bool = True) -> dict:
@@ -61,12 +76,7 @@ def load_weeks(spark: SparkSession, elements: DataFrame, store: SilverStore,
         "file_key", "list_id", "landed_at", "book", "reviews", "reason", "year", "week")
     store.replace_weeks(REJECTS, rejects, weeks)
 
-    stage = store.new_enrichment_batch()
-    fresh = (enrich.new_books_of(in_weeks, store.dimension()) if skip_known
-             else enrich.representative_elements(in_weeks))
-    enrich.enrich_books(fresh, model, store.replies()).write.parquet(stage)
-    store.append_dimension(enrich.dimension_rows(spark.read.parquet(stage)))
-
+    stage = add_new_books(in_weeks, store, model, skip_known)
     facts = (in_weeks.where(snap.is_good())
              .select(F.col("book.id").alias("id"), "list_id", "year", "week").distinct())
     store.replace_weeks(FACTS, facts.select("id", "list_id", "year", "week"), weeks)

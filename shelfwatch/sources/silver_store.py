@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.functions.weeks import in_weeks
 from shelfwatch.sources.reply_store import ReplyStore
-from shelfwatch.sources.tables import read_table_or_empty
+from shelfwatch.sources.tables import is_missing_path, read_table_or_empty
 
 DIMENSION = "book_data"
 FACTS = "book_appearances"
@@ -52,13 +54,35 @@ class SilverStore:
         cols = [f.name for f in schemas.BOOK_DATA.fields]
         rows.select(*cols).write.mode("append").parquet(self.path(DIMENSION))
 
+    def add_facts(self, rows: DataFrame, weeks: list[tuple[int, int]]) -> None:
+        """Append the distinct ``rows`` that the facts of ``weeks`` don't hold yet.
+
+        Only the keys of those weeks are read, and no stored file is rewritten.
+        """
+        cols = ["id", "list_id", "year", "week"]
+        held = self.facts().where(in_weeks("year", "week", weeks)).select(*cols)
+        (by_week(rows.select(*cols).subtract(held)).write.mode("append")
+         .partitionBy("year", "week").parquet(self.path(FACTS)))
+
+    def _weeks_held(self, name: str, weeks: set[tuple[int, int]]) -> set[tuple[int, int]]:
+        """Those of ``weeks`` for which table ``name`` has rows."""
+        try:
+            table = self.spark.read.parquet(self.path(name))
+        except AnalysisException as err:
+            if is_missing_path(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return set()
+            raise
+        found = table.where(in_weeks("year", "week", list(weeks))).select("year", "week").distinct()
+        return {(r.year, r.week) for r in found.collect()}
+
     def replace_weeks(self, name: str, rows: DataFrame, weeks: list[tuple[int, int]]) -> None:
         """Replace the ``year=/week=`` partitions of ``weeks`` in table ``name``; others stay.
 
-        Weeks without rows are left empty. ``rows`` holds no other weeks.
+        Weeks without rows are left empty; those that held none cost nothing.
+        ``rows`` holds no other weeks.
         """
         filled = {(r.year, r.week) for r in rows.select("year", "week").distinct().collect()}
-        for year, week in sorted(set(weeks) - filled):
+        for year, week in sorted(self._weeks_held(name, set(weeks) - filled)):
             (rows.where(F.lit(False)).drop("year", "week").coalesce(1).write.mode("overwrite")
              .parquet(f"{self.path(name)}/year={year}/week={week}"))
         (by_week(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -43,12 +43,12 @@ def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
         df.schema  # resolve now so a missing path fails here
         return df
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], schemas.TABLES[name])
         raise
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None)
     code = cond() if callable(cond) else getattr(err, "getErrorClass", lambda: None)()
     if code == "PATH_NOT_FOUND":

@@ -1,10 +1,9 @@
 """Continuous loading of landing snapshot files into Silver.
 
-Every micro-batch first stores its elements in a Bronze table (partitioned by
-run week and ``batch_id``, so a replayed batch replaces its own rows), then reloads each
-ISO week it touched from *all* elements of that week landed so far. A late
-file for an old week therefore adds its facts without dropping the week's
-earlier ones, and a replay finds its new ids already in the dimension.
+A micro-batch adds only what Silver doesn't hold yet: the appearances that their
+week lacks, and a dimension row for each new id. It reads its own elements and
+the stored keys of the weeks that it touches, however much landed before. A late
+file therefore adds to its old week, and a replayed batch finds everything there.
 """
 
 from __future__ import annotations
@@ -12,45 +11,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import weeks as wk
 from shelfwatch.operators import enrich
 from shelfwatch.operators import snapshots as snap
-from shelfwatch.plans.pipelines import load_weeks
-from shelfwatch.sources.silver_store import SilverStore
+from shelfwatch.plans.pipelines import add_new_books
+from shelfwatch.session import stored
+from shelfwatch.sources.silver_store import REJECTS, SilverStore
 from shelfwatch.streaming.landing import landing_stream, read_state, run_available, write_batch_state
 
 
+def merge_arrivals(batch: DataFrame, store: SilverStore, model: enrich.Model) -> DataFrame:
+    """Add a batch of landed elements to ``store``; return the ISO weeks it touches.
+
+    Elements without a run date belong to no week and are left out.
+    """
+    dated = snap.with_run_week(batch).where("year IS NOT NULL")
+    facts = stored(dated.where(snap.is_good())
+                   .select(F.col("book.id").alias("id"), "list_id", "year", "week").distinct(), "arrived-facts")
+    # The span of run dates in one batch bounds the number of its weeks.
+    weeks = facts.select("year", "week").distinct()
+    add_new_books(dated, store, model)
+    store.add_facts(facts, [(r.year, r.week) for r in weeks.collect()])
+    return weeks
+
+
 def incremental_ingest(spark: SparkSession, landing_dir: str, work_dir: str,
                        store: SilverStore, model: enrich.Model,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Carry every landed file into ``store``; return the facts of all loaded weeks.
 
     Stopping at any point and running again with the same ``work_dir`` resumes
-    from the last committed batch and ends with the same tables.
+    from the last committed batch and ends with the same tables. Elements that
+    can't be loaded are kept in ``work_dir``, with the reason.
     """
     root = work_dir.rstrip("/")
-    bronze_path = f"{root}/bronze"
     touched_path = f"{root}/touched_weeks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Landed elements are kept by run week, so reloading a week reads
-        # that week's folders only, not everything landed so far.
-        write_batch_state(snap.with_run_week(batch).drop("run_date"), bronze_path, batch_id,
-                          ("year", "week"))
-        weeks = (spark.read.parquet(bronze_path)
-                 .where((F.col("batch_id") == batch_id) & F.col("year").isNotNull())
-                 .select("year", "week").distinct())
-        write_batch_state(weeks, touched_path, batch_id)
-        # The weeks one batch touches are few (bounded by the span of run
-        # dates in its files), so they are listed on the driver.
-        touched = sorted((r.year, r.week) for r in
-                         spark.read.parquet(touched_path).where(F.col("batch_id") == batch_id)
-                         .collect())
-        if touched:
-            landed = (spark.read.parquet(bronze_path)
-                      .where(wk.in_weeks("year", "week", touched))
-                      .drop("batch_id", "year", "week"))
-            load_weeks(spark, landed, store, touched, model)
+        write_batch_state(snap.rejected_elements(batch), f"{root}/{REJECTS}", batch_id)
+        write_batch_state(merge_arrivals(batch, store, model), touched_path, batch_id)
 
     run_available(landing_stream(spark, landing_dir, max_files_per_trigger), f"{root}/checkpoint",
                   handle, "incremental_ingest")

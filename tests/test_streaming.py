@@ -103,3 +103,49 @@ def test_ingest_loads_late_files_without_dropping_facts(spark, folders, tmp_path
     assert sorted((r.id, r.list_id) for r in facts.collect()) == [(1, 7), (1, 9), (2, 7)]
     assert store.dimension().groupBy("id").count().where(F.col("count") > 1).count() == 0
     assert store.dimension().count() == 2
+
+
+def test_a_late_file_only_adds_what_its_week_lacks(spark, folders, tmp_path):
+    landing_dir, work = folders
+    store, model = SilverStore(spark, str(tmp_path / "silver")), enrich.offline_digest_model
+    land(spark, landing_dir, "a", elements("2026-01-05", datetime(2026, 1, 5), [1, 2]), 1_000)
+    land(spark, landing_dir, "b", elements("2026-01-12", datetime(2026, 1, 12), [2, 3]), 2_000)
+    ingest.incremental_ingest(spark, landing_dir, work, store, model)
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "silver").glob("book_*/**/*.parquet")}
+
+    before = files()
+    late = [*elements("2026-01-06", datetime(2026, 2, 1), [1, 4]), ("no-date.json", 7, datetime(2026, 2, 1), book(9), []),
+            ("1bronze/list=7/year=2026/week=02/2026-01-06.json", 7, datetime(2026, 2, 1), None, None)]
+    land(spark, landing_dir, "c", late, 3_000)
+    facts = ingest.incremental_ingest(spark, landing_dir, work, store, model).collect()
+    assert sorted((r.week, r.id) for r in facts) == [(2, 1), (2, 2), (2, 4), (3, 2), (3, 3)]
+    assert before.items() <= files().items()
+    rejected = spark.read.parquet(os.path.join(work, "rejected_elements"))
+    assert sorted(r.reason for r in rejected.where("batch_id = 1").collect()) == ["empty_element"]
+    batch = spark.read.parquet(landing_dir)
+    ingest.merge_arrivals(batch, store, model)
+    ingest.merge_arrivals(batch, store, model)
+    assert sorted(store.facts().collect()) == sorted({*store.facts().collect()}) and store.facts().count() == 5
+    assert sorted(r.id for r in store.dimension().collect()) == [1, 2, 3, 4]
+
+
+def test_a_batch_that_fails_half_way_is_finished_by_its_replay(spark, folders, tmp_path):
+    landing_dir, work = folders
+    store, real = SilverStore(spark, str(tmp_path / "silver")), SilverStore.add_facts
+    land(spark, landing_dir, "a", elements("2026-01-05", datetime(2026, 1, 5), [1, 2]), 1_000)
+
+    def fails(self, rows, weeks):
+        real(self, rows.where("id = 1"), weeks)
+        raise RuntimeError("lost after writing a part")
+
+    SilverStore.add_facts = fails
+    try:
+        with pytest.raises(Exception):
+            ingest.incremental_ingest(spark, landing_dir, work, store, enrich.offline_digest_model)
+    finally:
+        SilverStore.add_facts = real
+    facts = ingest.incremental_ingest(spark, landing_dir, work, store, enrich.offline_digest_model)
+    assert sorted(r.id for r in facts.collect()) == [1, 2]
+    assert sorted(r.id for r in store.dimension().collect()) == [1, 2]
