@@ -1,8 +1,8 @@
 """Extraction jobs over a table of fetched pages ``(url, status, html, fetched_on)``.
 
-Pages are parsed once into element rows (:mod:`shelfwatch.operators.html`);
-links, book fields and review cards are then chosen with column predicates and
-aggregated per page. Identical repeated fetches collapse because they share a
+Pages are parsed once, and only elements that a link, a book field or a review
+card needs come out (:mod:`shelfwatch.operators.html`); they are then aggregated
+per page. Identical repeated fetches collapse because they share a
 page key (url, day and a SHA-256 digest of the body); when one URL has
 different bodies on one day, one body is chosen: a non-empty one, then the
 greatest digest.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import text as tx
 from shelfwatch.functions import urls
 from shelfwatch.operators import rankings
-from shelfwatch.operators.html import PAGE_KEY, Sel, all_texts, descendant, elements, first_text
+from shelfwatch.operators.html import PAGE_KEY, Sel, Targets, all_texts, elements, first_text, named
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,19 @@ class PageRules:
     card_footer: Sel = Sel("footer", ("SocialFooter",))
     footer_label: Sel = Sel("span", ("Button__labelItem",))
 
+    def links(self) -> Targets:
+        return Targets({"link": (self.link,)})
+
+    def book(self) -> Targets:
+        """What a book page's fields and review cards are made of."""
+        return Targets({
+            "title": (self.title,), "author": (self.author,),
+            "description": (self.description_box, self.description),
+            "genre": (self.genres_box, self.genre), "rating": (self.rating,), "published": (self.published,),
+            "card_text": (self.card, self.card_text), "footer": (self.card, self.card_footer),
+            "label": (self.card, self.card_footer, self.footer_label),
+        }, {"card": self.card, "card_footer": self.card_footer})
+
 
 DEFAULT_RULES = PageRules()
 
@@ -81,14 +94,14 @@ def chosen_keys(pages: DataFrame) -> DataFrame:
     return chosen_bodies(pages).select(*PAGE_KEY)
 
 
-def _elements_of(pages: DataFrame, keep) -> DataFrame:
-    """Element rows of the chosen bodies of ``pages`` matching ``keep``, each once.
+def _elements_of(pages: DataFrame, targets: Targets) -> DataFrame:
+    """The wanted elements of the chosen bodies of ``pages``, each once.
 
-    Pages are parsed in the task that read them; only the matching element
-    rows are shuffled (to drop identical repeats and unchosen bodies), never
-    the page bodies themselves.
+    Pages are parsed in the task that read them; only the wanted elements are
+    shuffled (to drop identical repeats and unchosen bodies), never the page
+    bodies themselves.
     """
-    return (elements(pages, PAGE_KEY).where(keep)
+    return (elements(pages, PAGE_KEY, targets)
             .join(chosen_keys(pages), PAGE_KEY, "left_semi")
             .dropDuplicates([*PAGE_KEY, "idx"]))
 
@@ -103,7 +116,7 @@ def listing_links(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES,
     page are all kept, and url is the site base followed by the href as written.
     """
     pages = ok_pages(crawl_pages, kinds, day)
-    links = _elements_of(pages, rules.link.element() & F.col("href").isNotNull())
+    links = _elements_of(pages, rules.links()).where(F.col("href").isNotNull())
     order = Window.partitionBy(*PAGE_KEY).orderBy("idx")
     return links.select(
         F.col("url").alias("page_url"), "fetched_on",
@@ -153,25 +166,13 @@ def book_pages(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES,
     return ok_pages(crawl_pages, ("book",), day).where(urls.is_book_url("url", rules.base))
 
 
-def _book_text_targets(rules: PageRules):
-    """Elements whose text a book field or a review needs."""
-    return (rules.title.element() | rules.author.element()
-            | descendant(rules.description_box, rules.description)
-            | descendant(rules.genres_box, rules.genre)
-            | rules.rating.element() | rules.published.element()
-            | rules.card_text.element() | rules.footer_label.element())
-
-
 def book_elements(pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
-    """The element rows any book-page field or review needs, parsed once.
+    """The elements any book-page field or review needs, parsed once.
 
-    Review cards need no rows of their own (inner elements name their card
-    among their ancestors); card footers are kept for their position only, so
-    their text, which repeats the labels, is dropped before the shuffle.
+    Card footers count for their position only, so their text, which repeats
+    the labels, is dropped before the shuffle.
     """
-    targets = _book_text_targets(rules)
-    kept = _elements_of(pages, targets | rules.card_footer.element())
-    return kept.withColumn("text", F.when(targets, F.col("text")))
+    return _elements_of(pages, rules.book()).withColumn("text", F.when(F.col("names") != F.array(F.lit("footer")), F.col("text")))
 
 
 def fields_from_elements(pages: DataFrame, els: DataFrame,
@@ -179,12 +180,12 @@ def fields_from_elements(pages: DataFrame, els: DataFrame,
     """Book fields per page; missing elements give '' and [] and an empty body
     only defaults. Rating is NULL unless it is a plain decimal number."""
     per_page = els.groupBy(*PAGE_KEY).agg(
-        first_text(rules.title.element()).alias("title"),
-        first_text(rules.author.element()).alias("author"),
-        first_text(descendant(rules.description_box, rules.description)).alias("description"),
-        all_texts(descendant(rules.genres_box, rules.genre)).alias("_genres"),
-        first_text(rules.rating.element()).alias("_rating"),
-        first_text(rules.published.element()).alias("_published"))
+        first_text(named("title")).alias("title"),
+        first_text(named("author")).alias("author"),
+        first_text(named("description")).alias("description"),
+        all_texts(named("genre")).alias("_genres"),
+        first_text(named("rating")).alias("_rating"),
+        first_text(named("published")).alias("_published"))
     keys = chosen_keys(pages).select(*PAGE_KEY, urls.book_id("url", rules.base).alias("id"))
     g = F.coalesce(F.col("_genres"), F.array().cast("array<string>"))
     genres = F.when(F.size(g) > 1, F.slice(g, 1, F.size(g) - 1)).otherwise(g)
@@ -198,23 +199,21 @@ def fields_from_elements(pages: DataFrame, els: DataFrame,
         F.coalesce(tx.clean_pub_date(F.col("_published")), F.lit("")).alias("pub_date"))
 
 
-def reviews_from_elements(els: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
+def reviews_from_elements(els: DataFrame) -> DataFrame:
     """Review cards per page: ``page key, pos, text, likes`` in document order.
 
     A card's text is that of its first text element; its likes come from the
     first label containing ``likes`` in its first footer. Cards without text
     are dropped and the rest numbered from 1.
     """
-    in_card = els.withColumn("card", rules.card.nearest_ancestor_idx()).where(
-        F.col("card").isNotNull())
+    in_card = els.where(F.col("card").isNotNull())
     card_key = [*PAGE_KEY, "card"]
-    footer_idx = F.when(rules.card_footer.element(), F.col("idx"))
+    footer_idx = F.when(named("footer"), F.col("idx"))
     in_card = in_card.withColumn("_first_footer",
                                  F.min(footer_idx).over(Window.partitionBy(*card_key)))
-    label = rules.footer_label.element() & (
-        rules.card_footer.nearest_ancestor_idx() == F.col("_first_footer"))
+    label = named("label") & (F.col("card_footer") == F.col("_first_footer"))
     cards = in_card.groupBy(*card_key).agg(
-        first_text(rules.card_text.element()).alias("text"),
+        first_text(named("card_text")).alias("text"),
         all_texts(label).alias("_labels"))
     kept = cards.where(F.coalesce(F.length("text"), F.lit(0)) > 0)
     order = Window.partitionBy(*PAGE_KEY).orderBy("card")
@@ -233,7 +232,7 @@ def book_fields(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> Dat
 def book_reviews(crawl_pages: DataFrame, rules: PageRules = DEFAULT_RULES) -> DataFrame:
     """One row per non-empty review card of every fetched book page and day."""
     pages = book_pages(crawl_pages, rules)
-    return reviews_from_elements(book_elements(pages, rules), rules).select(
+    return reviews_from_elements(book_elements(pages, rules)).select(
         "url", "fetched_on", "pos", "text", "likes")
 
 
@@ -279,7 +278,7 @@ def collect_snapshots(crawl_pages: DataFrame, day: date,
     pages = book_pages(crawl_pages, rules, day)
     els = book_elements(pages, rules)
     fields = fields_from_elements(pages, els, rules)
-    reviews = (reviews_from_elements(els, rules)
+    reviews = (reviews_from_elements(els)
                .groupBy(*PAGE_KEY)
                .agg(F.array_sort(F.collect_list(F.struct("pos", "text", "likes"))).alias("_r"))
                .select(*PAGE_KEY, F.transform("_r", lambda r: F.struct(

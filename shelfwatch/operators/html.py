@@ -1,39 +1,27 @@
-"""Fetched pages as a table of elements, and selectors as column predicates.
+"""Wanted elements of fetched pages, found while the pages are parsed.
 
 Each page is parsed once, on the executors, by a small helper around the
-standard library's ``html.parser`` inside ``mapInArrow``. It emits one row per
-element that carries a class, a ``data-testid`` or an ``href``, with the
-element's text and its chain of such ancestors. Everything after that, choosing
-elements by tag, class and test id, taking the first or all matches, and
-grouping matches under review cards, is ordinary Spark column logic.
+standard library's ``html.parser`` inside ``mapInArrow``. Selectors are given by
+name. As a start tag comes in, the parser knows how far each selector has got in
+the tags around it, so it sees at once which ones the new element completes.
+Only those elements leave the task, with their names, text and enclosing cards
+or footers. Taking the first or all matches and grouping them is ordinary Spark
+column logic.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
-ANCESTOR = T.StructType([
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("classes", T.ArrayType(T.StringType())),
-    T.StructField("testid", T.StringType()),
-])
-
-ELEMENT_FIELDS = [
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("classes", T.ArrayType(T.StringType())),
-    T.StructField("testid", T.StringType()),
-    T.StructField("href", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("anc", T.ArrayType(ANCESTOR)),
-]
+from pyspark.sql.pandas.types import to_arrow_schema
 
 PAGE_KEY = ["url", "fetched_on", "digest"]
 
@@ -50,36 +38,92 @@ _CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl"
 _P_SCOPE = {"html", "body", "table", "td", "th", "caption", "button", "object", "template"}
 
 
-@dataclass
-class _Open:
+@dataclass(frozen=True)
+class Sel:
+    """A simple selector: optional tag, required classes and optional test id."""
+
+    tag: str | None = None
+    classes: tuple[str, ...] = ()
+    testid: str | None = None
+
+    def matches(self, tag: str, classes: list[str], testid: str | None) -> bool:
+        return ((self.tag is None or self.tag == tag)
+                and (self.testid is None or self.testid == testid)
+                and all(c in classes for c in self.classes))
+
+
+class Targets(NamedTuple):
+    """What to look for: by name, selectors to match from the outside in.
+
+    ``wanted`` elements are returned. ``scopes`` are elements that hold others,
+    such as cards: each wanted element names the innermost one around it.
+    """
+
+    wanted: Mapping[str, tuple[Sel, ...]]
+    scopes: Mapping[str, Sel] = {}
+
+
+class _Steps:
+    """All selectors of some targets, one step for each element they pass through."""
+
+    def __init__(self, targets: Targets):
+        self.scopes = len(targets.scopes)
+        self.steps = [(sel, (name, at), (name, at - 1) if at else None, at == len(path) - 1)
+                      for name, path in targets.wanted.items() for at, sel in enumerate(path)]
+        self.steps += [(sel, at, None, False) for at, sel in enumerate(targets.scopes.values())]
+        # pages use the same tags and classes over and over
+        self.matched = lru_cache(maxsize=10_000)(self._matched)
+
+    def _matched(self, tag: str, classes: str | None, testid: str | None) -> list:
+        """``(step, step before it, last)`` for each selector that an element
+        matches, whatever is around it."""
+        names = (classes or "").split()
+        return [tuple(rest) for sel, *rest in self.steps if sel.matches(tag, names, testid)]
+
+
+class Element(NamedTuple):
+    """A wanted element: its place in the page, the names it matches, its text."""
+
     idx: int
-    tag: str
-    classes: list
-    testid: str | None
+    names: list[str]
     href: str | None
-    keep: bool
+    text: str
+    scopes: tuple[int | None, ...]
+
+
+class _Open(NamedTuple):
+    """An open element. ``reached`` holds the steps of selectors that it and the
+    elements around it have matched; ``found`` is its place among the results."""
+
+    tag: str
+    reached: frozenset[tuple[str, int]]
+    scopes: tuple[int | None, ...]
+    found: int | None
     first_text: int
 
 
-class _ElementCollector(HTMLParser):
-    """Collects the kept elements of one page with text ranges and ancestors."""
+class _Finder(HTMLParser):
+    """Collects the wanted elements of one page."""
 
-    def __init__(self):
+    def __init__(self, steps: _Steps):
         super().__init__(convert_charrefs=True)
+        self.steps = steps
         self.stack: list[_Open] = []
+        self.raw = 0  # open elements whose content is not text
+        self.count = 0
         self.texts: list[str] = []
         self.pending: list[str] = []  # one text node, which the parser may report in pieces
-        self.rows: list[dict] = []
-
-    def _close(self, el: _Open) -> None:
-        if el.keep:
-            text = "".join(t for t in self.texts[el.first_text:] if t)
-            self.rows[el.idx]["text"] = text
+        self.found: list[Element] = []
 
     def _pop_to(self, pos: int) -> None:
         while len(self.stack) > pos:
             self._close(self.stack.pop())
 
+    def _close(self, el: _Open) -> None:
+        self.raw -= el.tag in _RAW
+        if el.found is not None:
+            self.found[el.found] = self.found[el.found]._replace(text="".join(self.texts[el.first_text:]))
+
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, void=tag in _VOID)
 
@@ -96,22 +140,36 @@ class _ElementCollector(HTMLParser):
                     break
                 if open_tag in _P_SCOPE:
                     break
-        values = dict(attrs)
-        classes = (values.get("class") or "").split()
-        testid = values.get("data-testid")
-        href = (values["href"] or "") if "href" in values else None
-        keep = bool(classes) or testid is not None or "href" in values
-        el = _Open(len(self.rows) if keep else -1, tag, classes, testid, href, keep,
-                   len(self.texts))
-        if keep:
-            anc = [{"idx": a.idx, "tag": a.tag, "classes": a.classes, "testid": a.testid}
-                   for a in self.stack if a.keep]
-            self.rows.append({"idx": el.idx, "tag": tag, "classes": classes, "testid": testid,
-                              "href": href, "text": "", "anc": anc})
+        reached, scopes = (self.stack[-1].reached, self.stack[-1].scopes) if self.stack else (
+            frozenset(), (None,) * self.steps.scopes)
+        href = testid = found = None
+        classes = None
+        for name, value in attrs:
+            if name == "class":
+                classes = value
+            elif name == "data-testid":
+                testid = value
+            elif name == "href":
+                href = value or ""
+        matched = self.steps.matched(tag, classes, testid)
+        if matched:
+            done = [step for step, after, last in matched if last and (after is None or after in reached)]
+            if done:
+                found = len(self.found)
+                self.found.append(Element(self.count, [name for name, _ in done], href, "", scopes))
+            inner = list(scopes)
+            for step, after, last in matched:
+                if isinstance(step, int):
+                    inner[step] = self.count
+                elif not last and (after is None or after in reached):
+                    reached = reached | {step}
+            scopes = tuple(inner)
         if void:
-            self._close(el)
-        else:
-            self.stack.append(el)
+            self.count += 1
+            return
+        self.stack.append(_Open(tag, reached, scopes, found, len(self.texts)))
+        self.raw += tag in _RAW
+        self.count += 1
 
     def handle_endtag(self, tag):
         self._end_text()
@@ -121,9 +179,8 @@ class _ElementCollector(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if any(el.tag in _RAW for el in self.stack):
-            return
-        self.pending.append(data)
+        if not self.raw:
+            self.pending.append(data)
 
     def handle_comment(self, data):
         self._end_text()
@@ -134,112 +191,54 @@ class _ElementCollector(HTMLParser):
             self.texts.append(stripped)
         self.pending = []
 
-    def finish(self) -> list[dict]:
+    def finish(self) -> list[Element]:
         self.close()
         self._end_text()
         self._pop_to(0)
-        return self.rows
+        return self.found
 
 
-def page_elements(html: str | None) -> list[dict]:
-    """The kept elements of one page, in document order."""
+def page_elements(html: str | None, targets: Targets | _Steps) -> list[Element]:
+    """The wanted elements of one page, in document order."""
     if not html:
         return []
-    collector = _ElementCollector()
-    collector.feed(html)
-    return collector.finish()
-
-
-def _element_schema(key_schema: T.StructType) -> T.StructType:
-    return T.StructType(list(key_schema.fields) + ELEMENT_FIELDS)
+    finder = _Finder(targets if isinstance(targets, _Steps) else _Steps(targets))
+    finder.feed(html)
+    return finder.finish()
 
 
-def elements(pages: DataFrame, key_cols: list[str]) -> DataFrame:
-    """One row per kept element of every page: ``key_cols`` plus the element fields.
+def elements(pages: DataFrame, key_cols: list[str], targets: Targets) -> DataFrame:
+    """One row per wanted element of every page: ``key_cols``, the fields of
+    :class:`Element`, and a column per scope with that scope's place.
 
     ``pages`` needs ``html`` and ``key_cols``. The HTML never leaves the task
-    that read it; only element rows come out.
+    that read it.
     """
-    key_schema = T.StructType([pages.schema[c] for c in key_cols])
-    out_schema = _element_schema(key_schema)
-    arrow_schema = _to_arrow(out_schema)
-
-    def parse(batches):
+    fields = [T.StructField("idx", T.IntegerType()), T.StructField("names", T.ArrayType(T.StringType())),
+              T.StructField("href", T.StringType()), T.StructField("text", T.StringType()),
+              *[T.StructField(name, T.IntegerType()) for name in targets.scopes]]
+    schema = T.StructType([*[pages.schema[c] for c in key_cols], *fields])
+    types = to_arrow_schema(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = _Steps(targets)
         for batch in batches:
-            cols = {c: batch.column(c).to_pylist() for c in key_cols}
-            html = batch.column("html").to_pylist()
-            rows = []
-            for i, body in enumerate(html):
-                for el in page_elements(body):
-                    row = {c: cols[c][i] for c in key_cols}
-                    row.update(el)
-                    rows.append(row)
-                if len(rows) > 2000:  # pages leave in small batches
-                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
-    return pages.select(*key_cols, "html").mapInArrow(parse, out_schema)
-
-
-def _to_arrow(schema: T.StructType) -> pa.Schema:
-    def conv(dt):
-        if isinstance(dt, T.StringType):
-            return pa.string()
-        if isinstance(dt, T.IntegerType):
-            return pa.int32()
-        if isinstance(dt, T.LongType):
-            return pa.int64()
-        if isinstance(dt, T.DateType):
-            return pa.date32()
-        if isinstance(dt, T.ArrayType):
-            return pa.list_(conv(dt.elementType))
-        if isinstance(dt, T.StructType):
-            return pa.struct([pa.field(f.name, conv(f.dataType)) for f in dt.fields])
-        raise TypeError(f"unsupported type {dt}")
-    return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
-
-
-# ---------------------------------------------------------------------------
-# Selectors.
-
-
-@dataclass(frozen=True)
-class Sel:
-    """A simple selector: optional tag, required classes and optional test id."""
-
-    tag: str | None = None
-    classes: tuple = ()
-    testid: str | None = None
-
-    def on(self, tag: Column, classes: Column, testid: Column) -> Column:
-        cond = F.lit(True)
-        if self.tag is not None:
-            cond = cond & (tag == F.lit(self.tag))
-        for c in self.classes:
-            cond = cond & F.coalesce(F.array_contains(classes, F.lit(c)), F.lit(False))
-        if self.testid is not None:
-            cond = cond & F.coalesce(testid == F.lit(self.testid), F.lit(False))
-        return cond
-
-    def element(self) -> Column:
-        """The current element row matches."""
-        return self.on(F.col("tag"), F.col("classes"), F.col("testid"))
-
-    def ancestor(self) -> Column:
-        """Some ancestor of the current element row matches."""
-        return F.exists("anc", lambda a: self.on(a["tag"], a["classes"], a["testid"]))
-
-    def nearest_ancestor_idx(self) -> Column:
-        """Index of the innermost matching ancestor, or NULL."""
-        hits = F.filter("anc", lambda a: self.on(a["tag"], a["classes"], a["testid"]))
-        return F.try_element_at(F.transform(hits, lambda a: a["idx"]), F.lit(-1))
-
-
-def descendant(outer: Sel, inner: Sel) -> Column:
-    """``outer inner``: an element matching ``inner`` inside one matching ``outer``."""
-    return inner.element() & outer.ancestor()
+            for start in range(0, batch.num_rows, 64):  # pages leave in small batches
+                part = batch.slice(start, 64)
+                found = [(at, *el[:-1], *el.scopes) for at, html in enumerate(part.column("html"))
+                         for el in page_elements(html.as_py(), steps)]
+                if found:
+                    page, *columns = zip(*found)
+                    keys = [part.column(c).take(pa.array(page)) for c in key_cols]
+                    yield pa.record_batch([*keys, *[pa.array(c, types.field(f.name).type)
+                                                    for c, f in zip(columns, fields)]], schema=types)
+
+    return pages.select(*key_cols, "html").mapInArrow(parse, schema)
+
+
+def named(name: str) -> Column:
+    """The element row matches the selector called ``name``."""
+    return F.array_contains("names", name)
 
 
 def first_text(match: Column) -> Column:

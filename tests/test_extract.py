@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import text as tx
 from shelfwatch.functions import urls
 from shelfwatch.operators import extract as ex
-from shelfwatch.operators.html import page_elements
+from shelfwatch.operators.html import Sel, Targets, page_elements
 
 BASE = "https://books.example"
 DAY = date(2026, 11, 2)
@@ -62,12 +62,25 @@ def pages(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def found(html, wanted, scopes=None):
+    return [(e.names, e.text, e.scopes) for e in page_elements(html, Targets(wanted, scopes or {}))]
+
+
 def test_element_text_strips_and_joins_nodes():
-    els = page_elements("<h1 class='t'>a <b>b</b> &amp; c</h1>")
-    assert els[0]["text"] == "ab& c"
-    els = page_elements("<div class='d'><script>no</script><!-- no -->yes<style>x</style></div>")
-    assert els[0]["text"] == "yes"
-    assert page_elements("") == []
+    a = {"a": (Sel(classes=("t",)),)}
+    assert found("<h1 class='t'>a <b>b</b> &amp; c</h1>", a) == [(["a"], "ab& c", ())]
+    assert found("<p class='t'><script>no</script><!-- no -->yes<style>x</style></p>", a) == [(["a"], "yes", ())]
+    assert found("", a) == found(None, a) == found("<h1>none</h1>", a) == []
+
+
+def test_selectors_follow_the_tags_around_an_element():
+    wanted = {"deep": (Sel("div"), Sel(testid="m"), Sel("b")), "b": (Sel("b"),)}
+    html = "<b>1</b><div><i data-testid=m><u><b>2</b></u></i><b>3</b></div><p data-testid=m><b>4</b>"
+    assert found(html, wanted) == [(["b"], "1", ()), (["deep", "b"], "2", ()), (["b"], "3", ()), (["b"], "4", ())]
+    assert found("<div class='x'><div class='x'>y</div></div>", {"in": (Sel("div"), Sel(classes=("x",)))}) == [(["in"], "y", ())]
+    nested = "<b>0</b><div>a<div><b>1</b></div><b>2</b></div>"
+    assert found(nested, {"b": (Sel("b"),)}, {"box": Sel("div")}) == [
+        (["b"], "0", (None,)), (["b"], "1", (2,)), (["b"], "2", (1,))]
 
 
 def test_listing_links_in_page_order(spark):
