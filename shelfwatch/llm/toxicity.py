@@ -216,11 +216,13 @@ def fit(bags: list[tuple[set[str], int]], landmarks: int = 200, rounds: int = 3,
     return model
 
 
-def labelled_words(docs: DataFrame, labels: DataFrame, toxic: int = 1200,
-                   clean: int = 2500) -> list[tuple[set[str], int]]:
-    """The distinct words of at most ``toxic`` and ``clean`` labelled texts, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, toxic: int = 1200, clean: int = 2500) -> ToxicityModel:
+    """Fit on at most ``toxic`` and ``clean`` labelled texts, chosen by a hash of their id.
 
-    The bound keeps the driver's memory apart from the size of the tables.
+    The fit runs in one task, whose memory the two bounds limit whatever the size
+    of the tables; only the fitted weights reach the driver. Repeated labels of a
+    document count as toxic if one of them does; rows that repeat a ``doc_id``
+    are all learned from.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
@@ -233,11 +235,20 @@ def labelled_words(docs: DataFrame, labels: DataFrame, toxic: int = 1200,
             yield pa.record_batch([pa.array(words, pa.string()), batch.column("toxic").cast(pa.int64())],
                                   names=["words", "toxic"])
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
-            .mapInArrow(bag, "words string, toxic long").collect())
-    one: dict[str, str] = {}  # equal words share one string
-    bags = [({one.setdefault(w, w) for w in r.words.split()}, r.toxic) for r in rows]
-    return sorted(bags, key=lambda x: (x[1], min(x[0], default=""), len(x[0])))
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one: dict[str, str] = {}  # equal words share one string
+        bags = [({one.setdefault(w, w) for w in words.split()}, label)
+                for batch in batches for words, label in zip(*(c.to_pylist() for c in batch.columns))]
+        model = fit(sorted(bags, key=lambda x: (x[1], min(x[0], default=""), len(x[0]))))
+        yield pa.record_batch([pa.array([model.weights.tolist()]), pa.array([model.curve.tolist()])],
+                              names=["weights", "curve"])
+
+    fitted = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+              .mapInArrow(bag, "words string, toxic long").repartition(1)
+              .mapInArrow(learn, "weights array<double>, curve array<double>").first())
+    if fitted is None:
+        return fit([])
+    return ToxicityModel(np.array(fitted.weights), np.array(fitted.curve))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -276,6 +287,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = fit(labelled_words(docs, labels.where(~held_out)))
+    model = train(docs, labels.where(~held_out))
     scored = score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
