@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that the toxicity model, trained on ``labels``, doesn't reject."""
     source = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    model = toxicity.fit(toxicity.labelled_words(source, labels))
+    model = toxicity.train(source, labels)
     return toxicity.score_texts(docs, model).where("predicted = 0").select(*docs.columns)
 
 
