@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,14 +41,15 @@ def _record(fields: list[tuple[str, Column]], block: Column) -> Column:
                     block, F.lit("\r\n\r"))
 
 
-def write_captures(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_captures(pages: DataFrame, path: str, least_bytes: int = 0, captured_at: datetime | None = None) -> None:
     """Write a response or revisit, a request and a metadata record per row of ``pages``.
 
     The payload is ``html`` (null: empty). Of equal payloads of at least
     ``least_bytes`` bytes, the one with the largest ``page_id`` is the response
     and the others revisit it. Line breaks in a URL are written as ``%0A`` and
     ``%0D``; a null URL as none. Rows without ``page_id`` can't be named and are
-    left out. Extra columns are ignored. Spark's writer commits the compressed
+    left out; repeated ones are written again. All records bear the date
+    ``captured_at``, by default the time of writing. Extra columns are ignored. Spark's writer commits the compressed
     files, each a sequence of whole records.
     """
     html = F.coalesce("html", F.lit(""))
@@ -64,16 +66,17 @@ def write_captures(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     host = F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1)
     answer = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=UTF-8{END}Content-Length: "),
                       F.octet_length("html").cast("string"), F.lit(END + END), F.when(seen, "").otherwise(F.col("html")))
-    uri = ("WARC-Target-URI", F.col("url"))
+    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    named = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", F.col("url"))]
     records = F.array(
-        _record([("WARC-Type", F.when(seen, "revisit").otherwise("response")), ("WARC-Record-ID", own), uri,
+        _record([("WARC-Type", F.when(seen, "revisit").otherwise("response")), ("WARC-Record-ID", own), *named,
                  ("WARC-Profile", F.when(seen, REVISIT)), ("WARC-Refers-To", F.col("refers_to")),
                  ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
                  ("Content-Type", F.lit("application/http; msgtype=response"))], answer),
-        _record([("WARC-Type", F.lit("request")), ("WARC-Record-ID", name("request", F.col("page_id"))), uri,
+        _record([("WARC-Type", F.lit("request")), ("WARC-Record-ID", name("request", F.col("page_id"))), *named,
                  ("WARC-Concurrent-To", own), ("Content-Type", F.lit("application/http; msgtype=request"))],
                 F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{END}Host: "), host, F.lit(END + END))),
-        _record([("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", name("metadata", F.col("page_id"))), uri,
+        _record([("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", name("metadata", F.col("page_id"))), *named,
                  ("WARC-Concurrent-To", own), ("Content-Type", F.lit("application/warc-fields"))],
                 F.concat(F.lit("page: "), F.col("page_id").cast("string"), F.lit(END))))
     pages.select(F.explode(records)).write.option("lineSep", "\n").option("compression", "gzip").text(path)

@@ -65,51 +65,69 @@ def _prior_weight(units: DataFrame) -> float:
     return min(max(1 / alike - 1, 1.0), 1000.0) if alike > 0 else 1000.0
 
 
-def reputations(outcomes: DataFrame, z: float = 2.0) -> DataFrame:
-    """``(host, mean, lowest, highest)`` from ``outcomes(host, good)``, ``good`` being 0 or 1.
+def reputations(outcomes: DataFrame, z: float = 2.0) -> dict[str, DataFrame]:
+    """Per level (host, domain, suffix): ``(unit, mean, lowest, highest)``.
 
-    The bounds lie ``z`` posterior standard deviations from the mean. Rows
-    without host or outcome are left out.
+    ``outcomes(host, good)`` holds one row per labelled page, ``good`` being 0 or
+    1; repeated rows all count. The bounds lie ``z`` posterior standard
+    deviations from the mean. Rows without host or outcome are left out.
     """
     domain, suffix = registered_domain(F.col("host"))
     hosts = (outcomes.where("host IS NOT NULL AND host <> '' AND good IS NOT NULL")
              .groupBy("host").agg(F.sum("good").cast("double").alias("good"), F.count("*").alias("n"))
              .withColumn("domain", domain).withColumn("suffix", suffix))
     total = hosts.agg(F.sum("good"), F.sum("n")).first()
-    above, on = None, None
+    found, above = {}, None
     for level, keys in (("suffix", ["suffix"]), ("domain", ["domain", "suffix"]), ("host", ["host", "domain", "suffix"])):
         units = hosts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
         weight = _prior_weight(units)
         units = (units.withColumn("prior", F.lit((total[0] or 0) / (total[1] or 1))) if above is None
-                 else units.join(above, on))
-        mean = (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight)
-        above, on = units.select(level, mean.alias("prior"), (F.col("n") + weight).alias("seen")), level
-        if level != "host":
-            above = above.drop("seen")
-    deviation = F.sqrt(F.col("prior") * (1 - F.col("prior")) / (F.col("seen") + 1))
-    return above.select("host", F.col("prior").alias("mean"), (F.col("prior") - z * deviation).alias("lowest"),
-                        (F.col("prior") + z * deviation).alias("highest"))
+                 else units.join(above, keys[1]))
+        units = units.withColumn("mean", (F.col("good") + weight * F.col("prior")) / (F.col("n") + weight))
+        above = units.select(level, F.col("mean").alias("prior"))
+        deviation = z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + weight + 1))
+        found[level] = units.select(F.col(level).alias("unit"), "mean", (F.col("mean") - deviation).alias("lowest"),
+                                    (F.col("mean") + deviation).alias("highest"))
+    return found
+
+
+def judge_hosts(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``(host, known)`` for each of ``hosts(host)``: the reputation ``known(mean, highest)``
+    of the host, else of its registered domain, else of its suffix, else null."""
+    domain, suffix = registered_domain(F.col("host"))
+    judged = hosts.select("host", domain.alias("domain"), suffix.alias("suffix")).withColumn(
+        "known", F.lit(None).cast("struct<mean: double, highest: double>"))
+    for level, units in reputations(outcomes).items():  # from suffix to host, the closer one wins
+        judged = (judged.join(units.select(F.col("unit").alias(level), F.struct("mean", "highest").alias("closer")),
+                              level, "left")
+                  .withColumn("known", F.coalesce("closer", "known")).drop("closer"))
+    return judged.select("host", "known")
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least: float = 0.5) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``reputation``.
 
-    The longest fitting rule decides. Without one, a host whose share of good
-    pages has an upper bound below ``least`` is blocked; hosts without labels
-    are allowed. URLs that are null or have no host are judged like unknown
-    hosts. Columns of these names are replaced; all others pass through.
+    The longest fitting rule decides. Without one, a page is blocked if the
+    share of good pages of its host has an upper bound below ``least``. A host
+    without labels is judged by its registered domain, then by its suffix; if
+    those have none either, it is allowed, as are null URLs and those without a
+    host. Repeated rows stay, an empty table gives an empty result. Columns of
+    these names are replaced; all others pass through.
     """
-    pages = pages.drop("host", "path", "rule", "verdict", "reputation")
     host, path = url_parts(F.col("url"))
+    pages = (pages.drop("host", "path", "rule", "verdict", "reputation")
+             .withColumn("host", host).withColumn("path", path))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):  # later ones are longer and win
         fits = (((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path))
         rule, verdict = F.when(fits, r.host + r.path).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
-    known = reputations(outcomes).select("host", F.col("mean").alias("reputation"), "highest")
-    own = F.when(F.col("highest") < least, "block").otherwise("allow")
-    return (pages.withColumn("host", host).withColumn("path", path).withColumn("rule", rule)
-            .withColumn("verdict", verdict).join(known, "host", "left")
-            .withColumn("verdict", F.coalesce("verdict", own)).drop("highest"))
+    pages = pages.withColumn("rule", rule).withColumn("verdict", verdict)
+    judged = judge_hosts(pages.select("host").distinct(), outcomes)
+    own = F.when(F.col("j.known.highest") < least, "block").otherwise("allow")
+    # qualified names, so that columns of pages may have any name
+    return (pages.alias("p").join(judged.alias("j"), F.col("p.host") == F.col("j.host"), "left")
+            .select(*[F.col(f"p.`{c}`") for c in pages.columns if c != "verdict"],
+                    F.coalesce("p.verdict", own).alias("verdict"), F.col("j.known.mean").alias("reputation")))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     all of them stay. Other lines stay. Null and empty texts count as one empty
     line and come back empty. Rows that repeat a ``doc_id`` lose the same line
     positions; rows without ``doc_id`` stay as they are. Other columns pass
-    through. An empty table gives an empty result.
+    through, save ``n_lines`` and ``n_dropped``, which are replaced. An empty table
+    gives an empty result.
     """
     spark = docs.sparkSession
     cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
@@ -114,13 +115,16 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
              .select(F.col("doc_id").alias("marked_id"), F.size("at").cast("long").alias("marked"),
                      F.split(F.array_join(F.transform("at", lambda p, i: F.concat(
                          F.repeat(F.lit("0"), gap(p, i)), F.lit("1"))), ""), "").alias("flags")))
-    kept = F.array_join(F.filter(lines_of(F.col("text")), lambda line, i: F.coalesce(
-        F.get("flags", i) != "1", F.lit(True))), "\n")
-    return (docs.join(marks, F.col("doc_id") == F.col("marked_id"), "left")
-            .withColumn("n_lines", F.size(lines_of(F.col("text"))).cast("long"))
-            .withColumn("n_dropped", F.coalesce("marked", F.lit(0).cast("long")))
-            .withColumn("text", F.when(F.col("flags").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept))
-            .drop("marked_id", "marked", "flags"))
+    # qualified names, so that columns of docs may have any name
+    text, flags = F.col("d.text"), F.col("m.flags")
+    kept = F.array_join(F.filter(lines_of(text), lambda line, i: F.coalesce(
+        F.get(flags, i) != "1", F.lit(True))), "\n")
+    columns = {c: F.col(f"d.`{c}`") for c in docs.columns}
+    columns |= {"text": F.when(flags.isNull(), F.coalesce(text, F.lit(""))).otherwise(kept),
+                "n_lines": F.size(lines_of(text)).cast("long"),
+                "n_dropped": F.coalesce("m.marked", F.lit(0).cast("long"))}
+    return (docs.alias("d").join(marks.alias("m"), F.col("d.doc_id") == F.col("m.marked_id"), "left")
+            .select(*[value.alias(name) for name, value in columns.items()]))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
