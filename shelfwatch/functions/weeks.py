@@ -58,14 +58,24 @@ def week_ordinal(year, week) -> Column:
     return (F.datediff(week_monday(year, week), F.lit(_ORIGIN_MONDAY)) / 7).cast("int")
 
 
+def ordinal_of(day: date) -> int:
+    """:func:`week_ordinal` of the week that contains ``day``."""
+    return (day - _ORIGIN_MONDAY).days // 7
+
+
+def ordinal_monday(ordinal) -> Column:
+    """The Monday of the week with the given ordinal."""
+    return F.date_add(F.lit(_ORIGIN_MONDAY), (_col(ordinal) * 7).cast("int"))
+
+
 def ordinal_year(ordinal) -> Column:
     """ISO year of the week with the given ordinal."""
-    return iso_year(F.date_add(F.lit(_ORIGIN_MONDAY), (_col(ordinal) * 7).cast("int")))
+    return iso_year(ordinal_monday(ordinal))
 
 
 def ordinal_week(ordinal) -> Column:
     """ISO week number of the week with the given ordinal."""
-    return iso_week(F.date_add(F.lit(_ORIGIN_MONDAY), (_col(ordinal) * 7).cast("int")))
+    return iso_week(ordinal_monday(ordinal))
 
 
 def week_key(year, week) -> Column:

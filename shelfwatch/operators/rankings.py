@@ -183,16 +183,6 @@ def weekly_counts(appearances: DataFrame,
     return rows.groupBy("year", "week", "id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def window_week_rows(as_ofs: list[date], weeks: int) -> list[tuple[date, int, int]]:
-    """``(as_of, year, week)`` for each as-of date's trailing weeks."""
-    return [(d, y, w) for d in as_ofs for (y, w) in wk.trailing_weeks(d, weeks)]
-
-
-def window_weeks_for(spark, as_ofs: list[date], weeks: int) -> DataFrame:
-    """The ``(as_of, year, week)`` table of each as-of date's trailing weeks."""
-    return spark.createDataFrame(window_week_rows(as_ofs, weeks), "as_of date, year int, week int")
-
-
 def window_weeks_of_runs(runs: DataFrame) -> DataFrame:
     """The ``(run_id, year, week)`` table of each run's trailing weeks.
 
@@ -235,44 +225,3 @@ def top_books_per_window(appearances: DataFrame, book_data: DataFrame, window_we
            .where(F.col("rank") <= k))
     bound = None if windows_bound is None else k * windows_bound
     return attach_titles(top, book_data, bound).select(key, "rank", "id", "title", "appearances")
-
-
-def top_genres_per_window(appearances: DataFrame, book_data: DataFrame, window_weeks: DataFrame,
-                          key: str, k: int, windows_bound: int | None = None,
-                          week_pairs: list[tuple[int, int]] | None = None,
-                          window_rows_bound: int | None = None) -> DataFrame:
-    """:func:`top_genres` for every window: ``key, rank, genre, books``."""
-    ww = _bounded_window_weeks(window_weeks, windows_bound, window_rows_bound)
-    ids = (weekly_counts(appearances, week_pairs).join(ww, ["year", "week"], "inner")
-           .select(key, "id").distinct())
-    labels = book_genres(book_data.join(ids.select("id").distinct(), "id", "left_semi"))
-    counts = (ids.join(labels, "id", "inner")
-              .groupBy(key, "genre").agg(F.count(F.lit(1)).alias("books")))
-    order = Window.partitionBy(key).orderBy(F.desc("books"), F.asc("genre"))
-    return (counts.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k).select(key, "rank", "genre", "books"))
-
-
-def ranking_history(appearances: DataFrame, book_data: DataFrame, first: date, last: date,
-                    weeks: int = 5, k_books: int = 10, k_genres: int = 20) -> DataFrame:
-    """Book and genre rankings as of every Monday from ``first`` to ``last``.
-
-    One job instead of one run per week. The as-of table is built from the
-    parameters (Mondays times weeks rows), so its size is known and it is
-    broadcast; Mondays whose window holds nothing give no rows.
-    """
-    as_ofs = mondays(first, last)
-    rows = window_week_rows(as_ofs, weeks)
-    ww = appearances.sparkSession.createDataFrame(rows, "as_of date, year int, week int")
-    pairs = sorted({(y, w) for _, y, w in rows})
-    books = top_books_per_window(appearances, book_data, ww, "as_of", k_books, len(as_ofs),
-                                 pairs)
-    genres = top_genres_per_window(appearances, book_data, ww, "as_of", k_genres, len(as_ofs),
-                                   pairs)
-    return (books.select("as_of", F.lit("book").alias("kind"), "rank", "id", "title",
-                         F.lit(None).cast("string").alias("genre"),
-                         F.col("appearances").alias("count"))
-            .unionByName(genres.select(
-                "as_of", F.lit("genre").alias("kind"), "rank",
-                F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
-                "genre", F.col("books").alias("count"))))

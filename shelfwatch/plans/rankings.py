@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.operators import moving_windows
 from shelfwatch.operators import rankings as ops
 from shelfwatch.operators import windows
 from shelfwatch.operators.trends import emerging_trends
@@ -193,7 +194,7 @@ def ranking_history(spark: SparkSession, tables_dir: str,
                     k_genres: int = P.TOP_GENRES) -> DataFrame:
     """Both rankings as of every Monday from ``first`` to ``last``, in one job."""
     appearances, books = _silver(spark, tables_dir)
-    return ops.ranking_history(appearances, books, first, last, weeks, k_books, k_genres)
+    return moving_windows.ranking_history(appearances, books, first, last, weeks, k_books, k_genres)
 
 
 def _ranking_history_sql(first: date, last: date, weeks: int, kb: int, kg: int) -> str:

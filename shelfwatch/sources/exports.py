@@ -33,24 +33,30 @@ def register_tables(spark: SparkSession, database: str, location: str,
                     tables: dict[str, str]) -> None:
     """Register (or refresh) Parquet tables under ``database`` in the session catalog.
 
-    New tables are created over their existing files, with the schema taken
-    from the files; tables already registered are refreshed, and partitioned
-    ones have new ``key=value`` folders recovered as partitions.
+    New tables are created over their existing files, with the columns of all
+    files together. Tables already registered are refreshed, or registered anew
+    if their files have come to hold other columns. Partitioned ones have new
+    ``key=value`` folders recovered as partitions.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name, path in tables.items():
         full = f"{database}.{name}"
-        if spark.catalog.tableExists(full) and _location(spark, full) != _normal(path):
-            spark.sql(f"DROP TABLE {full}")
+        files = spark.read.option("mergeSchema", "true").parquet(path)
         if spark.catalog.tableExists(full):
             spark.catalog.refreshTable(full)
-        else:
-            spark.catalog.createTable(full, path=path, source="parquet")
+            if _location(spark, full) != _normal(path) or _types(spark.table(full)) != _types(files):
+                spark.sql(f"DROP TABLE {full}")  # the table is external, so its files stay
+        if not spark.catalog.tableExists(full):
+            spark.catalog.createTable(full, path=path, source="parquet", mergeSchema="true")
         if any(c.isPartition for c in spark.catalog.listColumns(full)):
             spark.catalog.recoverPartitions(full)
             spark.catalog.refreshTable(full)
 
 
+def _types(df: DataFrame) -> dict[str, str]:
+    return dict(df.dtypes)
+
+
 def _normal(path: str) -> str:
     path = path.rstrip("/")
     return path[len("file:"):] if path.startswith("file:") else path

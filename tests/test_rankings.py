@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from table_checks import assert_same_rows, duckdb_rows
+from shelfwatch.operators import moving_windows
 from shelfwatch.operators import rankings as ops
 from shelfwatch.plans import rankings as jobs
 from shelfwatch.plans.sql import window_rows_cte
@@ -70,21 +71,28 @@ def test_ties_break_by_id_and_unknown_ids_leave_gaps(spark):
     assert got[3].title == "t5"
 
 
-def test_ranking_history_equals_single_runs(spark, sf001):
-    apps = read_table(spark, sf001, "book_appearances")
-    books = read_table(spark, sf001, "book_data")
-    hist = ops.ranking_history(apps, books, date(2025, 12, 22), date(2026, 1, 12), 5, 10, 20)
-    for monday in [date(2025, 12, 22), date(2025, 12, 29), date(2026, 1, 5), date(2026, 1, 12)]:
-        single = {(r.rank, r.id, r.title, r.appearances)
-                  for r in ops.top_books(apps, books, monday, 5, 10).collect()}
-        from_hist = {(r.rank, r.id, r.title, r["count"]) for r in
-                     hist.where((hist.as_of == monday) & (hist.kind == "book")).collect()}
-        assert single == from_hist
-        g_single = {(r.rank, r.genre, r.books)
-                    for r in ops.top_genres(apps, books, monday, 5, 20).collect()}
-        g_hist = {(r.rank, r.genre, r["count"]) for r in
-                  hist.where((hist.as_of == monday) & (hist.kind == "genre")).collect()}
-        assert g_single == g_hist
+@pytest.mark.parametrize("weeks", [1, 5, 104])
+def test_ranking_history_equals_single_runs(spark, sf001, weeks):
+    first, last = date(2025, 12, 22), date(2026, 2, 2)
+    sql = jobs._ranking_history_sql(first, last, weeks, 10, 20)
+    assert_same_rows(jobs.ranking_history(spark, sf001, first, last, weeks), sf001, sql)
+    apps, books = (read_table(spark, sf001, name) for name in ("book_appearances", "book_data"))
+    hist = moving_windows.ranking_history(apps, books, first, last, weeks).where("as_of = '2026-01-05'").collect()
+    assert ({(r.rank, r.id, r.title, r["count"]) for r in hist if r.kind == "book"}
+            == {tuple(r) for r in ops.top_books(apps, books, date(2026, 1, 5), weeks).collect()})
+    assert ({(r.rank, r.genre, r["count"]) for r in hist if r.kind == "genre"}
+            == {tuple(r) for r in ops.top_genres(apps, books, date(2026, 1, 5), weeks).collect()})
+
+
+def test_a_window_over_gaps_ties_and_empty_weeks(spark):
+    apps = spark.createDataFrame([(2, 2026, 1, 1), (1, 2026, 1, 1), (1, 2026, 4, 1), (None, 2026, 2, 1)],
+                                 "id long, year int, week int, list_id long")
+    books = spark.createDataFrame([(1, "one", ["a", "a"]), (2, "two", ["a", None]), (2, "two", None)],
+                                  "id long, title string, genres array<string>")
+    rows = moving_windows.ranking_history(apps, books, date(2026, 1, 1), date(2026, 2, 2), 2, 1).collect()
+    got = sorted((str(r.as_of), r.kind, r.rank, r.id or r.genre, r["count"]) for r in rows)
+    assert got == [(day, *row) for day, books_held in [("2025-12-29", 2), ("2026-01-05", 2), ("2026-01-19", 1), ("2026-01-26", 1)]
+                   for row in [("book", 1, 1, 1), ("genre", 1, "a", books_held)]]
 
 
 def test_flagship_known_answer(spark, sf001):

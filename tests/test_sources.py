@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.plans import rankings as ranking_jobs
+from shelfwatch.sources.exports import register_tables
 from shelfwatch.sources import bronze
 from shelfwatch.sources.gold_store import GoldStore
 from shelfwatch.operators import gold as gold_ops
@@ -129,3 +130,13 @@ def test_gold_store_reads_only_committed_runs(spark, tmp_path):
     store.append_runs(spark.createDataFrame([(1, date(2024, 1, 1), 5)],
                                             "run_id long, run_date date, weeks int"))
     assert store.published("book_rankings").count() == 1
+
+
+def test_a_column_that_a_later_week_adds_shows_after_registering_again(spark, tmp_path):
+    path = str(tmp_path / "facts")
+    spark.range(3).write.parquet(f"{path}/week=1")
+    register_tables(spark, "growing", str(tmp_path / "db"), {"facts": path})
+    spark.range(2).selectExpr("id", "'x' AS note").write.parquet(f"{path}/week=2")
+    register_tables(spark, "growing", str(tmp_path / "db"), {"facts": path})
+    got = {(r.id, r.note, r.week) for r in spark.table("growing.facts").collect()}
+    assert got == {(0, None, 1), (1, None, 1), (2, None, 1), (0, "x", 2), (1, "x", 2)}
