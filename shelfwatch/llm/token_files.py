@@ -11,11 +11,13 @@ the files and a lost task leaves nothing behind.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from shelfwatch.sources.tables import table_path
 
 BLOCK = 256
 CACHED_WORDS = 400_000
+WORD_AND_MARKS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 SEGMENT = "shard long, segment long, n_ids long, doc_ids array<long>, lengths array<long>, blocks binary"
 
 
@@ -93,26 +96,45 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizers file whose pieces never span a blank, with a cache of encoded words."""
+    """A tokenizers file that ignores case and whose pieces span neither white space
+    nor the border between letters and punctuation marks.
+
+    Each word is then encoded once, whatever its case and the marks after it, as
+    long as it stays in the cache. Words that a full cache held stay available
+    until the next one is full.
+    """
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        rows = [(text or "").split(" ") for text in texts]
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        # case counts in the names of special tokens
+        rows = [(x if b"<|" in x else x.lower()).split() for x in pc.fill_null(texts.cast(pa.binary()), b"").to_pylist()]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*rows).difference(self.known))
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            found = self.library.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
+            self.known, self.older = {}, self.known
+        new = self._unknown(set().union(*rows))
+        parts = {x: found.groups() for x in new if (found := WORD_AND_MARKS.fullmatch(x))}
+        self._learn(list(self._unknown(new.difference(parts).union(*parts.values()))))
+        self.known.update((x, self.known[word] + self.known[marks]) for x, (word, marks) in parts.items())
         end = np.array([end_id], dtype="<u4").tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, row), end]), dtype="<u4") for row in rows]
 
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        words = words.difference(self.known)
+        held = words.intersection(self.older)
+        self.known.update((x, self.older[x]) for x in held)
+        return words - held
+
+    def _learn(self, words: list[bytes]) -> None:
+        for i in range(0, len(words), 20_000):
+            part = words[i:i + 20_000]
+            found = self.library.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
+            self.known.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(model: str) -> WordTokenizer:
@@ -123,7 +145,7 @@ def word_tokenizer(model: str) -> WordTokenizer:
 def write_tokens(docs: DataFrame, model: str, path: str, end_id: int = 2, segment_ids: int = 1 << 20) -> None:
     """Write the ids of all texts to ``path`` in ascending ``doc_id`` order.
 
-    ``model`` is the content of a tokenizers file that breaks words at blanks.
+    ``model`` is the content of a tokenizers file as :class:`WordTokenizer` needs it.
     Each text is followed by ``end_id``; null and empty texts are that id alone.
     Rows that repeat a ``doc_id`` are stored one after the other, rows without
     it first. A segment is closed once it has ``segment_ids`` ids; documents are
@@ -144,7 +166,7 @@ def write_tokens(docs: DataFrame, model: str, path: str, end_id: int = 2, segmen
                                    names=["shard", "segment", "n_ids", "doc_ids", "lengths", "blocks"])
 
         for batch in pieces(batches, "text"):
-            held += tokenizer.encode(batch.column("text").to_pylist(), end_id)
+            held += tokenizer.encode(batch.column("text"), end_id)
             doc_ids += batch.column("doc_id").to_pylist()
             if sum(map(len, held)) >= segment_ids:
                 yield segment()
