@@ -135,7 +135,8 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 
 
 def rarest(texts: pa.Array, size: int, least: float, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows, n-grams, ranks and text lengths of the n-grams that a partner of ``least`` can share first.
+    """Rows, n-grams, those before them, ranks and text lengths of the n-grams that a
+    partner of ``least`` can share first.
 
     All texts rank their n-grams in one order, by ``counts`` and then by hash.
     N-grams that share a count only rank less well; nothing is missed by it.
@@ -143,14 +144,17 @@ def rarest(texts: pa.Array, size: int, least: float, counts: np.ndarray) -> tupl
     """
     row, grams = _shingles(texts, size)
     if not len(row):
-        return row, grams, row, row
+        return row, grams, grams, row, row
     grams = _label_repeats(row, grams)
     seen = counts[_slots(grams)]
     order = np.lexsort((grams, seen, row))
     lengths = np.bincount(row, minlength=len(texts))
     rank = np.arange(len(row)) - (np.cumsum(lengths) - lengths)[row]
     use = (rank <= lengths[row] * (1 - least) + 1e-9) & (seen[order] > 1)
-    return row[use], grams[order][use], rank[use], lengths[row[use]]
+    row, grams = row[use], grams[order][use]
+    before = np.append(np.uint64(0), grams[:-1])[:len(grams)]
+    before[np.append(True, row[1:] != row[:-1])[:len(row)]] = 0
+    return row, grams, before, rank[use], lengths[row]
 
 
 def _rare_pairs(texts: DataFrame, pairs: DataFrame, groups: DataFrame, size: int, least: float) -> DataFrame:
@@ -184,18 +188,21 @@ def _rare_pairs(texts: DataFrame, pairs: DataFrame, groups: DataFrame, size: int
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            row, grams, rank, length = rarest(batch.column("text"), size, least, shared.value)
+            row, grams, before, rank, length = rarest(batch.column("text"), size, least, shared.value)
             at = pa.array(row)
             yield pa.record_batch([batch.column("doc_id").take(at), batch.column("class_id").take(at),
-                                   pa.array(grams.view(np.int64)), pa.array(length - rank), pa.array(length)],
-                                  names=["doc_id", "class_id", "gram", "left", "length"])
+                                   pa.array(grams.view(np.int64)), pa.array(before.view(np.int64)),
+                                   pa.array(length - rank), pa.array(length)],
+                                  names=["doc_id", "class_id", "gram", "before", "left", "length"])
 
     rare = staged(texts.join(open_ids, "doc_id").select("doc_id", "class_id", "text").mapInArrow(
-        select, "doc_id long, class_id long, gram long, left long, length long"), "rare-grams")
+        select, "doc_id long, class_id long, gram long, before long, left long, length long"), "rare-grams")
     # all that two texts share ranks no lower than the first n-gram they share
     enough = F.least("a.left", "b.left") >= least / (1 + least) * (F.col("a.length") + F.col("b.length")) - 1e-6
+    # two texts that also share the n-gram before have met there already
+    new = (F.col("a.before") != F.col("b.before")) | (F.col("a.before") == 0)
     return (rare.alias("a").join(rare.alias("b"), (F.col("a.gram") == F.col("b.gram"))
-                                 & (F.col("a.class_id") > F.col("b.class_id")) & enough)
+                                 & (F.col("a.class_id") > F.col("b.class_id")) & new & enough)
             .select(F.col("a.doc_id").alias("id"), F.col("b.doc_id").alias("pivot")).distinct())
 
 
@@ -231,8 +238,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
     Two documents are linked if at least ``least`` of their ``size``-word n-grams
     align in order; words are compared in lower case. Equal texts are joined
     first and compared once; texts without words (null, empty, blank) count as
-    equal. Rows that repeat a ``doc_id`` count once; rows without
-    ``doc_id`` are left out. Other columns are ignored.
+    equal. A ``doc_id`` that repeats gives one row: it joins the copies of all its
+    texts, and near duplicates of the greatest. Rows without ``doc_id`` are left
+    out. Other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
 
@@ -250,8 +258,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
         sketch, "doc_id long, copy_a long, copy_b long, sketches array<long>"), "sketches")
     texts = staged(sketched.groupBy("copy_a", "copy_b").agg(
         F.min("doc_id").alias("id"), F.first("sketches").alias("sketches")), "distinct-texts")
-    copies = (sketched.join(texts.select("copy_a", "copy_b", "id"), ["copy_a", "copy_b"])
-              .where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
+    # each document hangs on the first copy of its text; only those copies are grouped
+    members = staged(sketched.join(texts.select("copy_a", "copy_b", "id"), ["copy_a", "copy_b"])
+                     .select("doc_id", "id"), "members")
+    first = members.groupBy("doc_id").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    repeated = (members.join(first.where("id < last").select("doc_id", F.col("id").alias("b")), "doc_id")
+                .where("id <> b").select(F.col("id").alias("a"), "b"))
 
     # a spot is a sketch, or a sketch with the next one, which parts crowded sketches; 64 bits each
     spots = texts.select("id", F.explode(F.flatten(F.transform("sketches", lambda value, k: F.array(
@@ -270,7 +282,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
             yield batch.select(["a", "b"]).filter(keep)
 
     wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("doc_id")).distinct()
-    full = staged(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    full = staged(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")),
+                  "candidate-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return (pairs.join(full.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
@@ -278,11 +291,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
                 .select(F.col("id").alias("a"), F.col("pivot").alias("b"), "text", "pivot_text")
                 .mapInArrow(verify, "a long, b long"))
 
-    groups = _same_group(copies.unionByName(verified(pairs)))
+    groups = _same_group(repeated.unionByName(verified(pairs)))
     more = verified(_rare_pairs(full, pairs, groups, size, least))
     groups = _same_group(groups.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).unionByName(more))
-    return (sketched.select("doc_id").distinct().join(groups, "doc_id", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    return (first.join(groups.withColumnRenamed("doc_id", "id"), "id", "left")
+            .select("doc_id", F.coalesce("class_id", "id").alias("class_id")))
 
 
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
