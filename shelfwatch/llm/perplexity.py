@@ -241,7 +241,8 @@ def judge(docs: DataFrame, width: float = 4.0, most_repeated: int = 20, fewest_w
             .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
             .withColumn("name", F.concat(F.col("fold").cast("string"), "lang"))
             .withColumn("row_key", F.xxhash64("doc_id", "text", "lang")))
-    few = docs.groupBy("lang").count().where(F.col("count") < fewest_texts).select("lang")
+    # written first, so that joins know how small it is and leave the n-grams where they are
+    few = staged(docs.groupBy("lang").count().where(F.col("count") < fewest_texts).select("lang"), "rare-languages")
     counts = staged(count_grams(docs, most_repeated, fewest_words), "byte-grams")
     model = staged(_keyed(_held_out(counts, few)), "byte-model")
     slices = max(1, -(-model.count() // slice_size))
