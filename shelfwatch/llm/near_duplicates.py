@@ -59,12 +59,13 @@ def _label_repeats(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(hashes + earlier * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches_of(texts: pa.Array, size: int, count: int) -> list[np.ndarray]:
-    """``count`` order-sensitive sketches per text; none for texts without words."""
+def sketches_of(texts: pa.Array, size: int, count: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """``count`` order-sensitive sketches per text, none for texts without words, and its number of n-grams."""
     row, hashes = _shingles(texts, size)
     out = [np.zeros(0, dtype=np.int64)] * len(texts)
+    n_grams = np.bincount(row, minlength=len(texts))
     if not len(row):
-        return out
+        return out, n_grams
     hashes = _label_repeats(row, hashes)
     starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
     lengths = np.diff(np.concatenate([starts, [len(row)]]))
@@ -82,7 +83,7 @@ def sketches_of(texts: pa.Array, size: int, count: int) -> list[np.ndarray]:
         table[:, k] = mix(one * np.uint64(3) + two + np.uint64(k))
     for r, values in zip(row[starts], table.view(np.int64)):
         out[r] = values
-    return out
+    return out, n_grams
 
 
 def aligned(a: list[int], b: list[int], skip_a: int, skip_b: int) -> int:
@@ -246,18 +247,18 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
+            sketches, n_grams = sketches_of(batch.column("text"), size, count)
             yield pa.record_batch([batch.column("doc_id"), batch.column("copy_a"), batch.column("copy_b"),
-                                   pa.array(sketches_of(batch.column("text"), size, count),
-                                            pa.list_(pa.int64()))],
-                                  names=["doc_id", "copy_a", "copy_b", "sketches"])
+                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(n_grams.astype(np.int64))],
+                                  names=["doc_id", "copy_a", "copy_b", "sketches", "length"])
 
     bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     marked = docs.select("doc_id", "text", F.xxhash64(bare).alias("copy_a"),
                          F.xxhash64(F.lit(1), bare).alias("copy_b"))
     sketched = staged(marked.mapInArrow(
-        sketch, "doc_id long, copy_a long, copy_b long, sketches array<long>"), "sketches")
+        sketch, "doc_id long, copy_a long, copy_b long, sketches array<long>, length long"), "sketches")
     texts = staged(sketched.groupBy("copy_a", "copy_b").agg(
-        F.min("doc_id").alias("id"), F.first("sketches").alias("sketches")), "distinct-texts")
+        F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"), F.first("length").alias("length")), "distinct-texts")
     # each document hangs on the first copy of its text; only those copies are grouped
     members = staged(sketched.join(texts.select("copy_a", "copy_b", "id"), ["copy_a", "copy_b"])
                      .select("doc_id", "id"), "members")
@@ -266,11 +267,15 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
                 .where("id <> b").select(F.col("id").alias("a"), "b"))
 
     # a spot is a sketch, or a sketch with the next one, which parts crowded sketches; 64 bits each
-    spots = texts.select("id", F.explode(F.flatten(F.transform("sketches", lambda value, k: F.array(
+    spots = texts.select("id", "length", F.explode(F.flatten(F.transform("sketches", lambda value, k: F.array(
         value, F.xxhash64(value, F.get("sketches", (k + 1) % count)))))).alias("spot"))
-    pivots = (spots.groupBy("spot").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+    pivots = (spots.groupBy("spot").agg(F.min("id").alias("pivot"), F.max("id").alias("last"),
+                                        F.min_by("length", "id").alias("pivot_length"))
               .where("pivot < last").drop("last"))
-    pairs = staged(spots.join(pivots, "spot").where("id <> pivot").select("id", "pivot").distinct(), "pairs")
+    # texts of too different lengths can't reach ``least``, so they needn't be fetched to compare them
+    possible = F.least("length", "pivot_length") >= least * F.greatest("length", "pivot_length") - 1e-6
+    pairs = staged(spots.join(pivots, "spot").where("id <> pivot")
+                   .select("id", "pivot", possible.alias("possible")).distinct(), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -281,7 +286,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
             keep = pa.array([similarity(a, b, least) >= least for a, b in zip(*sides)], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
-    wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("doc_id")).distinct()
+    # written first, so that the join knows the size of the ids and can leave the texts where they are
+    wanted = staged(pairs.select(F.explode(F.array("id", "pivot")).alias("doc_id")).distinct(), "candidates")
     full = staged(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")),
                   "candidate-texts")
 
@@ -291,7 +297,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, size: int = 5, count: i
                 .select(F.col("id").alias("a"), F.col("pivot").alias("b"), "text", "pivot_text")
                 .mapInArrow(verify, "a long, b long"))
 
-    groups = _same_group(repeated.unionByName(verified(pairs)))
+    groups = _same_group(repeated.unionByName(verified(pairs.where("possible"))))
     more = verified(_rare_pairs(full, pairs, groups, size, least))
     groups = _same_group(groups.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).unionByName(more))
     return (first.join(groups.withColumnRenamed("doc_id", "id"), "id", "left")
