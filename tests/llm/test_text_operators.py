@@ -176,5 +176,4 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     got = {r.page_id: r.text for r in main_text.extract_text(pages).collect()}
     assert got[1] == "T & t\n\none two\n\nthree" and got[4] == ""
     assert main_text.common_lines(["a", "x", "b", "c"], ["a", "b", "y", "c"]) == {0, 2, 3}
-    one, two = (main_text.read_page(plain.format(x)) for x in ("first", "second"))
-    assert main_text.own_lines(one, [two]) == ["first"]
+    assert (got[2], got[3]) == ("first", "second")
