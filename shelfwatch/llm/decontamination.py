@@ -5,8 +5,8 @@ together, so an edited copy is found by any three words in a row that it kept.
 A common phrase brings many together that have little else in common; those
 are told apart by counting shared words, which no copy can fail. A
 Smith-Waterman alignment of the item with the words around the seeds then
-decides. Items are handled in blocks of a
-bounded number of words, so what each task holds does not grow with the
+decides. Items of fewer than three words have no triple; they count where they
+fill a whole line. Items are handled in blocks of a bounded number of words, so what each task holds does not grow with the
 benchmark, and documents are read where they lie and never shuffled.
 """
 
@@ -41,7 +41,7 @@ class Items(NamedTuple):
 
 
 def item_block(ids: list[int], texts: list[str]) -> Items:
-    """Prepare items; those of fewer than ``SEED_WORDS`` words have no seeds and are never found."""
+    """Prepare items; those of fewer than ``SEED_WORDS`` words have no seeds."""
     words = find_words(pa.array(texts, pa.string()))
     seeds, first = windows(words.row, words.hash, SEED_WORDS)
     order = np.argsort(seeds, kind="stable")
@@ -82,10 +82,11 @@ def sharing(items: Items, owners: np.ndarray, text: np.ndarray, least: float) ->
     """
     low, size = items.bounds[owners], np.diff(items.bounds)[owners]
     ends = np.cumsum(size)
-    known = np.zeros(1 << WORD_BITS, dtype=bool)
-    known[text >> np.uint64(64 - WORD_BITS)] = True
+    bits = np.uint64(64 - max(WORD_BITS, len(text).bit_length() + 3))  # mostly empty for long texts, too
+    known = np.zeros(1 << (64 - int(bits)), dtype=bool)
+    known[text >> bits] = True
     at = np.arange(ends[-1]) + np.repeat(low - ends + size, size)
-    shared = np.add.reduceat(known[items.words[at] >> np.uint64(64 - WORD_BITS)], ends - size, dtype=np.int64)
+    shared = np.add.reduceat(known[items.words[at] >> bits], ends - size, dtype=np.int64)
     return owners[shared >= least * size]
 
 
@@ -125,23 +126,35 @@ def find_items(items: Items, texts: pa.Array, least: float) -> list[tuple[int, i
     return out
 
 
+def short_item_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, score)`` of the lines that consist of an item of one or two words."""
+    words = lambda text: F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    short = lambda found: F.size(found).between(1, SEED_WORDS - 1)
+    lines = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), words), short))
+    items = items.select("item_id", words(F.col("text")).alias("words")).where(short(F.col("words")))
+    return (docs.select("doc_id", F.explode(lines).alias("words")).join(items, "words")
+            .select("doc_id", "item_id", F.lit(1.0).alias("score")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5,
                block_words: int = 2_000_000) -> DataFrame:
     """``(doc_id, item_id, score)`` of every document that holds a benchmark item.
 
     ``score`` is 1 for a whole copy and falls with each exchanged, missing or
     added word. A copy edited so densely that no three words in a row are left
-    is not found. Null texts hold nothing; items of fewer than three words are
-    never found. Equal items are all
-    reported. Extra columns are ignored. An empty table on either side gives an
-    empty result.
+    is not found. An item of one or two words is found as a whole line only,
+    since ordinary prose may hold it by chance. Null texts hold nothing, and
+    items without words are never found. Equal items are all reported, and so
+    are repeated documents. Extra columns are ignored. An empty table on either
+    side gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-    total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_words))
-    result = None
+    n_words = F.size(F.split(F.trim(F.regexp_replace("text", r"[\x09-\x0D]", " ")), " +"))
+    total, shortest = items.agg(F.sum(n_words), F.min(n_words)).first()
+    blocks = max(1, math.ceil((total or 0) / block_words))
+    result = short_item_lines(docs, items) if shortest is not None and shortest < SEED_WORDS else None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         block = item_block([r.item_id for r in rows], [r.text for r in rows])
