@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,12 @@ from shelfwatch.sources.tables import table_path
 
 BLOCK = 256
 CACHED_WORDS = 400_000
-WORD_AND_MARKS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
+#: UTF-8 of words from the letters a to z and ß to ÿ, which no normalizer changes.
+LETTERS = rb"(?=[a-z\xc3])[a-z]*(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*)*"
+PLAIN_WORD = re.compile(LETTERS)
+WORD_AND_MARKS = re.compile(rb"(" + LETTERS + rb")([!-&(-/:-@\[-`{-~]+)")
+#: Byte-level vocabularies write a byte as its Latin-1 character or, if that isn't printable, as one from 256 on.
+BYTE_CHARS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512)))
 SEGMENT = "shard long, segment long, n_ids long, doc_ids array<long>, lengths array<long>, blocks binary"
 
 
@@ -96,8 +102,8 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizers file that ignores case and whose pieces span neither white space
-    nor the border between letters and punctuation marks.
+    """A byte-level tokenizers file that ignores case and whose pieces span neither white
+    space nor the border between letters and punctuation marks.
 
     Each word is then encoded once, whatever its case and the marks after it, as
     long as it stays in the cache. Words that a full cache held stay available
@@ -108,6 +114,7 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_str(model)
+        self.split_word = self.library.model.tokenize
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -125,15 +132,22 @@ class WordTokenizer:
 
     def _unknown(self, words: set[bytes]) -> set[bytes]:
         words = words.difference(self.known)
-        held = words.intersection(self.older)
+        held = self.older.keys() & words
         self.known.update((x, self.older[x]) for x in held)
         return words - held
 
     def _learn(self, words: list[bytes]) -> None:
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
+        packed = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
+        others = []
+        for x in words:
+            if PLAIN_WORD.fullmatch(x):  # one word to the tokenizer, so its model alone decides
+                self.known[x] = packed([piece.id for piece in self.split_word(x.decode("latin-1").translate(BYTE_CHARS))])
+            else:
+                others.append(x)
+        for i in range(0, len(others), 20_000):
+            part = others[i:i + 20_000]
             found = self.library.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
+            self.known.update((x, packed(y.ids)) for x, y in zip(part, found))
 
 
 @lru_cache(maxsize=1)
