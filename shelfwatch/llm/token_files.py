@@ -63,11 +63,15 @@ def pack(ids: np.ndarray, share: float = 0.98) -> bytes:
             moved = column << np.uint64(shift)
             bits[word] |= moved & np.uint64(0xFFFFFFFF)
             bits[min(word + 1, len(bits) - 1)] |= moved >> np.uint64(32)
-        packed = np.ascontiguousarray(bits[:BLOCK * int(width) // 32].T.astype("<u4"))
-        for i, row in enumerate(rows):
-            odd = np.flatnonzero(high[i])
-            out[row] = b"".join((low[row].astype("<u4").tobytes(), np.array([width, len(odd)], "<u2").tobytes(),
-                                 packed[i].tobytes(), odd.astype("<u2").tobytes(), high[i][odd].astype("<u4").tobytes()))
+        odd, where = np.nonzero(high)
+        ends = np.searchsorted(odd, np.arange(len(rows) + 1))
+        heads = np.stack([low[rows], width + (np.diff(ends) << 16)])
+        body = np.concatenate([heads, bits[:BLOCK * int(width) // 32]]).T.astype("<u4").tobytes()
+        where, over = where.astype("<u2").tobytes(), high[odd, where].astype("<u4").tobytes()
+        size, ends = len(body) // len(rows), ends.tolist()
+        for i, row in enumerate(rows.tolist()):
+            first, last = ends[i], ends[i + 1]
+            out[row] = body[i * size:(i + 1) * size] + where[2 * first:2 * last] + over[4 * first:4 * last]
     starts = np.cumsum([0, *map(len, out)])[:-1] if out else np.zeros(0)
     return np.array([n], "<u8").tobytes() + starts.astype("<u8").tobytes() + b"".join(out)
 
