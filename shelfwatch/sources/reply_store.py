@@ -1,8 +1,8 @@
 """Model replies kept for good, so that no prompt is paid for twice.
 
-Replies are stored under the SHA-256 of their prompt. New prompts are sent in
-chunks; each chunk's replies are committed before the next chunk starts. A job
-that stops, for whatever reason, and runs again looks up what is saved and
+Replies are stored under the SHA-256 of their prompt. New prompts are dealt to
+many small tasks, and each task's replies are committed as soon as it ends. A
+job that stops, for whatever reason, and runs again looks up what is saved and
 sends only the rest, and two books with the same prompt share one call.
 """
 
@@ -20,6 +20,11 @@ from shelfwatch.sources.tables import read_table_or_empty, table_path
 REPLIES = "model_replies"
 STATUS_OK, STATUS_EMPTY, STATUS_ERROR = "ok", "empty", "error"
 
+#: Tasks of one Spark job, unless the calls at once are limited.
+TASKS_PER_JOB = 1_000
+#: With version 2, files of finished tasks stay when their job fails.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 Model = Callable[[str], str]
 
 
@@ -45,16 +50,18 @@ def _caller(model: Model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
 class ReplyStore:
     """Replies below the folder ``root``, which all executors reach.
 
-    ``calls_per_commit`` is about how many calls a crash can cost;
-    ``parallel_calls`` is how many tasks call the model at once (by default one
-    per core).
+    ``calls_per_commit`` is about how many calls a crash can cost, in all tasks
+    that run at the time; ``parallel_calls`` is how many tasks call the model at
+    once (by default one per core). With a limit of its own, a Spark job has no
+    more tasks than that; otherwise few jobs send all prompts.
     """
 
     def __init__(self, spark: SparkSession, root: str, calls_per_commit: int = 2_000,
                  parallel_calls: int | None = None):
         self.spark, self.root = spark, root
-        self.calls_per_commit = calls_per_commit
         self.parallel_calls = parallel_calls or spark.sparkContext.defaultParallelism
+        self.calls_per_task = max(1, calls_per_commit // self.parallel_calls)
+        self.tasks_per_job = parallel_calls or max(TASKS_PER_JOB, self.parallel_calls)
 
     def calls(self) -> DataFrame:
         """Every call ever committed: ``key``, ``status``, ``reply``, ``error``."""
@@ -71,7 +78,7 @@ class ReplyStore:
 
     def ask(self, prompts: DataFrame, model: Model) -> None:
         """Send each of ``prompts(key, prompt)`` that has no saved reply, once."""
-        chunks = -(-prompts.count() // self.calls_per_commit)
+        chunks = -(-prompts.count() // (self.calls_per_task * self.tasks_per_job))
         if not chunks:
             return
         wanted = prompts.where("prompt IS NOT NULL").groupBy("key").agg(F.min("prompt").alias("prompt"))
@@ -83,12 +90,12 @@ class ReplyStore:
          .withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks)).cast("int"))
          .hint("rebalance", "chunk").write.partitionBy("chunk").parquet(queue))
         pending = self.spark.read.schema("key string, prompt string, chunk int").parquet(queue)
-        for row in pending.select("chunk").distinct().orderBy("chunk").collect():
-            (pending.where(F.col("chunk") == row.chunk).select("key", "prompt")
-             .repartition(self.parallel_calls)
+        for chunk, calls in pending.groupBy("chunk").count().orderBy("chunk").collect():
+            tasks = min(self.tasks_per_job, max(self.parallel_calls, -(-calls // self.calls_per_task)))
+            (pending.where(F.col("chunk") == chunk).select("key", "prompt")
+             .repartition(tasks)
              .mapInPandas(_caller(model), "key string, status string, reply string, error string")
-             .coalesce(max(1, self.parallel_calls // 8))
-             .write.mode("append").parquet(table_path(self.root, REPLIES)))
+             .write.mode("append").options(**TASKS_COMMIT).parquet(table_path(self.root, REPLIES)))
 
     def answer(self, requests: DataFrame, model: Model, fallbacks: dict[str, str]) -> DataFrame:
         """``(id, kind, text, status)`` for every row of ``requests(id, kind, prompt)``.

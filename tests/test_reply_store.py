@@ -57,6 +57,27 @@ def test_a_job_that_dies_asks_only_for_what_it_had_not_committed(spark, tmp_path
     assert calls(log) == before + again
 
 
+def test_many_prompts_need_no_more_jobs_and_finished_tasks_outlive_a_crash(spark, tmp_path):
+    def jobs(name, count):
+        spark.sparkContext.setJobGroup(name, name)
+        answers(ReplyStore(spark, str(tmp_path / name), calls_per_commit=8), requests(spark, [f"{name} {i}" for i in range(count)]), str.upper)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    assert jobs("many", 400) <= jobs("few", 8) + 3
+
+    log = tmp_path / "log"
+    note = logged_model(log)
+
+    def dies_late(prompt):
+        if len(log.read_text().splitlines() if log.exists() else []) >= 100:
+            os._exit(1)
+        return note(prompt)
+    store = ReplyStore(spark, str(tmp_path / "late"), calls_per_commit=8)
+    with pytest.raises(Exception):
+        answers(store, requests(spark, [f"late {i}" for i in range(400)]), dies_late)
+    assert 100 - 2 * 8 <= store.saved().count() <= calls(log).total()
+
+
 def test_equal_prompts_share_a_call_and_failures_are_tried_again(spark, tmp_path):
     asked = requests(spark, ["same", "same", None, "bad", "", "same"])
     store = ReplyStore(spark, str(tmp_path))
