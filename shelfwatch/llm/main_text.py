@@ -1,10 +1,10 @@
 """Extract the main text of web pages.
 
-Page structure comes first: scripts, menus, adverts, forms and comments are cut
-by their elements, and a page that marks its article is reduced to it. A page
-that marks none still carries lines of its site's template. Such a page is
-compared with the pages next to it by URL path on the same host: lines are
-aligned by longest common subsequence, and shared lines are deleted.
+Scripts, menus, adverts, forms and comments are cut by their elements. Every
+page is then compared with the pages next to it by URL path on the same host:
+lines are aligned by longest common subsequence, and shared lines are taken for
+the site's template. Marked articles check this: one with a line of its own is
+main text as a whole, one without any is a part of the template.
 """
 
 from __future__ import annotations
@@ -42,24 +42,25 @@ WHITE = re.compile(r"\s+")
 
 
 class Page(NamedTuple):
-    """Blocks of text in page order; ``marked`` if they come from an article element."""
+    """Blocks of text in page order, and the number of each one's innermost article element (0: none)."""
 
     lines: list[str]
-    marked: bool
+    articles: list[int]
 
 
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []  # elements inside a cut one, which is the first
-        self.articles: list[str] = []
+        self.articles: list[tuple[str, int]] = []  # open ones, by tag and number
+        self.begun = 0
         self.text: list[str] = []
-        self.found: list[tuple[bool, str]] = []
+        self.found: list[tuple[int, str]] = []
 
     def end_block(self) -> None:
         text = WHITE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.found.append((bool(self.articles), text))
+            self.found.append((self.articles[-1][1] if self.articles else 0, text))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -82,22 +83,26 @@ class _Blocks(HTMLParser):
         if tag in CUT or tag == "header" and not self.articles or not outer and (hidden or MARKS.search(marks)):
             self.open = [tag]
         elif tag in ("article", "main"):
-            self.articles.append(tag)
+            self.begun += 1
+            self.articles.append((tag, self.begun))
+
+    def in_article(self, tag: str) -> bool:
+        return any(tag == x for x, _ in self.articles)
 
     def handle_endtag(self, tag: str) -> None:
         if self.open:
             if tag == self.open[0]:
                 self.open.pop()
-            elif tag in ("body", "html") or tag in self.articles:  # a cut element was never closed
+            elif tag in ("body", "html") or self.in_article(tag):  # a cut element was never closed
                 self.open = []
             else:
                 return
-            if self.open or tag not in self.articles:
+            if self.open or not self.in_article(tag):
                 return
         if tag in BLOCKS:
             self.end_block()
-        if tag in self.articles:
-            while self.articles.pop() != tag:
+        if self.in_article(tag):
+            while self.articles.pop()[0] != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
@@ -106,22 +111,21 @@ class _Blocks(HTMLParser):
 
 
 def read_page(html: str | None) -> Page:
-    """The text blocks of a page: its article if it marks one, else all that its structure doesn't cut."""
+    """The text blocks of a page that its structure doesn't cut."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    article = [text for inside, text in parser.found if inside]
-    return Page(article, True) if article else Page([text for _, text in parser.found], False)
+    return Page([text for _, text in parser.found], [article for article, _ in parser.found])
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
+def common_lines(a: list, b: list) -> set[int]:
     """Positions in ``a`` of a longest common subsequence of lines.
 
     The n-th of equal lines matches the n-th of the other page, which keeps the
     work in proportion to the lines.
     """
-    def numbered(lines: list[str]) -> list[tuple[str, int]]:
+    def numbered(lines: list) -> list[tuple]:
         seen: Counter = Counter()
         out = []
         for line in lines:
@@ -145,40 +149,53 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def own_lines(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """The lines of a page without those that it shares with a neighbour."""
-    shared = set().union(*(common_lines(lines, other) for other in neighbours))
-    return [x for i, x in enumerate(lines) if i not in shared]
+def template_lines(articles: list[int], shared: set[int]) -> list[int]:
+    """Positions of a page's template lines, given those that it shares with its neighbours.
+
+    Shared lines inside an article stay if the article has a line of its own, or
+    if no article has one. Lines outside count only on pages that mark no article.
+    """
+    if not any(articles):
+        return sorted(shared)
+    own = {x for i, x in enumerate(articles) if x and i not in shared}
+    return [i for i, x in enumerate(articles) if x and own and x not in own]
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, marked, lines)`` of all pages, see :class:`Page`."""
+    """``(page_id, url, lines, articles)`` of all pages, see :class:`Page`."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "html"):
             found = [read_page(html) for html in batch.column("html").to_pylist()]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"),
-                                   pa.array([x.marked for x in found], pa.bool_()),
-                                   pa.array([x.lines for x in found], pa.list_(pa.string()))],
-                                  names=["page_id", "url", "marked", "lines"])
+                                   pa.array([x.lines for x in found], pa.list_(pa.string())),
+                                   pa.array([x.articles for x in found], pa.list_(pa.int32()))],
+                                  names=["page_id", "url", "lines", "articles"])
 
     return (pages.select(F.col("page_id").cast("long"), "url", "html")
-            .mapInArrow(read, "page_id long, url string, marked boolean, lines array<string>"))
+            .mapInArrow(read, "page_id long, url string, lines array<string>, articles array<int>"))
 
 
 def without_template(pages: DataFrame, block: int = 1000) -> DataFrame:
-    """``pages(page_id, url, lines)`` without the lines that neighbouring pages share.
+    """``pages(page_id, url, lines)`` without the lines of their site's template.
 
+    ``articles``, if there, tells each line's article, see :func:`template_lines`.
     Pages of one host with equal lines count as one page, at the smallest of
     their paths. These are numbered by host and path and compared with the one
     before and the one after on the same host, so neighbours always differ and
     don't depend on how Spark deals the rows. Tasks get whole blocks of
-    ``block`` numbers and a copy of the page on either side of the block.
+    ``block`` numbers and a copy of the page on either side of the block. Only
+    hashes of the lines move for this, and the texts stay where they are if few
+    pages lose a line.
     """
+    if "articles" not in pages.columns:
+        pages = pages.withColumn("articles", F.transform("lines", lambda _: F.lit(0)))
     host, path = url_parts(F.col("url"))
-    pages = pages.select("page_id", "url", "lines", host.alias("host"), path.alias("path"),
-                         F.sha2(F.array_join("lines", "\n"), 256).alias("digest"))
-    distinct = numbered(pages.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines")),
-                        ["host", "path", "digest"], "distinct-pages")
+    pages = pages.select("page_id", "url", "lines", "articles", host.alias("host"), path.alias("path"),
+                         F.unhex(F.sha2(F.array_join("lines", "\n"), 256)).alias("digest"))
+    hashes = F.transform("lines", lambda line: F.xxhash64(line))
+    distinct = numbered(pages.where("size(lines) > 0").withColumn("hashes", hashes).groupBy("host", "digest").agg(
+        F.min("path").alias("path"), F.first("hashes").alias("lines"), F.collect_set("articles").alias("layouts")),
+        ["host", "path", "digest"], "distinct-pages")
     home = F.floor(F.col("number") / block)
     blocks = F.array_distinct(F.transform(F.array(F.lit(0), F.lit(-1), F.lit(1)),
                                           lambda step: F.floor((F.col("number") + step) / block)))
@@ -191,44 +208,45 @@ def without_template(pages: DataFrame, block: int = 1000) -> DataFrame:
             yield None  # lets the last page out
 
         def done(held: list[tuple]) -> pa.RecordBatch:
-            return pa.record_batch([pa.array([x[k] for x in held], kind) for k, kind in
-                                    enumerate((pa.string(), pa.string(), pa.list_(pa.string())))],
-                                   names=["host", "digest", "lines"])
+            kinds = (pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32()))
+            return pa.record_batch([pa.array([x[k] for x in held], kind) for k, kind in enumerate(kinds)],
+                                   names=["host", "digest", "articles", "template"])
 
         before = this = None
         held: list[tuple] = []
         for after in rows():
             if this is not None and this["own"]:
-                near = [x["lines"] for x in (before, after) if x is not None and x["host"] == this["host"]
-                        and abs(x["number"] - this["number"]) == 1]
-                held.append((this["host"], this["digest"], own_lines(this["lines"], near)))
-                if len(held) == 100:
+                shared = set().union(*(common_lines(this["lines"], x["lines"]) for x in (before, after)
+                                       if x is not None and x["host"] == this["host"] and abs(x["number"] - this["number"]) == 1))
+                held += [(this["host"], this["digest"], articles, template) for articles in this["layouts"]
+                         if (template := template_lines(articles, shared))]
+                if len(held) >= 100:
                     yield done(held)
                     held = []
             before, this = this, after
         yield done(held)
 
-    own = (distinct.select("host", "digest", "lines", "number", home.alias("home"), F.explode(blocks).alias("block"))
-           .withColumn("own", F.col("block") == F.col("home"))
-           .repartition("block").sortWithinPartitions("block", "number")
-           .select("host", "digest", "lines", "number", "own")
-           .mapInArrow(compare, "host string, digest string, lines array<string>"))
-    return pages.drop("lines").join(own, ["host", "digest"]).select("page_id", "url", "lines")
+    found = staged(distinct.select("host", "digest", "lines", "layouts", "number", home.alias("home"), F.explode(blocks).alias("block"))
+                   .withColumn("own", F.col("block") == F.col("home"))
+                   .repartition("block").sortWithinPartitions("block", "number")
+                   .select("host", "digest", "lines", "layouts", "number", "own")
+                   .mapInArrow(compare, "host string, digest binary, articles array<int>, template array<int>"), "template-lines")
+    marked = F.exists("articles", lambda x: x > 0)
+    main = F.filter("lines", lambda _, i: (~marked | (F.get("articles", i) > 0))
+                    & ~F.coalesce(F.array_contains("template", i), F.lit(False)))
+    return pages.join(found, ["host", "digest", "articles"], "left").select("page_id", "url", main.alias("lines"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` of all pages: the blocks of their main text, an empty line between them.
 
-    Only pages that mark no article are compared with others, see
-    :func:`without_template`; one that has its host to itself keeps all its
-    lines, and equal pages don't delete each other. Null or empty HTML gives an
-    empty text. Pages with a null URL count as one host. Repeated rows stay.
-    Extra columns are ignored. An empty table gives an empty result.
+    All pages are compared with their neighbours, see :func:`without_template`;
+    one that has its host to itself keeps all its lines, and equal pages don't
+    delete each other. Null or empty HTML gives an empty text. Pages with a null
+    URL count as one host. Repeated rows stay. Extra columns are ignored. An
+    empty table gives an empty result.
     """
-    found = staged(read_pages(pages), "read-pages")
-    texts = (found.where("marked").select("page_id", "url", "lines")
-             .unionByName(without_template(found.where("NOT marked AND size(lines) > 0")))
-             .unionByName(found.where("NOT marked AND size(lines) = 0").select("page_id", "url", "lines")))
+    texts = without_template(staged(read_pages(pages), "read-pages"))
     return texts.select("page_id", "url", F.array_join("lines", "\n\n").alias("text"))
 
 

@@ -51,6 +51,16 @@ def test_pages_lose_their_template_however_they_are_dealt(spark, parts):
     assert len(got) == len(rows) and {r.page_id: r.text for r in got} == want
 
 
+def test_articles_that_neighbours_share_are_template(spark):
+    offer = "<article><h2>Offer</h2><p>Buy now</p></article>"
+    rows = [(i, f"http://a.example/{i}", f"<p>Top</p><article><p>Text {i}</p><p>Same licence</p></article>{offer}") for i in range(3)]
+    rows.append((3, "http://a.example/3", "<p>Top</p><p>No article</p>"))
+    rows.append((4, "http://b.example/", "<article><p>Alone</p></article>" + offer))
+    got = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}\n\nSame licence" for i in range(3)} | {
+        3: "No article", 4: "Alone\n\nOffer\n\nBuy now"}
+
+
 def test_neighbours_across_blocks_and_an_empty_table(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i:03}", ["top", str(i), "end"]) for i in range(50)],
                                   "page_id long, url string, lines array<string>")
