@@ -102,7 +102,8 @@ def write_snapshots(elements: DataFrame, root: str) -> None:
     folders are the ISO year and ISO week of the run date. Dynamic partition
     overwrite replaces only the folders present in ``elements``: the same run
     date replaces its snapshot, another date adds one. NULL fields are written
-    out, so every element keeps all keys.
+    out, so every element keeps all keys. Each snapshot is gathered in one task
+    and becomes one file.
     """
     out = (elements
            .withColumn("list", F.col("list_id"))
@@ -110,7 +111,8 @@ def write_snapshots(elements: DataFrame, root: str) -> None:
            .withColumn("week", F.lpad(wk.iso_week("run_date").cast("string"), 2, "0"))
            .withColumn("run", F.date_format("run_date", "yyyy-MM-dd"))
            .select("book", "reviews", "list", "year", "week", "run"))
-    (out.write.mode("overwrite")
+    tasks = elements.sparkSession.sparkContext.defaultParallelism
+    (out.repartition(tasks, "list", "run").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", False)
      .partitionBy("list", "year", "week", "run")

@@ -51,6 +51,15 @@ def test_raw_control_characters_are_read(spark, tmp_path):
     assert got[0].book.id == 7 and got[0].book.title == "tab\there"
 
 
+def test_a_snapshot_is_one_file_however_its_elements_are_spread(spark, tmp_path):
+    rows = spark.createDataFrame([(i % 3, date(2026, 11, 2), element(i)["book"], []) for i in range(24)],
+                                 schemas.SNAPSHOT_ELEMENT.simpleString().replace(
+                                     "struct<book:", "struct<list_id:bigint,run_date:date,book:", 1))
+    bronze.write_snapshots(rows.repartition(8), str(tmp_path / "b"))
+    assert len(list((tmp_path / "b").rglob("part-*.json"))) == 3
+    assert bronze.read_landed_snapshots(spark, str(tmp_path / "b")).count() == 24
+
+
 def test_empty_and_broken_elements_become_rejects(spark, tmp_path):
     root = str(tmp_path / "b")
     write_json(f"{root}/list=1/year=2025/week=05/2025-01-27.json",
