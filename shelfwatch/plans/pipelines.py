@@ -111,7 +111,8 @@ def load_snapshot_archive(spark: SparkSession, root: str, store: SilverStore,
     """
     stage = scratch_path(spark, "snapshot-files")
     files = bronze.read_original_archive(spark, root)
-    files.write.parquet(stage)
+    # A task reads few files; gathered, their elements don't become as many small files again.
+    files.hint("rebalance", "file_key").write.parquet(stage)
     elements = spark.read.schema(files.schema).parquet(stage)
     weeks = [(r.year, r.week) for r in snap.with_run_week(elements).where("year IS NOT NULL")
              .select("year", "week").distinct().collect()]
