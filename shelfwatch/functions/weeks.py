@@ -85,8 +85,7 @@ def week_key(year, week) -> Column:
 
 def run_date_from_key(file_key) -> Column:
     """The run date: the ``YYYY-MM-DD`` file name at the end of a snapshot key."""
-    raw = F.regexp_extract(_col(file_key), r"(\d{4}-\d{2}-\d{2})\.json$", 1)
-    return F.try_to_date(F.nullif(raw, F.lit("")), "yyyy-MM-dd")
+    return F.regexp_extract(_col(file_key), r"(\d{4}-\d{2}-\d{2})\.json$", 1).try_cast("date")
 
 
 def week_end(d) -> Column:
