@@ -10,9 +10,9 @@ the files and a lost task leaves nothing behind.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,12 +29,12 @@ from shelfwatch.sources.tables import table_path
 
 BLOCK = 256
 CACHED_WORDS = 400_000
-#: UTF-8 of words from the letters a to z and ß to ÿ, which no normalizer changes.
-LETTERS = rb"(?=[a-z\xc3])[a-z]*(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*)*"
-PLAIN_WORD = re.compile(LETTERS)
-WORD_AND_MARKS = re.compile(rb"(" + LETTERS + rb")([!-&(-/:-@\[-`{-~]+)")
+#: Words from the letters a to z and ß to ÿ, which no normalizer changes, in UTF-8.
+PLAIN_WORD = re.compile(rb"(?=[a-z\xc3])[a-z]*(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*)*")
+LETTER_BEFORE_MARK = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 #: Byte-level vocabularies write a byte as its Latin-1 character or, if that isn't printable, as one from 256 on.
 BYTE_CHARS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512)))
+WORDS_AS_CHARS = "".join(" " if b == 32 else chr(BYTE_CHARS.get(b, b)) for b in range(256))
 SEGMENT = "shard long, segment long, n_ids long, doc_ids array<long>, lengths array<long>, blocks binary"
 
 
@@ -106,8 +106,9 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A byte-level tokenizers file that ignores case and whose pieces span neither white
-    space nor the border between letters and punctuation marks.
+    """A byte-level tokenizers file that ignores case, gives the last piece of each word
+    a suffix, and whose pieces span neither white space nor the border between letters
+    and punctuation marks.
 
     Each word is then encoded once, whatever its case and the marks after it, as
     long as it stays in the cache. Words that a full cache held stay available
@@ -117,41 +118,58 @@ class WordTokenizer:
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
         self.library = Tokenizer.from_str(model)
-        self.split_word = self.library.model.tokenize
+        self.plain = Tokenizer(self.library.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        vocab, suffix = self.library.get_vocab(), self.library.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
+        self.ends_word[[i for piece, i in vocab.items() if piece.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
-        # case counts in the names of special tokens
-        rows = [(x if b"<|" in x else x.lower()).split() for x in pc.fill_null(texts.cast(pa.binary()), b"").to_pylist()]
+        texts = pc.fill_null(texts, "")
+        lower = pc.replace_substring_regex(pc.ascii_lower(texts), LETTER_BEFORE_MARK, r"\1 \2")
+        # names of special tokens keep their case and their marks
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, lower))
+        coded = words.flatten().dictionary_encode()
+        ids = self._ids(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(ids, pa.large_binary()).take(coded.indices)
+        end = pa.scalar(np.array([end_id], dtype="<u4").tobytes(), pa.large_binary())
+        no_gap = pa.scalar(b"", pa.large_binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), no_gap)
+        return [np.frombuffer(x, dtype="<u4")
+                for x in pc.binary_join_element_wise(joined, end, no_gap).to_numpy(zero_copy_only=False)]
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of different words."""
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
-        new = self._unknown(set().union(*rows))
-        parts = {x: found.groups() for x in new if (found := WORD_AND_MARKS.fullmatch(x))}
-        self._learn(list(self._unknown(new.difference(parts).union(*parts.values()))))
-        self.known.update((x, self.known[word] + self.known[marks]) for x, (word, marks) in parts.items())
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, row), end]), dtype="<u4") for row in rows]
-
-    def _unknown(self, words: set[bytes]) -> set[bytes]:
-        words = words.difference(self.known)
-        held = self.older.keys() & words
-        self.known.update((x, self.older[x]) for x in held)
-        return words - held
+        found = list(map(self.known.get, words))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        held = [(words[i], self.older.get(words[i])) for i in gaps]
+        self.known.update([(x, ids) for x, ids in held if ids is not None])
+        self._learn([x for x, ids in held if ids is None])
+        for i in gaps:
+            found[i] = self.known[words[i]]
+        return found
 
     def _learn(self, words: list[bytes]) -> None:
-        packed = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
-        others = []
+        plain, others = [], []
         for x in words:
-            if PLAIN_WORD.fullmatch(x):  # one word to the tokenizer, so its model alone decides
-                self.known[x] = packed([piece.id for piece in self.split_word(x.decode("latin-1").translate(BYTE_CHARS))])
-            else:
-                others.append(x)
+            (plain if PLAIN_WORD.fullmatch(x) else others).append(x)
+        for i in range(0, len(plain), 1_000):  # nothing to normalize or to split, so the model alone decides
+            part = plain[i:i + 1_000]
+            text = codecs.charmap_decode(b" ".join(part), "strict", WORDS_AS_CHARS)[0]
+            ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            self.known.update([(x, packed[a:b]) for x, a, b in zip(part, [0, *ends[:-1]], ends, strict=True)])
         for i in range(0, len(others), 20_000):
             part = others[i:i + 20_000]
             found = self.library.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            self.known.update((x, packed(y.ids)) for x, y in zip(part, found))
+            self.known.update([(x, np.array(y.ids, dtype="<u4").tobytes()) for x, y in zip(part, found)])
 
 
 @lru_cache(maxsize=1)
@@ -220,7 +238,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                                        pa.array([x.astype("<u4").tobytes() for x in np.split(ids, ends[:-1])], pa.binary())],
                                       names=["doc_id", "start", "ids"])
 
-    return (files.join(starts, ["shard", "segment"]).select("start", "doc_ids", "lengths", "blocks")
+    # one small row per segment, so that the segments themselves needn't be shuffled
+    return (files.join(F.broadcast(starts), ["shard", "segment"]).select("start", "doc_ids", "lengths", "blocks")
             .mapInArrow(documents, "doc_id long, start long, ids binary"))
 
 

@@ -1,6 +1,7 @@
 """Stored token ids against the library's own encoding. All texts are made up for the tests."""
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -55,3 +56,22 @@ def test_words_survive_a_full_cache(model, monkeypatch):
     for _ in range(3):
         for text in TEXTS:
             assert tokenizer.encode(pa.array([text], pa.string()), END)[0].tobytes() == library_ids(model, text)
+
+
+def test_marks_between_letters_and_slices_of_a_column(model):
+    import pyarrow as pa
+    texts = ["left out", "left-hand,RIGHT_side;(the)end!'s don!'t a--b", "straße,÷é.x ≠ a≠b", None, "<|pad|> A,b <| C"]
+    got = token_files.WordTokenizer(model).encode(pa.array(texts, pa.string()).slice(1), END)
+    assert [x.tobytes() for x in got] == [library_ids(model, text) for text in texts[1:]]
+
+
+def test_reading_does_not_shuffle_the_segments(spark, model):
+    path = scratch_path(spark, "tokens")
+    token_files.write_tokens(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), model, path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the segments were large
+    try:
+        plan = token_files.read_tokens(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not re.search(r"hashpartitioning\(shard#\d+L?, segment#", plan)
