@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch import schemas
 from shelfwatch.functions.weeks import parse_date
 from shelfwatch.operators import gold as gold_ops
 from shelfwatch.operators import rankings as rank_ops
@@ -321,7 +322,8 @@ def publish_rankings(spark: SparkSession, appearances: DataFrame, book_data: Dat
                                     "run_id long, run_date date, weeks int")
     store.append_runs(run_row)
     published = store.runs().where(F.col("run_id") == run_id)
-    return gold_ops.run_summary(published, store.published(BOOKS), store.published(GENRES))
+    return gold_ops.run_summary(published, store.published_run(BOOKS, run_id),
+                                store.published_run(GENRES, run_id))
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str, as_of: date = P.DEFAULT_AS_OF,
@@ -356,12 +358,13 @@ def rank_catalog_tables(spark: SparkSession, database: str, store: GoldStore,
     run = publish_rankings(spark, spark.table(f"{database}.book_appearances"),
                            spark.table(f"{database}.book_data"), store.runs(), store, as_of, weeks,
                            k_books, k_genres).first()
-    new = F.col("run_id") == (run.run_id if run else None)
+    books, genres = (store.published_run(name, run.run_id) if run
+                     else spark.createDataFrame([], schemas.TABLES[name]) for name in (BOOKS, GENRES))
     none = F.lit(None)
-    books = store.published(BOOKS).where(new).select(
+    books = books.select(
         "run_id", F.lit("book").alias("kind"), "rank", "id", "title",
         none.cast("string").alias("genre"), F.col("appearances").alias("count"))
-    return books.unionByName(store.published(GENRES).where(new).select(
+    return books.unionByName(genres.select(
         "run_id", F.lit("genre").alias("kind"), "rank", none.cast("long").alias("id"),
         none.cast("string").alias("title"), "genre", F.col("books").alias("count")))
 

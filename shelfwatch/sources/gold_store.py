@@ -41,6 +41,11 @@ class GoldStore:
         """Ranking rows of runs that have a runs row."""
         return self.raw(name).join(self.runs().select("run_id"), "run_id", "left_semi")
 
+    def published_run(self, name: str, run_id: int) -> DataFrame:
+        """One run's rows of :meth:`published`; the folders of other runs are not listed."""
+        rows = read_table_or_empty(self.spark, self.root, name, f"run_id={run_id}")
+        return rows.join(self.runs().select("run_id"), "run_id", "left_semi")
+
     def clear_run(self, run_id: int) -> None:
         """Empty a run's partitions of both rankings, which an earlier failure may have left."""
         for name in (BOOKS, GENRES):

@@ -72,6 +72,40 @@ def test_ranking_registered_tables_equals_ranking_their_folder(spark, sf0001, tm
     assert one == two
 
 
+def test_publishing_does_not_list_the_folders_of_earlier_runs(spark, tmp_path):
+    apps = spark.createDataFrame([(1, 2024, 10, 1), (1, 2024, 10, 2), (2, 2024, 10, 1)],
+                                 "id long, year int, week int, list_id long")
+    books = spark.createDataFrame([(1, "one", ["a"]), (2, "two", ["a", "b"])],
+                                  "id long, title string, genres array<string>")
+    earlier = range(1, 41)
+    store = GoldStore(spark, str(tmp_path / "gold"))
+    store.replace_all(
+        spark.createDataFrame([(r, date(2024, 1, 1), 5) for r in earlier],
+                              "run_id long, run_date date, weeks int"),
+        spark.createDataFrame([(r, 1, 7, "seven", 3) for r in earlier],
+                              "run_id long, rank int, id long, title string, appearances long"),
+        spark.createDataFrame([(r, 1, "z", 3) for r in earlier],
+                              "run_id long, rank int, genre string, books long"))
+    for name, rows in [("book_data", books), ("book_appearances", apps)]:
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    jobs.register_catalog(spark, str(tmp_path), "few_books", str(tmp_path / "catalog"))
+    sc = spark.sparkContext
+    sc.setJobGroup("publish", "publish one run")
+    try:
+        got = jobs.rank_catalog_tables(spark, "few_books", store, date(2024, 3, 4)).collect()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in got} == {
+        (41, "book", 1, 1, "one", None, 2), (41, "book", 2, 2, "two", None, 1),
+        (41, "genre", 1, None, None, "a", 2), (41, "genre", 2, None, None, "b", 1)}
+    # folders are listed by one task each once they are many
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("publish")
+              for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < len(earlier)
+    assert store.published(BOOKS).count() == len(earlier) + 2
+
+
 def test_empty_window_publishes_nothing(spark, sf001, tmp_path):
     target = str(tmp_path / "gold")
     assert jobs.silver_to_gold(spark, sf001, date(2019, 1, 7), 5, target).count() == 0
